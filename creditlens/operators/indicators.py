@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from creditlens.functions.dates import elapsed_days, month_bucket, week_bucket
 from creditlens.functions.literals import as_datetime, ts_lit
-from creditlens.functions.numeric import round_even, safe_divide, to_double
+from creditlens.functions.numeric import exact_ratio, round_even, safe_divide, to_double
 from creditlens.operators.gaps import gap_statistics
 
 # Order status vocabulary: finished, cancelled and other.
@@ -134,7 +134,7 @@ def _finals(groups: set[str]) -> list[Column]:
     if "cancel_amount" in groups:
         out.append(F.coalesce(to_double("_cancel_amt"), zero).alias("order_cancel_amt"))
     if "rate" in groups:
-        out.append(round_even(safe_divide("order_finish_count", "order_count"), 4).alias("order_finish_rate"))
+        out.append(exact_ratio("order_finish_count", "order_count", 4).alias("order_finish_rate"))
     if "cycle" in groups:
         span = elapsed_days("first_tran_time", "last_tran_time")
         out.append(round_even(safe_divide(span, F.col("order_count")), 1).alias("order_avg_date"))
@@ -150,10 +150,10 @@ def _finals(groups: set[str]) -> list[Column]:
     for name, group in (("week", "weekly"), ("month", "monthly")):
         if group in groups:
             nb = F.col(f"_{name}_buckets")
-            num = safe_divide(F.col(f"_{name}_lines"), nb)
-            amt = safe_divide(F.coalesce(F.col(f"_{name}_amt"), F.lit(0)), nb)
-            out += [F.coalesce(round_even(num, 0), zero).alias(f"{name}_num_orders"),
-                    F.coalesce(round_even(amt, 2), zero).alias(f"{name}_amt_orders")]
+            num = exact_ratio(F.col(f"_{name}_lines"), nb, 0)
+            amt = exact_ratio(F.coalesce(F.col(f"_{name}_amt"), F.lit(0)), nb, 2)
+            out += [F.coalesce(num, zero).alias(f"{name}_num_orders"),
+                    F.coalesce(amt, zero).alias(f"{name}_amt_orders")]
     if "trailing" in groups:
         for n in TRAILING_DAYS:
             out += [F.col(f"num_{n}_orders"),

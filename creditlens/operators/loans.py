@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from creditlens.functions.bins import REPAY_DAYS, TERM_STAT_DAYS
 from creditlens.functions.dates import month_key
 from creditlens.functions.literals import date_lit
-from creditlens.functions.numeric import round_even, safe_divide, to_double
+from creditlens.functions.numeric import exact_ratio, round_even, safe_divide, to_double
 from creditlens.operators.gaps import gap_statistics
 from creditlens.operators.tabulate import TOTAL_LABEL, binned_distribution, summary_with_total
 
@@ -49,7 +49,7 @@ def monthly_disbursements(loans: DataFrame) -> DataFrame:
         F.sum("loan_amount").alias("_amount"), F.count_distinct("id_no").alias("borrowers"),
         F.count("*").alias("notes")])
     return g.select("month", to_double("_amount").alias("amount"), "borrowers", "notes",
-                    round_even(safe_divide("_amount", "notes"), 2).alias("mean_amount"))
+                    exact_ratio("_amount", "notes", 2).alias("mean_amount"))
 
 
 def monthly_repayments(repayments: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def monthly_repayments(repayments: DataFrame) -> DataFrame:
         F.sum("capital").alias("_amount"), F.count_distinct("id_no").alias("borrowers"),
         F.count("*").alias("payments")])
     return g.select("month", to_double("_amount").alias("amount"), "borrowers", "payments",
-                    round_even(safe_divide("_amount", "payments"), 2).alias("mean_amount"))
+                    exact_ratio("_amount", "payments", 2).alias("mean_amount"))
 
 
 def _running(df: DataFrame, col: str, out: str, order: str = "month") -> DataFrame:
@@ -255,7 +255,7 @@ def loan_book_summary(loans: DataFrame, repayments: DataFrame,
     lent = F.coalesce(to_double("_lent"), F.lit(0.0))
     repaid = F.coalesce(to_double("_repaid"), F.lit(0.0))
     return one.select("borrowers", lent.alias("lent"),
-                      round_even(safe_divide(lent, F.col("borrowers")), 2).alias("mean_per_borrower"),
+                      exact_ratio(F.coalesce(F.col("_lent"), F.lit(0)), F.col("borrowers"), 2).alias("mean_per_borrower"),
                       repaid.alias("repaid"), (lent - repaid).alias("balance"),
                       F.coalesce(to_double("_comp"), F.lit(0.0)).alias("compensation"),
                       "compensation_borrowers")

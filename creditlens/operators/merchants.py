@@ -20,7 +20,7 @@ from creditlens.functions.bins import (
 from creditlens.functions.dates import floor_days, month_key
 from creditlens.functions.identity import age_in_years, birth_date_from_id
 from creditlens.functions.literals import as_datetime, ts_lit
-from creditlens.functions.numeric import round_even, safe_divide, to_double
+from creditlens.functions.numeric import exact_ratio, round_even, safe_divide, to_double
 from creditlens.operators.tabulate import TOTAL_LABEL, binned_distribution, summary_with_total, with_shares
 
 
@@ -31,7 +31,7 @@ def orders(lines: DataFrame) -> DataFrame:
     """
     return (lines.distinct().groupBy("order_id")
                  .agg(F.max("company_id").alias("company_id"), F.min("order_time").alias("order_time"),
-                      to_double(F.sum("pay_amt")).alias("amount"))
+                      F.sum("pay_amt").alias("amount"))
                  .where(F.col("company_id").isNotNull()))
 
 
@@ -39,9 +39,9 @@ def order_summary(order_rows: DataFrame) -> DataFrame:
     """One row: merchants, orders, total, mean per order and per merchant (2 dp), largest."""
     g = order_rows.agg(F.count_distinct("company_id").alias("merchants"), F.count("*").alias("orders"),
                        F.sum("amount").alias("total"), F.max("amount").alias("largest"))
-    return g.select("merchants", "orders", "total",
-                    round_even(safe_divide("total", "orders"), 2).alias("per_order"),
-                    round_even(safe_divide("total", "merchants"), 2).alias("per_merchant"), "largest")
+    return g.select("merchants", "orders", to_double("total").alias("total"),
+                    exact_ratio("total", "orders", 2).alias("per_order"),
+                    exact_ratio("total", "merchants", 2).alias("per_merchant"), to_double("largest").alias("largest"))
 
 
 def merchant_month_matrix(lines: DataFrame) -> DataFrame:
@@ -60,8 +60,8 @@ def merchant_ranking(order_rows: DataFrame, k: int = 20, by: str = "amount") ->
     per = order_rows.groupBy("company_id").agg(F.sum("amount").alias("amount"), F.count("*").alias("orders"))
     total = order_rows.agg(F.sum("amount").alias("_all"))
     per = per.crossJoin(F.broadcast(total)).select(
-        "company_id", "amount", "orders", round_even(safe_divide("amount", "orders"), 2).alias("mean_order"),
-        safe_divide("amount", "_all").alias("share"))
+        "company_id", to_double("amount").alias("amount"), "orders",
+        exact_ratio("amount", "orders", 2).alias("mean_order"), safe_divide("amount", "_all").alias("share"))
     # A top-k report: Spark keeps k rows per task and merges them, never sorting everything.
     top = per.orderBy(F.col(by).desc_nulls_last(), F.col("company_id")).limit(k)
     w = Window.orderBy(F.col(by).desc_nulls_last(), F.col("company_id"))
@@ -81,9 +81,9 @@ def orders_by_month(order_rows: DataFrame) -> DataFrame:
 def _with_means_and_share(g: DataFrame, key: str, is_total) -> DataFrame:
     total = g.where(is_total).select(F.col("amount").alias("_all"))
     return g.crossJoin(F.broadcast(total)).select(
-        key, "merchants", "orders", "amount",
-        round_even(safe_divide("amount", "merchants"), 2).alias("per_merchant"),
-        round_even(safe_divide("amount", "orders"), 2).alias("per_order"),
+        key, "merchants", "orders", to_double("amount").alias("amount"),
+        exact_ratio("amount", "merchants", 2).alias("per_merchant"),
+        exact_ratio("amount", "orders", 2).alias("per_order"),
         safe_divide("amount", "_all").alias("share"))
 
 
@@ -108,9 +108,10 @@ def merchant_run_rate(order_rows: DataFrame, as_of, period_days: int = 365) -> D
     g = kept.groupBy("company_id").agg(F.min("order_time").alias("_first"), F.count("*").alias("orders"),
                                        F.sum("amount").alias("amount"))
     tenure = (floor_days(F.col("_first"), ts_lit(anchor)) + 1).cast("int")
-    return g.select("company_id", tenure.alias("tenure"), "orders", "amount",
+    amount = to_double("amount")
+    return g.select("company_id", tenure.alias("tenure"), "orders", amount.alias("amount"),
                     (F.col("orders") / tenure * 30).alias("monthly_orders"),
-                    (F.col("amount") / tenure * 30).alias("monthly_amount"))
+                    (amount / tenure * 30).alias("monthly_amount"))
 
 
 def run_rate_distribution(run_rate: DataFrame) -> DataFrame:
@@ -234,7 +235,7 @@ def credit_programme_summary(whitelist: DataFrame, companies: DataFrame, loans:
     one = g.crossJoin(lent).crossJoin(repaid)
     return one.select(
         "grants", to_double("_total").alias("total_limit"),
-        round_even(safe_divide("_total", "grants"), 2).alias("mean_limit"), "borrowers",
+        exact_ratio("_total", "grants", 2).alias("mean_limit"), "borrowers",
         safe_divide("borrowers", "grants").alias("take_up"),
         (F.coalesce(to_double("_lent"), F.lit(0.0)) - F.coalesce(to_double("_repaid"), F.lit(0.0))).alias("balance"),
         "regions")
@@ -257,7 +258,7 @@ def credit_by_region(whitelist: DataFrame, companies: DataFrame) -> DataFrame:
     tot = g.where(F.col("city_name").isNull()).select(F.col("_limit").alias("_tl"), F.col("merchants").alias("_tm"))
     return g.crossJoin(F.broadcast(tot)).select(
         "city_name", to_double("_limit").alias("total_limit"), "merchants",
-        round_even(safe_divide("_limit", "merchants"), 2).alias("mean_limit"),
+        exact_ratio("_limit", "merchants", 2).alias("mean_limit"),
         safe_divide("_limit", "_tl").alias("limit_share"), safe_divide("merchants", "_tm").alias("merchant_share"))
 
 
@@ -271,7 +272,7 @@ def credit_by_company_age(whitelist: DataFrame, companies: DataFrame, as_of) ->
     d = with_shares(d, "merchants", "share")
     return d.select("bin_lo", "bin_hi", to_double("_limit").alias("total_limit"),
                     F.col("merchants").cast("long"),
-                    round_even(safe_divide("_limit", "merchants"), 2).alias("mean_limit"), "share")
+                    exact_ratio("_limit", "merchants", 2).alias("mean_limit"), "share")
 
 
 def credit_by_owner_age(whitelist: DataFrame, companies: DataFrame, as_of) -> DataFrame:
@@ -284,7 +285,7 @@ def credit_by_owner_age(whitelist: DataFrame, companies: DataFrame, as_of) -> Da
     d = with_shares(d, "companies", "share")
     return d.select("bin_lo", "bin_hi", to_double("_limit").alias("total_limit"),
                     F.col("companies").cast("long"),
-                    round_even(safe_divide("_limit", "companies"), 2).alias("mean_limit"), "share")
+                    exact_ratio("_limit", "companies", 2).alias("mean_limit"), "share")
 
 
 def order_vs_loan_cadence(order_gaps: DataFrame, loan_gaps: DataFrame, companies: DataFrame) -> DataFrame:

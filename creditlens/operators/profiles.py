@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditlens.functions.dates import month_bucket, week_bucket
-from creditlens.functions.numeric import round_even, safe_divide, to_double
+from creditlens.functions.numeric import exact_ratio, round_even, safe_divide, to_double
 from creditlens.functions.text import clean_name, has_test_marker
 from creditlens.operators import indicators as ind
 
@@ -84,7 +84,7 @@ def loan_application_funnel(requests: DataFrame) -> DataFrame:
         F.count_if(st == LOAN_CANCELLED).alias("cancelled"), F.count_if(st == LOAN_TERMINATED).alias("terminated"),
         F.count_if(st == LOAN_SETTLED).alias("settled"), F.count_if(st == LOAN_RUNNING).alias("running"))
     closed = F.col("settled") + F.col("terminated") + F.col("cancelled")
-    return g.withColumn("completion_rate", round_even(safe_divide("settled", closed), 4))
+    return g.withColumn("completion_rate", exact_ratio("settled", closed, 4))
 
 
 def _paid_out(requests: DataFrame) -> DataFrame:
@@ -109,12 +109,12 @@ def loan_activity(requests: DataFrame) -> DataFrame:
     g = rows.groupBy("company_name").agg(
         F.count("*").alias("_n"), F.sum("loan_amt").alias("_amt"),
         F.count_distinct(week_bucket(t)).alias("_weeks"), F.count_distinct(month_bucket(t)).alias("_months"))
-    amt = F.coalesce(to_double("_amt"), F.lit(0.0))
+    amt = F.coalesce(F.col("_amt"), F.lit(0))
     return g.select("company_name",
-                    round_even(safe_divide("_n", "_weeks"), 0).alias("week_loans"),
-                    round_even(safe_divide(amt, F.col("_weeks")), 2).alias("week_amount"),
-                    round_even(safe_divide("_n", "_months"), 0).alias("month_loans"),
-                    round_even(safe_divide(amt, F.col("_months")), 2).alias("month_amount"))
+                    exact_ratio("_n", "_weeks", 0).alias("week_loans"),
+                    exact_ratio(amt, F.col("_weeks"), 2).alias("week_amount"),
+                    exact_ratio("_n", "_months", 0).alias("month_loans"),
+                    exact_ratio(amt, F.col("_months"), 2).alias("month_amount"))
 
 
 def daily_vs_industry(lines: DataFrame, company_id: int | None = None) -> DataFrame:

@@ -277,3 +277,240 @@ def run_export_label_payloads(spark, root):
     """Upload payload per open task; images without one are in `match_open_tasks`."""
     boxes = an.flatten_annotations(_t(spark, root, "label_docs"))
     return an.build_label_payloads(boxes, _t(spark, root, "label_tasks"))
+
+
+# ------------------------------------------------------- reference SQL ----
+# DuckDB statements of what each job returns, over views named after the tables.
+# Tests run them beside the Spark jobs and compare the results.
+
+_FIN = "order_status = '已完成'"
+
+
+def exact_ratio_sql(num: str, den: str, digits: int) -> str:
+    """num / den rounded half-to-even on the exact quotient (num with at most 2 decimals)."""
+    q = f"((({num}) * 100)::HUGEINT * 1000000000000 // nullif(({den})::HUGEINT, 0))"
+    return f"round_even({q}::DECIMAL(38,0) * 0.00000000000001, {digits})::DOUBLE"
+
+_BUYERS = "SELECT DISTINCT company_id FROM trade_lines WHERE company_id IS NOT NULL"
+_CLEAN = r"regexp_replace(regexp_replace({c}, '^[\s\p{{Z}}]+|[\s\p{{Z}}]+$', '', 'g'), '^[-P]+|[-P]+$', '', 'g')"
+
+
+def _per_buyer(select: str) -> str:
+    return f"SELECT company_id, {select} FROM trade_lines WHERE company_id IS NOT NULL GROUP BY company_id"
+
+
+TRADE_SPAN_SQL = _per_buyer("min(order_time) AS first_tran_time, max(order_time) AS last_tran_time")
+STATUS_COUNTS_SQL = _per_buyer(
+    "count(order_status) AS order_count, count(*) FILTER (WHERE order_status = '已取消') AS order_cancel_count, "
+    f"count(*) FILTER (WHERE {_FIN}) AS order_finish_count")
+CANCELLED_AMOUNT_SQL = _per_buyer(
+    "coalesce(sum(pay_amt) FILTER (WHERE order_status = '已取消'), 0)::DOUBLE AS order_cancel_amt")
+COMPLETION_RATE_SQL = _per_buyer(
+    exact_ratio_sql(f"count(*) FILTER (WHERE {_FIN})", "count(order_status)", 4) + " AS order_finish_rate")
+ORDER_CYCLE_SQL = _per_buyer(
+    "round_even((epoch_us(max(order_time)) - epoch_us(min(order_time))) / 86400000000.0 "
+    "/ nullif(count(order_status), 0), 1) AS order_avg_date")
+FINISHED_AMOUNT_SQL = _per_buyer(f"coalesce(sum(pay_amt) FILTER (WHERE {_FIN}), 0)::DOUBLE AS order_finish_amt")
+DISCOUNT_USAGE_SQL = _per_buyer(
+    f"count(*) FILTER (WHERE {_FIN} AND discount_amt > 0) AS discount_count, "
+    f"coalesce(sum(discount_amt) FILTER (WHERE {_FIN} AND discount_amt > 0), 0)::DOUBLE AS discount_amt")
+SHIPMENT_SHORTFALL_SQL = _per_buyer(
+    f"count(*) FILTER (WHERE {_FIN} AND order_num - send_num > 0) AS send_gap_count, "
+    f"coalesce(sum((order_num - send_num) * unit_price) FILTER "
+    f"(WHERE {_FIN} AND (order_num - send_num) * unit_price > 0), 0)::DOUBLE AS send_gap_amt")
+RECEIPT_SHORTFALL_SQL = _per_buyer(
+    f"count(*) FILTER (WHERE {_FIN} AND send_num - receive_num > 0) AS receive_gap_count, "
+    f"coalesce(sum((send_num - receive_num) * unit_price) FILTER "
+    f"(WHERE {_FIN} AND (send_num - receive_num) * unit_price > 0), 0)::DOUBLE AS receive_gap_amt")
+CATEGORY_BREADTH_SQL = _per_buyer(f"count(DISTINCT category) FILTER (WHERE {_FIN}) AS prod_type_count")
+
+
+def _bucket_means(bucket: str, num: str, amt: str) -> str:
+    return f"""
+WITH pop AS ({_BUYERS}),
+b AS (SELECT company_id, year(order_time) AS y, {bucket}(order_time) AS k,
+             count(pay_amt) AS c, coalesce(sum(pay_amt), 0) AS a
+      FROM trade_lines WHERE {_FIN} AND order_time IS NOT NULL AND company_id IS NOT NULL GROUP BY ALL)
+SELECT company_id, coalesce({exact_ratio_sql("sum(c)", "count(k)", 0)}, 0) AS {num},
+       coalesce({exact_ratio_sql("sum(a)", "count(k)", 2)}, 0) AS {amt}
+FROM pop LEFT JOIN b USING (company_id) GROUP BY company_id"""
+
+
+WEEKLY_ACTIVITY_SQL = _bucket_means("weekofyear", "week_num_orders", "week_amt_orders")
+MONTHLY_ACTIVITY_SQL = _bucket_means("month", "month_num_orders", "month_amt_orders")
+TRAILING_ACTIVITY_SQL = _per_buyer(", ".join(
+    f"count(*) FILTER (WHERE {_FIN} AND order_time >= TIMESTAMP '2019-08-01' - INTERVAL {n} DAY) AS num_{n}_orders, "
+    f"coalesce(sum(pay_amt) FILTER (WHERE {_FIN} AND order_time >= TIMESTAMP '2019-08-01' - INTERVAL {n} DAY), 0)"
+    f"::DOUBLE AS amt_{n}_orders" for n in (30, 60, 90, 180)))
+ORDER_GAP_STATS_SQL = f"""
+WITH pop AS ({_BUYERS}),
+e AS (SELECT DISTINCT company_id, order_id, order_time FROM trade_lines
+      WHERE {_FIN} AND company_id IS NOT NULL AND order_time IS NOT NULL),
+g AS (SELECT company_id, round_even((epoch_us(order_time) - epoch_us(lag(order_time) OVER
+          (PARTITION BY company_id ORDER BY order_time))) / 86400000000.0, 2) AS gap FROM e),
+s AS (SELECT company_id, avg(gap) AS a, stddev_samp(gap) AS sd, max(gap) AS m FROM g WHERE gap IS NOT NULL GROUP BY 1)
+SELECT company_id, coalesce(a, 0) AS avg_tran_day, coalesce(sd, 0) AS std_tran_day, coalesce(m, 0) AS max_tran_day
+FROM pop LEFT JOIN s USING (company_id)"""
+
+MISSING_RATES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, avg(CASE WHEN {c} IS NULL THEN 1.0 ELSE 0.0 END) AS missing_rate "
+    f"FROM trade_lines HAVING avg(CASE WHEN {c} IS NULL THEN 1.0 ELSE 0.0 END) > 0"
+    for c in ("order_id", "line_no", "company_id", "buyer_name", "seller_id", "product_id", "product_name",
+              "category", "unit_price", "order_num", "send_num", "receive_num", "order_time", "send_time",
+              "receive_time", "discount_amt", "coupon_amt", "pay_amt", "order_status", "load_time"))
+VALUE_COUNTS_SQL = ("SELECT order_status, count(*) AS lines FROM trade_lines WHERE order_status IS NOT NULL "
+                    "GROUP BY order_status")
+DESCRIBE_COLUMNS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS count, avg({c}::DOUBLE) AS mean, stddev_samp({c}::DOUBLE) AS std, "
+    f"min({c}::DOUBLE) AS min, quantile_cont({c}::DOUBLE, 0.25) AS p25, quantile_cont({c}::DOUBLE, 0.5) AS p50, "
+    f"quantile_cont({c}::DOUBLE, 0.75) AS p75, max({c}::DOUBLE) AS max FROM trade_lines"
+    for c in LINE_MEASURES)
+CHECK_PRIMARY_KEY_SQL = ("SELECT order_id, line_no, count(*) AS copies FROM trade_lines GROUP BY order_id, line_no "
+                         "HAVING order_id IS NULL OR line_no IS NULL OR count(*) > 1")
+DISTINCT_COUNT_SQL = ("SELECT category, count(DISTINCT company_id) + max(CASE WHEN company_id IS NULL THEN 1 ELSE 0 END)"
+                      " AS buyers FROM trade_lines WHERE category IS NOT NULL GROUP BY category")
+CATEGORY_STATUS_CROSSTAB_SQL = ("SELECT category, order_status, count(*) AS lines FROM trade_lines "
+                                "WHERE category IS NOT NULL AND order_status IS NOT NULL "
+                                "GROUP BY CUBE (category, order_status)")
+DUPLICATE_ROWS_SQL = """
+SELECT due_no, id_no, prod_id, repay_date, capital, repay_source, normal_interest, penalty_interest, jnl_no
+FROM (SELECT due_no, id_no, prod_id, repay_date, capital, repay_source, normal_interest, penalty_interest, jnl_no,
+             count(*) AS n FROM bank_repayments GROUP BY ALL) r
+JOIN range(1, 100000) t(i) ON t.i < r.n"""
+CLEAN_IDENTIFIERS_SQL = (f"SELECT DISTINCT buyer_name, {_CLEAN.format(c='buyer_name')} AS clean_name "
+                         "FROM trade_lines WHERE buyer_name IS NOT NULL")
+DROP_TEST_ACCOUNTS_SQL = ("SELECT company_name, order_id, request_amt, request_time, loan_status, loan_amt "
+                          "FROM finance_requests WHERE company_name IS NULL OR NOT contains(company_name, '测试')")
+ACTIVE_WHITELIST_SQL = """
+SELECT company_id, id_no, credit_limit, audit_time FROM (
+  SELECT *, row_number() OVER (PARTITION BY company_id ORDER BY credit_limit DESC, audit_time DESC, id_no DESC) AS rn
+  FROM credit_grants WHERE status = 0 AND sign_status = 0) WHERE rn = 1"""
+_BIRTH = ("CASE WHEN regexp_matches(substr({c}, 7, 8), '^[0-9]{{8}}$') "
+          "THEN try_strptime(substr({c}, 7, 8), '%Y%m%d')::DATE END")
+_GENDER = ("CASE WHEN substr({c}, 17, 1) IN ('1','3','5','7','9') THEN 'male' "
+           "WHEN substr({c}, 17, 1) IN ('0','2','4','6','8') THEN 'female' END")
+ID_DEMOGRAPHICS_SQL = f"""
+SELECT legal_person_id, b AS birth_date, {_GENDER.format(c='legal_person_id')} AS gender,
+       floor(datediff('day', b, DATE '2019-08-01') / 365)::INT AS age
+FROM (SELECT DISTINCT legal_person_id, {_BIRTH.format(c='legal_person_id')} AS b FROM merchants
+      WHERE legal_person_id IS NOT NULL)"""
+SCAN_FILE_DATE_SQL = """
+SELECT batch_file, try_strptime(nullif(regexp_extract(batch_file, '(^|[^0-9])([0-9]{8})([^0-9]|$)', 2), ''),
+                                '%Y%m%d')::DATE AS file_date
+FROM (SELECT DISTINCT batch_file FROM merchants)"""
+
+_COMPANIES = ("companies AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY company_id ORDER BY batch_no)"
+              " AS rn FROM merchants) WHERE rn = 1)")
+CREDITED_COMPANIES_SQL = f"""
+WITH {_COMPANIES}
+SELECT g.company_id, g.id_no, g.credit_limit, g.audit_time, c.city_name, c.certificate_num
+FROM credit_grants g LEFT JOIN companies c ON g.company_id = c.company_id"""
+BORROWER_COMPANIES_SQL = f"""
+WITH {_COMPANIES}, b AS (SELECT DISTINCT id_no FROM bank_loans), l AS (SELECT DISTINCT id_no, company_id FROM credit_grants)
+SELECT b.id_no, l.company_id, c.city_name FROM b LEFT JOIN l ON b.id_no = l.id_no
+LEFT JOIN companies c ON l.company_id = c.company_id"""
+CUSTOMER_MASTER_SQL = """
+WITH b AS (SELECT DISTINCT id_no, TRUE AS has_loan FROM bank_loans),
+g AS (SELECT DISTINCT company_id, id_no, TRUE AS has_grant FROM credit_grants),
+c AS (SELECT DISTINCT company_id, TRUE AS has_company FROM merchants),
+bg AS (SELECT coalesce(b.id_no, g.id_no) AS id_no, g.company_id, b.has_loan, g.has_grant
+       FROM b FULL JOIN g ON b.id_no = g.id_no)
+SELECT bg.id_no, coalesce(bg.company_id, c.company_id) AS company_id, coalesce(has_loan, FALSE) AS has_loan,
+       coalesce(has_grant, FALSE) AS has_grant, coalesce(has_company, FALSE) AS has_company
+FROM bg FULL JOIN c ON bg.company_id = c.company_id"""
+AUDIT_ZERO_LIMIT_SQL = """
+SELECT z.id_no, z.company_id, n.loans FROM (SELECT DISTINCT id_no, company_id FROM credit_grants WHERE credit_limit = 0) z
+JOIN (SELECT id_no, count(*) AS loans FROM bank_loans GROUP BY id_no) n ON z.id_no = n.id_no"""
+AUDIT_UNLISTED_LOANS_SQL = """
+SELECT due_no, id_no, loan_amount, loan_date FROM bank_loans l
+WHERE NOT EXISTS (SELECT 1 FROM credit_grants g WHERE g.id_no = l.id_no AND g.credit_limit IS NOT NULL)"""
+AUDIT_MISSING_COMPANY_SQL = """
+SELECT DISTINCT g.id_no, g.company_id FROM credit_grants g
+WHERE g.id_no IN (SELECT id_no FROM bank_loans) AND g.company_id NOT IN (SELECT company_id FROM merchants)"""
+
+_COUNTED = "counted AS (SELECT DISTINCT * FROM bank_repayments WHERE repay_source IN (1, 3))"
+REPAYMENTS_BY_GENDER_SQL = f"""
+WITH {_COUNTED}, g AS (SELECT {_GENDER.format(c='id_no')} AS gender, repay_source FROM counted),
+k AS (SELECT gender, repay_source, count(*) AS payments FROM g WHERE gender IS NOT NULL GROUP BY ALL)
+SELECT gender, repay_source, payments, sum(payments) OVER (PARTITION BY gender) / sum(payments) OVER () AS share FROM k"""
+_AGED = (f"{_COUNTED}, aged AS (SELECT *, floor(datediff('day', {_BIRTH.format(c='id_no')}, DATE '2019-08-01') / 365)"
+         "::INT AS age FROM counted)")
+AGE_PARETO_SQL = f"""
+WITH {_AGED}, p AS (SELECT age, sum(capital)::DOUBLE AS principal FROM aged WHERE age IS NOT NULL GROUP BY age),
+c AS (SELECT age, principal, sum(principal) OVER (ORDER BY age) AS cumulative,
+             sum(principal) OVER (ORDER BY age) / sum(principal) OVER () AS cumulative_share FROM p)
+SELECT age, principal, cumulative, cumulative_share,
+       (SELECT min(age) FROM c WHERE cumulative_share > 0.8) AS threshold_age FROM c"""
+AGE_BAND_RISK_SQL = f"""
+WITH {_AGED},
+e AS (SELECT unnest([17, 24, 30, 36, 42, 48, 54, 60, 66, 72]) AS lo, unnest([24, 30, 36, 42, 48, 54, 60, 66, 72, 80]) AS hi),
+j AS (SELECT e.lo, e.hi, sum(a.capital)::DOUBLE AS principal, count(a.repay_source) FILTER (WHERE a.repay_source = 1) AS normal,
+             count(a.repay_source) FILTER (WHERE a.repay_source = 3) AS compensated
+      FROM e LEFT JOIN aged a ON a.age >= e.lo AND a.age < e.hi GROUP BY e.lo, e.hi),
+f AS (SELECT lo, hi, coalesce(principal, 0) AS principal, normal, compensated FROM j)
+SELECT lo AS bin_lo, hi AS bin_hi, principal, normal, compensated, principal / sum(principal) OVER () AS share,
+       sum(principal) OVER (ORDER BY lo) / sum(principal) OVER () AS cumulative_share,
+       compensated / nullif(normal + compensated, 0) AS compensation_rate FROM f"""
+
+_REQUESTS = (f"req AS (SELECT * REPLACE ({_CLEAN.format(c='company_name')} AS company_name) FROM finance_requests "
+             "WHERE company_name IS NOT NULL AND NOT contains(company_name, '测试'))")
+LOAN_APPLICATION_FUNNEL_SQL = f"""
+WITH {_REQUESTS}
+SELECT company_name, min(request_time) AS first_request, max(request_time) AS last_request, count(*) AS requests,
+  count(*) FILTER (WHERE loan_status = '已取消') AS cancelled, count(*) FILTER (WHERE loan_status = '已终止') AS terminated,
+  count(*) FILTER (WHERE loan_status = '已结清') AS settled, count(*) FILTER (WHERE loan_status = '贷款期') AS running,
+  {exact_ratio_sql("count(*) FILTER (WHERE loan_status = '已结清')",
+                   "count(*) FILTER (WHERE loan_status IN ('已结清', '已终止', '已取消'))", 4)} AS completion_rate
+FROM req GROUP BY company_name"""
+LOAN_OVERDUE_PROFILE_SQL = f"""
+WITH {_REQUESTS}
+SELECT company_name, sum(loan_amt)::DOUBLE AS principal, avg(overdue_rate) AS mean_rate,
+  sum(overdue_interest)::DOUBLE AS penalty, count(*) FILTER (WHERE overdue_interest > 0) AS with_penalty,
+  (count(*) FILTER (WHERE overdue_interest > 0))::DOUBLE / nullif(count(*) FILTER (WHERE loan_status = '已结清'), 0)
+    AS penalty_share
+FROM req WHERE loan_status IN ('已结清', '逾期') GROUP BY company_name"""
+LOAN_ACTIVITY_SQL = f"""
+WITH {_REQUESTS}, r AS (SELECT * FROM req WHERE loan_status IN ('已结清', '逾期') AND loan_time IS NOT NULL),
+w AS (SELECT company_name, count(*) AS n, coalesce(sum(loan_amt), 0) AS a FROM r
+      GROUP BY company_name, year(loan_time), weekofyear(loan_time)),
+m AS (SELECT company_name, count(*) AS n, coalesce(sum(loan_amt), 0) AS a FROM r
+      GROUP BY company_name, year(loan_time), month(loan_time)),
+ws AS (SELECT company_name, {exact_ratio_sql("sum(n)", "count(*)", 0)} AS week_loans,
+              {exact_ratio_sql("sum(a)", "count(*)", 2)} AS week_amount FROM w GROUP BY 1),
+ms AS (SELECT company_name, {exact_ratio_sql("sum(n)", "count(*)", 0)} AS month_loans,
+              {exact_ratio_sql("sum(a)", "count(*)", 2)} AS month_amount FROM m GROUP BY 1)
+SELECT * FROM ws JOIN ms USING (company_name)"""
+DAILY_VS_INDUSTRY_SQL = f"""
+WITH f AS (SELECT * FROM trade_lines WHERE {_FIN} AND company_id IS NOT NULL AND order_time IS NOT NULL),
+focus AS (SELECT company_id FROM f GROUP BY company_id ORDER BY count(*) DESC, company_id LIMIT 1),
+d AS (SELECT company_id, order_time::DATE AS day, coalesce(sum(pay_amt), 0)::DOUBLE AS amt, count(*) AS n FROM f GROUP BY ALL)
+SELECT day, avg(amt) AS industry_amount, avg(n) AS industry_lines,
+  coalesce(sum(amt) FILTER (WHERE company_id = (SELECT company_id FROM focus)), 0) AS company_amount,
+  coalesce(sum(n) FILTER (WHERE company_id = (SELECT company_id FROM focus)), 0) AS company_lines
+FROM d GROUP BY day"""
+
+_FLAT = """
+flat AS (
+  SELECT doc_id, image_pos, img.image AS image, component_pos - 1 AS component_pos,
+         img.component[component_pos].component_detail AS d
+  FROM (SELECT doc_id, i - 1 AS image_pos, label[i] AS img FROM label_docs, range(1, len(label) + 1) t(i))
+  JOIN LATERAL range(1, len(img.component) + 1) u(component_pos) ON TRUE)"""
+FLATTEN_ANNOTATIONS_SQL = f"""
+WITH {_FLAT}
+SELECT doc_id, image_pos::INT AS image_pos, component_pos::INT AS component_pos, image,
+       regexp_extract(image, '[^/]*$') AS image_name, d.x AS x, d.y AS y, d.width AS width, d.height AS height,
+       d.content_value AS content_value FROM flat"""
+MATCH_OPEN_TASKS_SQL = """
+WITH n AS (SELECT DISTINCT regexp_extract(img.image, '[^/]*$') AS image_name
+           FROM (SELECT unnest(label) AS img FROM label_docs)),
+t AS (SELECT name, max(task_id) AS task_id FROM label_tasks GROUP BY name)
+SELECT image_name, t.task_id, t.task_id IS NOT NULL AS matched FROM n LEFT JOIN t ON n.image_name = t.name"""
+BOXES_TO_RECTS_SQL = f"""
+WITH {_FLAT}
+SELECT doc_id, image_pos::INT AS image_pos, component_pos::INT AS component_pos, d.x - d.width / 2 AS "left",
+       d.y - d.height / 2 AS top, d.width AS width, d.height AS height, 0.0::DOUBLE AS rotation FROM flat"""
+BOXES_TO_POLYGONS_SQL = f"""
+WITH {_FLAT}, h AS (SELECT *, trunc(d.width / 2) AS hw, trunc(d.height / 2) AS hh FROM flat)
+SELECT doc_id, image_pos::INT AS image_pos, component_pos::INT AS component_pos,
+  CASE WHEN d.x IS NOT NULL AND d.y IS NOT NULL AND d.width IS NOT NULL AND d.height IS NOT NULL THEN
+  [[d.x - hw, d.y - hh], [d.x + hw, d.y - hh], [d.x + hw, d.y + hh], [d.x - hw, d.y + hh]] END AS points FROM h"""
