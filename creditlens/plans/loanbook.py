@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from creditlens.operators import loans as ln
+from creditlens.plans.quality import exact_ratio_sql as _ratio
 from creditlens.sources.tables import read_table
 
 # Report date of the bank files, and the reporting month of the monthly report.
@@ -182,3 +183,155 @@ def run_new_borrowers(spark: SparkSession, root: str) -> DataFrame:
 
 def run_notes_by_product(spark: SparkSession, root: str) -> DataFrame:
     return ln.notes_by_product(_loans(spark, root))
+
+
+# ------------------------------------------------------- reference SQL ----
+# DuckDB statements of what each job returns, over views named after the tables.
+
+
+_REP = "rep AS (SELECT DISTINCT * FROM bank_repayments)"
+_DETAIL = f"""{_REP},
+detail AS (
+  SELECT l.due_no, l.id_no, l.loan_amount, l.loan_date, l.due_date, r.jnl_no, r.repay_date, r.capital, r.repay_source,
+         datediff('day', l.loan_date, r.repay_date)::INT AS days_to_repay,
+         datediff('day', l.loan_date, l.due_date)::INT AS contract_days,
+         (CASE WHEN r.jnl_no IS NOT NULL THEN datediff('day', l.due_date, r.repay_date)
+               ELSE datediff('day', l.due_date, DATE '2019-08-01') - 1 END)::INT AS overdue_days
+  FROM bank_loans l LEFT JOIN rep r ON l.due_no = r.due_no)"""
+
+
+def _edges_sql(values: str, closed: str = "left") -> str:
+    """Bin dimension (lo, hi) from an ordered edge list; the last bin is open (hi null)."""
+    return f"(SELECT e AS lo, lead(e) OVER (ORDER BY e) AS hi FROM (SELECT unnest({values})::DOUBLE AS e))"
+
+
+def _in_bin(v: str, closed: str) -> str:
+    if closed == "left":
+        return f"{v} >= b.lo AND ({v} < b.hi OR b.hi IS NULL)"
+    return f"{v} > b.lo AND ({v} <= b.hi OR b.hi IS NULL)"
+
+
+def _month_total(source: str, month_expr: str, measures: str, extra: str = "") -> str:
+    return f"""
+SELECT {month_expr} AS month, {measures} FROM {source} GROUP BY 1
+UNION ALL SELECT '合计' AS month, {measures} FROM {source} {extra}"""
+
+
+LOAN_REPAYMENT_DETAIL_SQL = f"WITH {_DETAIL} SELECT * FROM detail"
+EXTRACT_LEDGERS_SQL = """
+SELECT due_no, id_no, loan_amount, loan_date, due_date, strftime(loan_date, '%Y-%m') AS month FROM bank_loans
+WHERE prod_id = 'P001' AND loan_date BETWEEN DATE '2019-01-01' AND DATE '2019-06-30'"""
+_DISB = ("sum(loan_amount)::DOUBLE AS amount, count(DISTINCT id_no) AS borrowers, count(*) AS notes, "
+         + _ratio("sum(loan_amount)", "count(*)", 2) + " AS mean_amount")
+MONTHLY_DISBURSEMENTS_SQL = _month_total("bank_loans", "strftime(loan_date, '%Y-%m')", _DISB)
+_REPAY = ("sum(capital)::DOUBLE AS amount, count(DISTINCT id_no) AS borrowers, count(*) AS payments, "
+          + _ratio("sum(capital)", "count(*)", 2) + " AS mean_amount")
+MONTHLY_REPAYMENTS_SQL = _month_total("(SELECT DISTINCT * FROM bank_repayments)", "strftime(repay_date, '%Y-%m')",
+                                      _REPAY)
+MONTHLY_BALANCE_SQL = f"""
+WITH {_REP},
+l AS (SELECT strftime(loan_date, '%Y-%m') AS month, sum(loan_amount) AS lent FROM bank_loans GROUP BY 1),
+p AS (SELECT strftime(repay_date, '%Y-%m') AS month, sum(capital) AS repaid FROM rep GROUP BY 1),
+j AS (SELECT coalesce(l.month, p.month) AS month, coalesce(lent, 0)::DOUBLE AS lent, coalesce(repaid, 0)::DOUBLE AS repaid
+      FROM l FULL JOIN p ON l.month = p.month)
+SELECT month, lent, repaid, sum(lent - repaid) OVER (ORDER BY month) AS balance FROM j WHERE month IS NOT NULL"""
+MONTHLY_INTEREST_SQL = f"""
+WITH {_REP}, m AS (SELECT strftime(repay_date, '%Y-%m') AS month, sum(normal_interest)::DOUBLE AS interest FROM rep GROUP BY 1)
+SELECT month, interest, sum(interest) OVER (ORDER BY month) AS cumulative_interest FROM m WHERE month IS NOT NULL"""
+_REPAY_EDGES = "list_concat(range(0, 60, 5), range(60, 120, 10), range(120, 180, 15), range(180, 390, 30), [540, 720])"
+REPAYMENT_TERM_DISTRIBUTION_SQL = f"""
+WITH {_DETAIL}, b AS {_edges_sql(_REPAY_EDGES)}
+SELECT b.lo AS bin_lo, b.hi AS bin_hi, count(DISTINCT d.id_no) AS borrowers, count(DISTINCT d.due_no) AS notes,
+       coalesce(sum(d.capital), 0)::DOUBLE AS principal
+FROM b LEFT JOIN (SELECT * FROM detail WHERE days_to_repay IS NOT NULL) d ON {_in_bin('d.days_to_repay', 'left')}
+GROUP BY b.lo, b.hi"""
+OVERDUE_DETAIL_SQL = (f"WITH {_DETAIL} SELECT due_no, jnl_no, id_no, due_date, repay_date, capital, overdue_days "
+                      "FROM detail WHERE overdue_days > 0")
+COMPENSATION_DETAIL_SQL = (f"WITH {_DETAIL} SELECT due_no, jnl_no, id_no, repay_date, capital, overdue_days "
+                           "FROM detail WHERE repay_source = 3")
+_MS = "coalesce(sum(coalesce(capital, 0)), 0)::DOUBLE AS principal, count(*) AS rows, count(DISTINCT id_no) AS borrowers"
+OVERDUE_BY_MONTH_SQL = (f"WITH {_DETAIL}, o AS (SELECT * FROM detail WHERE overdue_days > 0)"
+                        + _month_total("o", "strftime(due_date, '%Y-%m')", _MS))
+COMPENSATION_BY_MONTH_SQL = (f"WITH {_DETAIL}, o AS (SELECT * FROM detail WHERE repay_source = 3)"
+                             + _month_total("o", "strftime(repay_date, '%Y-%m')", _MS))
+BORROWER_MONTH_MATRIX_SQL = f"""
+WITH {_REP},
+l AS (SELECT id_no, strftime(loan_date, '%Y-%m') AS month, sum(loan_amount) AS lent, count(DISTINCT due_no) AS notes
+      FROM bank_loans GROUP BY 1, 2),
+p AS (SELECT id_no, strftime(repay_date, '%Y-%m') AS month, sum(capital) AS repaid, count(*) AS payments FROM rep GROUP BY 1, 2)
+SELECT coalesce(l.id_no, p.id_no) AS id_no, coalesce(l.month, p.month) AS month, coalesce(lent, 0)::DOUBLE AS lent,
+       coalesce(notes, 0) AS notes, coalesce(repaid, 0)::DOUBLE AS repaid, coalesce(payments, 0) AS payments
+FROM l FULL JOIN p ON l.id_no = p.id_no AND l.month = p.month"""
+BORROWER_TERM_STATS_SQL = f"""
+WITH {_DETAIL}
+SELECT id_no, round_even(avg(days_to_repay), 2) AS mean_days, round_even(stddev_samp(days_to_repay), 2) AS std_days,
+       round_even(max(days_to_repay), 2)::DOUBLE AS max_days, round_even(min(days_to_repay), 2)::DOUBLE AS min_days
+FROM detail WHERE days_to_repay IS NOT NULL GROUP BY id_no"""
+_TERM_EDGES = "list_concat(range(0, 100, 5), range(100, 310, 10))"
+TERM_STATS_DISTRIBUTION_SQL = f"""
+WITH s AS ({BORROWER_TERM_STATS_SQL}),
+l AS (SELECT id_no, 'mean_days' AS statistic, mean_days AS v FROM s UNION ALL
+      SELECT id_no, 'std_days', std_days FROM s UNION ALL SELECT id_no, 'max_days', max_days FROM s UNION ALL
+      SELECT id_no, 'min_days', min_days FROM s),
+b AS {_edges_sql(_TERM_EDGES)},
+g AS (SELECT unnest(['mean_days', 'std_days', 'max_days', 'min_days']) AS statistic)
+SELECT g.statistic, b.lo AS bin_lo, b.hi AS bin_hi, count(l.id_no) AS borrowers
+FROM g CROSS JOIN b LEFT JOIN l ON l.statistic = g.statistic AND l.v > 0 AND {_in_bin('l.v', 'right')}
+GROUP BY g.statistic, b.lo, b.hi"""
+LOAN_RUNNING_BALANCE_SQL = f"""
+WITH {_REP}, d AS (SELECT due_no, repay_date, sum(capital) AS paid FROM rep GROUP BY 1, 2),
+j AS (SELECT l.due_no, d.repay_date, l.loan_amount, coalesce(d.paid, 0)::DOUBLE AS paid
+      FROM bank_loans l LEFT JOIN d ON l.due_no = d.due_no)
+SELECT due_no, repay_date, loan_amount, paid,
+       sum(paid) OVER (PARTITION BY due_no ORDER BY repay_date) AS cumulative_paid,
+       loan_amount::DOUBLE - sum(paid) OVER (PARTITION BY due_no ORDER BY repay_date) AS balance FROM j"""
+DELINQUENCY_AGEING_SQL = f"""
+WITH r AS ({LOAN_RUNNING_BALANCE_SQL}),
+j AS (SELECT r.*, l.due_date,
+             CASE WHEN r.repay_date IS NOT NULL THEN datediff('day', l.due_date, r.repay_date)
+                  ELSE datediff('day', l.due_date, DATE '2019-08-01') - 1 END AS od
+      FROM r JOIN bank_loans l ON r.due_no = l.due_no)
+SELECT due_no, repay_date, od::INT AS overdue_days, CASE WHEN od > 0 THEN ceil(od / 30)::INT END AS bucket,
+       balance + paid AS pre_balance, loan_amount::DOUBLE - (balance + paid) AS collected FROM j"""
+REPAYMENT_COHORTS_SQL = f"""
+WITH {_DETAIL},
+lent AS (SELECT strftime(loan_date, '%Y-%m') AS loan_month, sum(loan_amount) AS lent FROM bank_loans GROUP BY 1),
+paid AS (SELECT strftime(loan_date, '%Y-%m') AS loan_month, strftime(repay_date, '%Y-%m') AS repay_month, capital
+         FROM detail WHERE repay_date IS NOT NULL),
+tot AS (SELECT loan_month, sum(capital) AS total FROM paid GROUP BY 1),
+rows AS (SELECT loan_month, repay_month, sum(capital) AS repaid FROM paid GROUP BY 1, 2
+         UNION ALL SELECT lent.loan_month, '合计', tot.total FROM lent LEFT JOIN tot USING (loan_month))
+SELECT rows.loan_month, repay_month, coalesce(repaid, 0)::DOUBLE AS repaid, lent.lent::DOUBLE AS lent,
+       (lent.lent - coalesce(tot.total, 0))::DOUBLE AS unpaid
+FROM rows JOIN lent USING (loan_month) LEFT JOIN tot USING (loan_month)"""
+BORROWER_COHORTS_SQL = f"""
+WITH {_DETAIL},
+lent AS (SELECT id_no, strftime(loan_date, '%Y-%m') AS loan_month, sum(loan_amount) AS lent FROM bank_loans GROUP BY 1, 2),
+cells AS (SELECT id_no, strftime(loan_date, '%Y-%m') AS loan_month, strftime(repay_date, '%Y-%m') AS repay_month,
+                 sum(capital) AS repaid FROM detail WHERE repay_date IS NOT NULL GROUP BY 1, 2, 3)
+SELECT lent.id_no, lent.loan_month, cells.repay_month, coalesce(cells.repaid, 0)::DOUBLE AS repaid, lent.lent::DOUBLE AS lent
+FROM lent LEFT JOIN cells ON lent.id_no = cells.id_no AND lent.loan_month = cells.loan_month"""
+LOAN_BOOK_SUMMARY_SQL = f"""
+WITH {_REP},
+l AS (SELECT count(DISTINCT id_no) AS borrowers, sum(loan_amount) AS lent FROM bank_loans),
+p AS (SELECT sum(capital) AS repaid FROM rep WHERE due_no IN (SELECT due_no FROM bank_loans)),
+c AS (SELECT sum(capital) AS comp, count(DISTINCT id_no) AS comp_b FROM rep WHERE repay_source = 3)
+SELECT borrowers, coalesce(lent, 0)::DOUBLE AS lent, {_ratio("coalesce(lent, 0)", "borrowers", 2)} AS mean_per_borrower,
+       coalesce(repaid, 0)::DOUBLE AS repaid, (coalesce(lent, 0) - coalesce(repaid, 0))::DOUBLE AS balance,
+       coalesce(comp, 0)::DOUBLE AS compensation, comp_b AS compensation_borrowers FROM l, p, c"""
+LOAN_GAP_STATS_SQL = """
+WITH g AS (SELECT id_no, datediff('day', lag(loan_date) OVER (PARTITION BY id_no ORDER BY loan_date), loan_date) AS gap
+           FROM bank_loans)
+SELECT id_no, round_even(avg(gap), 2) AS mean_gap, round_even(stddev_samp(gap), 2) AS std_gap,
+       round_even(max(gap), 2)::DOUBLE AS max_gap, round_even(min(gap), 2)::DOUBLE AS min_gap
+FROM g WHERE gap IS NOT NULL GROUP BY id_no"""
+ANNUALIZED_BORROWING_SQL = """
+SELECT id_no, count(*) / 730.0 * 365 AS annual_loans, sum(loan_amount)::DOUBLE / 730 * 365 AS annual_amount
+FROM bank_loans WHERE loan_date >= DATE '2019-08-01' - INTERVAL 730 DAY GROUP BY id_no"""
+NEW_BORROWERS_SQL = """
+SELECT id_no, min(loan_date) AS first_loan_date,
+       count(*) FILTER (WHERE loan_date >= DATE '2019-07-01' AND loan_date < DATE '2019-08-01') AS loans
+FROM bank_loans GROUP BY id_no HAVING min(loan_date) >= DATE '2019-07-01' AND min(loan_date) < DATE '2019-08-01'"""
+GROUP_SUMMARY_SQL = """
+SELECT prod_id, avg(loan_amount)::DOUBLE AS mean_amount, avg(datediff('day', loan_date, due_date)) AS mean_term,
+       count(*) AS notes FROM bank_loans GROUP BY prod_id"""
