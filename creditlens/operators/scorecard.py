@@ -29,7 +29,7 @@ def indicator_bounds(indicators: DataFrame, columns: list[str] | tuple[str, ...]
     aggs = []
     for c in columns:
         x = to_double(c)
-        aggs += [F.max(x).alias(f"{c}__max"), F.min(x).alias(f"{c}__min"), F.avg(x).alias(f"{c}__avg")]
+        aggs += [F.max(x).alias(f"{c}__max"), F.min(x).alias(f"{c}__min"), exact_mean(x).alias(f"{c}__avg")]
     wide = indicators.agg(*aggs)
     rows = F.array(*[
         F.struct(F.lit(c).alias("index_name"),
@@ -139,12 +139,17 @@ def normalize(indicators: DataFrame, bounds_one_row: DataFrame, weights: list[We
     return j.select(*key_cols, *cols)
 
 
+def exact_mean(x) -> Column:
+    """Mean of a double column summed as decimals, so it does not depend on row order."""
+    return F.avg(x.cast("decimal(38,18)")).cast("double")
+
+
 def batch_bounds(indicators: DataFrame, names: list[str]) -> DataFrame:
     """One row of min, max and mean over the batch itself, nulls counted as 0."""
     aggs = []
     for n in names:
         x = F.coalesce(to_double(n), F.lit(0.0))
-        aggs += [F.min(x).alias(f"{n}__min"), F.max(x).alias(f"{n}__max"), F.avg(x).alias(f"{n}__avg")]
+        aggs += [F.min(x).alias(f"{n}__min"), F.max(x).alias(f"{n}__max"), exact_mean(x).alias(f"{n}__avg")]
     return indicators.agg(*aggs)
 
 

@@ -18,6 +18,7 @@ from creditlens.functions.policy import (
 )
 from creditlens.operators import indicators as ind
 from creditlens.operators import scorecard as sc
+from creditlens.plans.quality import exact_ratio_sql
 from creditlens.sources.tables import read_table
 
 # Reporting as-of date of the ledgers (midnight), used when a job is not given one.
@@ -374,3 +375,129 @@ def run_refresh_application_decisions(spark: SparkSession, root: str) -> DataFra
     again = apps.join(repeat, "company_id", "left_semi")
     fresh = approval_records(score_applications(again, lines, weights, bands, rules))
     return replace_by_key(earlier, fresh, "register_no")
+
+
+# ------------------------------------------------------- reference SQL ----
+# DuckDB statements of what each job returns, over views named after the tables.
+
+def _side_indicators_sql(key: str, prefix: str) -> str:
+    """The weighted indicators of one side (buyer or seller key), one row per key value."""
+    fin = "order_status = '已完成'"
+    ratio = exact_ratio_sql
+    return f"""
+SELECT {key} AS company_id,
+  {ratio(f"count(*) FILTER (WHERE {fin})", "count(order_status)", 4)} AS {prefix}order_finish_rate,
+  count(*) FILTER (WHERE order_status = '已取消') AS {prefix}order_cancel_count,
+  round_even((epoch_us(max(order_time)) - epoch_us(min(order_time))) / 86400000000.0
+             / nullif(count(order_status), 0), 1) AS {prefix}order_avg_date,
+  coalesce(sum(pay_amt) FILTER (WHERE {fin} AND order_time >= TIMESTAMP '2019-08-01' - INTERVAL 90 DAY), 0)::DOUBLE
+    AS {prefix}amt_90_orders,
+  coalesce({ratio(f"sum(pay_amt) FILTER (WHERE {fin} AND order_time IS NOT NULL)",
+                  f"count(DISTINCT year(order_time) * 100 + month(order_time)) FILTER "
+                  f"(WHERE {fin} AND order_time IS NOT NULL)", 2)}, 0) AS {prefix}month_amt_orders
+FROM trade_lines WHERE {key} IS NOT NULL GROUP BY {key}"""
+
+
+def _side_gaps_sql(key: str, prefix: str) -> str:
+    return f"""
+SELECT company_id, avg(gap) AS {prefix}avg_tran_day FROM (
+  SELECT {key} AS company_id, round_even((epoch_us(order_time) - epoch_us(lag(order_time) OVER
+         (PARTITION BY {key} ORDER BY order_time))) / 86400000000.0, 2) AS gap
+  FROM (SELECT DISTINCT {key}, order_id, order_time FROM trade_lines
+        WHERE order_status = '已完成' AND {key} IS NOT NULL AND order_time IS NOT NULL))
+WHERE gap IS NOT NULL GROUP BY company_id"""
+
+
+_NAMES = ("order_finish_rate", "order_cancel_count", "order_avg_date", "amt_90_orders", "month_amt_orders",
+          "avg_tran_day")
+_POPULATION = f"""
+pop AS (SELECT DISTINCT company_id FROM trade_lines WHERE company_id IS NOT NULL),
+buy AS ({_side_indicators_sql("company_id", "")}),
+sell AS ({_side_indicators_sql("seller_id", "sale_")}),
+bgap AS ({_side_gaps_sql("company_id", "")}),
+sgap AS ({_side_gaps_sql("seller_id", "sale_")}),
+ind AS (SELECT * FROM pop LEFT JOIN buy USING (company_id) LEFT JOIN sell USING (company_id)
+        LEFT JOIN bgap USING (company_id) LEFT JOIN sgap USING (company_id)),
+vals AS (UNPIVOT ind ON {", ".join(list(_NAMES) + ["sale_" + n for n in _NAMES])} INTO NAME index_name VALUE x),
+xs AS (SELECT p.company_id, w.index_name, w.index_weight, w.index_direction, coalesce(v.x, 0)::DOUBLE AS x
+       FROM pop p CROSS JOIN score_weights w
+       LEFT JOIN vals v ON v.company_id = p.company_id AND v.index_name = w.index_name),
+bnd AS (SELECT index_name, min(x) AS mn, max(x) AS mx, avg(x::DECIMAL(38,18))::DOUBLE AS mean FROM xs GROUP BY index_name),
+terms AS (
+  SELECT xs.company_id, xs.index_weight * CASE
+    WHEN bnd.mx = bnd.mn THEN CASE WHEN xs.index_direction = 'max' THEN 0.0 ELSE 1.0 END
+    ELSE round_even(CASE xs.index_direction
+      WHEN 'max' THEN abs((xs.x - bnd.mn) / (bnd.mx - bnd.mn))
+      WHEN 'min' THEN abs((bnd.mx - xs.x) / (bnd.mx - bnd.mn))
+      ELSE abs((1 - abs(xs.x - bnd.mean)) / (bnd.mx - bnd.mn)) END, 4) END AS t
+  FROM xs JOIN bnd USING (index_name)),
+scores AS (SELECT company_id, round_even(sum(t), 4) AS score FROM terms GROUP BY company_id),
+clamped AS (SELECT company_id, score, least(greatest(score, 0.0), 100.0) AS clamped_score FROM scores),
+bands AS (
+  SELECT grade, ceiling, result, priority,
+         regexp_extract(b, '^\\s*([\\(\\[])\\s*(-?\\d+)\\s*,\\s*(-?\\d+)\\s*([\\)\\]])\\s*$', ['o', 'lo', 'hi', 'c']) AS p
+  FROM (SELECT *, translate(trim(band), '（）［］，', '()[],') AS b FROM grade_bands)),
+graded AS (
+  SELECT c.company_id, c.clamped_score,
+    (SELECT grade FROM bands WHERE (CASE WHEN p.o = '[' THEN c.clamped_score >= p.lo::DOUBLE
+                                         ELSE c.clamped_score > p.lo::DOUBLE END)
+                               AND (CASE WHEN p.c = ']' THEN c.clamped_score <= p.hi::DOUBLE
+                                         ELSE c.clamped_score < p.hi::DOUBLE END)
+     ORDER BY priority, grade LIMIT 1) AS grade
+  FROM clamped c)"""
+WEIGHTED_SCORE_SQL = f"WITH {_POPULATION} SELECT company_id, score FROM scores"
+SCORE_RANK_SQL = (f"WITH {_POPULATION} SELECT company_id, score, dense_rank() OVER (ORDER BY score DESC) AS score_rank "
+                  "FROM scores")
+GRADE_FIXED_SQL = f"""
+WITH {_POPULATION}
+SELECT company_id, clamped_score, CASE WHEN clamped_score > 0 AND clamped_score <= 15 THEN 'E'
+  WHEN clamped_score > 15 AND clamped_score <= 30 THEN 'D' WHEN clamped_score > 30 AND clamped_score <= 45 THEN 'C'
+  WHEN clamped_score > 45 AND clamped_score <= 60 THEN 'B' WHEN clamped_score > 60 AND clamped_score <= 100 THEN 'A'
+  END AS grade FROM clamped"""
+GRADE_BY_BANDS_SQL = f"""
+WITH {_POPULATION}
+SELECT g.company_id, g.clamped_score, g.grade, (SELECT ceiling FROM grade_bands WHERE grade = g.grade) AS ceiling
+FROM graded g"""
+APPROVE_FIXED_SQL = f"""
+WITH {_POPULATION},
+d AS (SELECT g.company_id, g.grade, (SELECT ceiling FROM grade_bands WHERE grade = g.grade) AS ceiling,
+             coalesce(i.month_amt_orders, 0) AS b, coalesce(i.sale_month_amt_orders, 0) AS s,
+             coalesce(g.grade IN (SELECT grade FROM grade_bands WHERE trim(result) = '0'), FALSE) AS grade_ok
+      FROM graded g JOIN ind i USING (company_id)),
+r AS (SELECT *, CASE WHEN NOT grade_ok THEN 'grade' WHEN NOT b > 0 THEN 'buy' WHEN NOT s > 0 THEN 'sale'
+                     WHEN NOT coalesce(b / nullif(s, 0) < 2, FALSE) THEN 'ratio' END AS reason FROM d)
+SELECT company_id, grade, CASE WHEN reason IS NULL THEN 0 ELSE 1 END AS decision, reason,
+       CASE WHEN reason IS NULL THEN round_even(least(b * 3, s * 3, coalesce(ceiling::DOUBLE, b * 3)), 4) ELSE 0.0 END
+         AS credit_limit,
+       CASE reason WHEN 'grade' THEN '评分等级' || coalesce(grade, 'None') || '不在范围内'
+                   WHEN 'buy' THEN '月均采购订单' || b::VARCHAR || '不满足>0'
+                   WHEN 'sale' THEN '月均销售订单' || s::VARCHAR || '不满足>0'
+                   WHEN 'ratio' THEN '月均采购金额' || b::VARCHAR || '与月均销售金额' || s::VARCHAR || '的比值不满足<2'
+       END AS remark
+FROM r"""
+FILTER_LOOKBACK_SQL = """
+SELECT order_id, line_no, company_id, seller_id, order_time, pay_amt, order_status FROM trade_lines
+WHERE order_time > TIMESTAMP '2017-08-01 00:00:00'"""
+REQUIRE_BOTH_SIDES_SQL = """
+WITH recent AS (SELECT * FROM trade_lines WHERE order_time > TIMESTAMP '2017-08-01 00:00:00')
+SELECT a.register_no, a.company_id,
+  (SELECT count(*) FROM recent WHERE recent.company_id = a.company_id) AS purchase_lines,
+  (SELECT count(*) FROM recent WHERE recent.seller_id = a.company_id) AS sale_lines,
+  (SELECT count(*) FROM recent WHERE recent.company_id = a.company_id) > 0
+    AND (SELECT count(*) FROM recent WHERE recent.seller_id = a.company_id) > 0 AS scorable
+FROM credit_applications a"""
+PARSE_CREDIT_RULES_SQL = r"""
+WITH r AS (SELECT rule_id, trim(rule_def) AS d FROM credit_rules),
+t AS (SELECT rule_id, d,
+  rule_id = 'DateLimit' AND regexp_matches(d, '^(True|False)\|\d{4}-\d{1,2}-\d{1,2}$')
+    AND try_strptime(regexp_extract(d, '\|(.*)$', 1), '%Y-%m-%d') IS NOT NULL AS is_date,
+  rule_id IN ('BuyOrderYear', 'SaleOrderYear', 'BuyRules', 'SaleRules') AND regexp_matches(d, '^-?\d+$') AS is_int,
+  rule_id IN ('BuyMonthAmount', 'SaleMonthAmount', 'SaleBuyAmountRatio')
+    AND regexp_matches(d, '^(<=|>=|==|!=|<|>)\s*(-?\d+(\.\d+)?)$') AS is_cmp FROM r)
+SELECT rule_id,
+  CASE WHEN is_date THEN regexp_extract(d, '^(True|False)', 1) END AS flag_value,
+  CASE WHEN is_date THEN try_strptime(regexp_extract(d, '\|(.*)$', 1), '%Y-%m-%d')::DATE END AS date_value,
+  CASE WHEN is_cmp THEN regexp_extract(d, '^(<=|>=|==|!=|<|>)', 1) END AS comparator,
+  CASE WHEN is_int THEN d::DOUBLE WHEN is_cmp THEN regexp_extract(d, '(-?\d+(\.\d+)?)$', 1)::DOUBLE END AS number_value,
+  coalesce(is_date OR is_int OR is_cmp, FALSE) AS valid
+FROM t"""
