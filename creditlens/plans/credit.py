@@ -74,11 +74,19 @@ def score_population(lines: DataFrame, weights: list[Weight], bands, as_of,
                           BUY_AMOUNT, SALE_AMOUNT, "credit_limit", "decision", "reason", "remark")
 
 
-def calibrate_population(lines: DataFrame, as_of, years: int = CALIBRATION_YEARS):
-    """Indicators of every company over the look-back years, and their bounds snapshot."""
+def calibrate_population(lines: DataFrame, as_of, years: int = CALIBRATION_YEARS, names=None):
+    """Indicators of every company over the look-back years, and their bounds snapshot.
+
+    With `names`, only those indicators (and the measure families behind them) are
+    calibrated; by default all 58 numeric indicators are.
+    """
     recent = lookback(lines, as_of, years)
-    indicators = ind.company_indicators(recent, recent, as_of)
-    bounds = sc.indicator_bounds(indicators, ind.ALL_NUMERIC_INDICATORS)
+    if names is None:
+        indicators = ind.company_indicators(recent, recent, as_of)
+        names = ind.ALL_NUMERIC_INDICATORS
+    else:
+        indicators = population_indicators(recent, list(names), as_of)
+    bounds = sc.indicator_bounds(indicators, list(names))
     return indicators, bounds
 
 
@@ -110,12 +118,21 @@ def application_sides(applications: DataFrame, lines: DataFrame, rules: CreditRu
 
 
 def application_indicators(applications: DataFrame, lines: DataFrame, rules: CreditRules,
-                           groups=ind.GROUPS) -> DataFrame:
-    """62 indicators per (register_no, company_id); applications lacking purchases are absent."""
+                           names=None) -> DataFrame:
+    """62 indicators per (register_no, company_id); applications lacking purchases are absent.
+
+    With `names`, only the measure families behind those indicators are computed
+    (line counts are always kept on both sides, as they tell whether a side exists).
+    """
     buys, sells = application_sides(applications, lines, rules)
     keys = ["register_no", "company_id"]
-    buy = ind.trade_indicators(buys, keys, rules.as_of, groups, ind.BUYER)
-    sell = ind.trade_indicators(sells, keys, rules.as_of, groups, ind.SELLER, prefix="sale_")
+    if names is None:
+        buy_groups, sell_groups = set(ind.GROUPS), set(ind.GROUPS)
+    else:
+        buy_groups, sell_groups = ind.groups_for(names)
+        buy_groups, sell_groups = buy_groups | {"status"}, sell_groups | {"status"}
+    buy = ind.trade_indicators(buys, keys, rules.as_of, tuple(buy_groups), ind.BUYER)
+    sell = ind.trade_indicators(sells, keys, rules.as_of, tuple(sell_groups), ind.SELLER, prefix="sale_")
     return buy.join(sell, keys, "left")
 
 
@@ -142,11 +159,12 @@ def score_applications(applications: DataFrame, lines: DataFrame, weights: list[
     """
     keys = ["register_no", "company_id"]
     names = [w.name for w in weights]
-    app_ind = application_indicators(applications, lines, rules)
+    app_ind = application_indicators(applications, lines, rules,
+                                     names=list(dict.fromkeys(names + [BUY_AMOUNT, SALE_AMOUNT])))
     # Scorable: purchase lines (a buyer row exists) and sale lines (a seller row exists).
     app_ind = app_ind.where(F.col("sale_order_count").isNotNull())
     if stored_bounds is None:
-        _, stored_bounds = calibrate_population(lines, rules.as_of)
+        _, stored_bounds = calibrate_population(lines, rules.as_of, names=names)
     widened = sc.widen_bounds(stored_bounds, app_ind, weights)
     normalized = sc.normalize(app_ind, sc.bounds_row(widened, names), weights,
                               keys + [BUY_AMOUNT, SALE_AMOUNT])
@@ -321,8 +339,8 @@ def run_normalize_stored(spark: SparkSession, root: str) -> DataFrame:
     """Application indicators normalised against the calibration snapshot (4 dp, unclipped)."""
     weights, _, rules, apps, lines = _application_inputs(spark, root)
     names = [w.name for w in weights]
-    app_ind = application_indicators(apps, lines, rules)
-    _, bounds = calibrate_population(lines, rules.as_of)
+    app_ind = application_indicators(apps, lines, rules, names=names)
+    _, bounds = calibrate_population(lines, rules.as_of, names=names)
     return sc.normalize(app_ind, sc.bounds_row(bounds, names), weights, ["register_no", "company_id"])
 
 
@@ -337,9 +355,10 @@ def run_widen_bounds(spark: SparkSession, root: str) -> DataFrame:
 def run_running_bounds(spark: SparkSession, root: str) -> DataFrame:
     """Bounds each application sees when applications are scored in arrival order."""
     weights, _, rules, apps, lines = _application_inputs(spark, root)
-    app_ind = application_indicators(apps, lines, rules).join(
+    names = [w.name for w in weights]
+    app_ind = application_indicators(apps, lines, rules, names=names).join(
         apps.select("register_no", "apply_time"), "register_no")
-    _, bounds = calibrate_population(lines, rules.as_of)
+    _, bounds = calibrate_population(lines, rules.as_of, names=names)
     return sc.running_bounds(bounds, app_ind, weights, ["apply_time"], ["register_no", "company_id"])
 
 
