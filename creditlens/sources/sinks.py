@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 def sink_reports(reports: dict[str, DataFrame], out_dir: str, formats=("csv", "parquet")) -> dict[str, str]:
     """Write each report to `<out_dir>/<name>/<format>`, replacing an earlier export.
 
-    Text copies are UTF-8, comma separated, with a header row.  Returns the folders.
+    Text copies are UTF-8, comma separated, with a header row, and keep leading and
+    trailing blanks of text values.  Returns the folders.
     """
     written = {}
     for name, df in reports.items():
@@ -17,7 +18,9 @@ def sink_reports(reports: dict[str, DataFrame], out_dir: str, formats=("csv", "p
             path = f"{base}/{fmt}"
             w = df.write.mode("overwrite")
             if fmt == "csv":
-                w.option("header", "true").option("encoding", "UTF-8").csv(path)
+                (w.option("header", "true").option("encoding", "UTF-8")
+                  .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+                  .csv(path))
             elif fmt == "json":
                 w.json(path)
             else:
