@@ -130,7 +130,7 @@ def _month_summary(rows: DataFrame, date_col: str) -> DataFrame:
     g = summary_with_total(rows, month_key(date_col), [
         F.sum(F.coalesce(F.col("capital"), F.lit(0))).alias("_p"), F.count("*").alias("rows"),
         F.count_distinct("id_no").alias("borrowers")])
-    return g.select("month", to_double("_p").alias("principal"), "rows", "borrowers")
+    return g.select("month", F.coalesce(to_double("_p"), F.lit(0.0)).alias("principal"), "rows", "borrowers")
 
 
 def overdue_by_month(overdue: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Report building blocks: totals, bins, shares, cross-tabs, quantiles and profiles.
 
-Reports are long-form first.  Totals come from `rollup`/`cube` (one pass, distinct
-counts recomputed for the total, never summed); bins are a CASE expression against
+Reports are long-form first.  Totals are recomputed from the rows (distinct counts
+are never summed); bins are a CASE expression against
 a fixed edge list and a small bin dimension, so empty bins show up with zeros.
 """
 
@@ -21,15 +21,16 @@ def summary_with_total(df: DataFrame, key: Column | str, aggs: list[Column], key
                        total_label: str | None = TOTAL_LABEL) -> DataFrame:
     """Groups of `key` plus one total row recomputed from all rows.
 
-    With a label, the total row's key is that text; without one it is null.
-    Rows whose key is null form their own group.
+    With a label, the total row's key is that text; without one it is null.  Rows
+    whose key is null form their own group.  The total row is a global aggregate, so
+    it is present (with zero counts) even when there are no rows at all.
     """
     k = F.col(key) if isinstance(key, str) else key
-    g = df.select(k.alias(key_name), *[c for c in df.columns if c != key_name]).rollup(key_name).agg(
-        *aggs, F.grouping(key_name).alias("_total"))
-    label = F.lit(total_label) if total_label is not None else F.lit(None).cast(g.schema[key_name].dataType)
-    return g.select(F.when(F.col("_total") == 1, label).otherwise(F.col(key_name)).alias(key_name),
-                    *[c for c in g.columns if c not in (key_name, "_total")])
+    keyed = df.select(k.alias(key_name), *[c for c in df.columns if c != key_name])
+    groups = keyed.groupBy(key_name).agg(*aggs)
+    label = (F.lit(total_label) if total_label is not None else F.lit(None)).cast(groups.schema[key_name].dataType)
+    total = keyed.agg(*aggs).select(label.alias(key_name), *[c for c in groups.columns if c != key_name])
+    return groups.unionByName(total)
 
 
 def bins_frame(spark, edge_list: list, as_int: bool = False, group_col: str | None = None,

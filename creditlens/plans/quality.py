@@ -72,8 +72,8 @@ def run_approx_order_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of order amount (values that occur)."""
     o = mr.orders(_t(spark, root, "trade_lines")).where(F.col("amount").isNotNull())
     q = F.percentile_approx("amount", [0.5, 0.9, 0.99], 10000)
-    return o.agg(q.alias("_q")).select(F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
-                                       F.col("_q")[2].alias("p99"))
+    return o.agg(q.alias("_q")).select(*[F.col("_q")[i].cast("double").alias(name)
+                                         for i, name in enumerate(("p50", "p90", "p99"))])
 
 
 # ------------------------------------------------------------- cleaning ----
