@@ -9,7 +9,6 @@ import uuid
 import zipfile
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from creditlens.plans.handover import grants_roundtrip
@@ -116,4 +115,3 @@ def test_database_round_trip_keeps_values(spark):
     back = grants_roundtrip(grants, url).collect()
     assert [tuple(r) for r in back] == rows * 2
     assert back[0]["audit_time"].microsecond == 123456
-    assert F is not None
