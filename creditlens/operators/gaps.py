@@ -1,20 +1,34 @@
-"""Consecutive-event gaps without sending a whole key to one task.
+"""Statistics of the gaps between consecutive events, without sending a whole key to one task.
 
 A plain `lag` over `Window.partitionBy(key)` puts every event of a key into one
 task; a platform seller holding a tenth of all orders would then sort on a single
-core.  Instead events are first split into (key, time bucket) partitions, gaps are
-taken inside each bucket, and the gaps between neighbouring buckets come from one
-summary row per bucket (its first and last time).  The summary table has at most
-one row per key and bucket, so its per-key window stays small however large the
-key grows.
+core.  Instead each key's timeline is cut into (key, time bucket) partitions:
+
+1. one shuffle on (key, bucket); a window takes the gap to the previous event and an
+   aggregate in the same partitioning reduces each bucket to one row: number of gaps,
+   their sum and sum of squares (exact decimals), min, max, first and last time;
+2. a second, small shuffle of those bucket rows on the key; a window over a key's
+   buckets adds the gap between a bucket's first event and the previous bucket's last,
+   and an aggregate merges the sums into count, mean, sample deviation, max and min.
+
+The events are read once and no stage holds more than one bucket of raw events.
+Repeated events (same key, time and identity columns) can be dropped inside the first
+window, so callers need no separate `distinct` shuffle.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditlens.functions.dates import MICROS_PER_DAY
+from creditlens.functions.numeric import round_even
+
+# Gaps are summed as decimals with this many places, so that the statistics do not
+# depend on how events are partitioned.
+GAP_SCALE = 6
 
 
 def _diff_days(prev: Column, cur: Column, kind: str) -> Column:
@@ -23,52 +37,55 @@ def _diff_days(prev: Column, cur: Column, kind: str) -> Column:
     return F.timestamp_diff("MICROSECOND", prev, cur) / F.lit(MICROS_PER_DAY)
 
 
-def consecutive_gaps(events: DataFrame, keys: list[str], ts: str, kind: str = "timestamp",
-                     bucket_unit: str | None = None) -> DataFrame:
-    """One row (keys..., gap) per pair of consecutive events of a key, in days.
+def gap_statistics(events: DataFrame, keys: list[str], ts: str, kind: str = "timestamp",
+                   gap_digits: int | None = None, distinct_by: list[str] | None = None,
+                   bucket_unit: str | None = None) -> DataFrame:
+    """Per key: number of gaps, mean, sample deviation, max and min gap, in days.
 
-    `events` holds one row per event; equal times give a gap of 0.  `kind` is
-    'timestamp' (fractional days) or 'date' (whole days).  `bucket_unit` splits each
-    key's timeline into independent sort partitions; it defaults to the hour for
-    timestamps and the month for dates.
+    `kind` is 'timestamp' (fractional days) or 'date' (whole days).  With
+    `gap_digits`, each gap is rounded (ties to even) before the statistics.  With
+    `distinct_by`, events equal in keys, time and those columns count once.
+    `bucket_unit` is the width of a sort partition: an hour for timestamps and a month
+    for dates by default.  Keys with a single event have no row.
     """
     t = F.col("_t")
-    if kind == "timestamp":
-        bucket = F.date_trunc(bucket_unit or "hour", t)
-    else:
-        bucket = F.trunc(t, bucket_unit or "month")
-    ev = (events.select(*keys, F.col(ts).alias("_t"))
-                .where(t.isNotNull())
-                .withColumn("_b", bucket))
-
-    inner_w = Window.partitionBy(*keys, "_b").orderBy("_t")
-    inner = (ev.withColumn("_prev", F.lag("_t").over(inner_w))
-               .where(F.col("_prev").isNotNull())
-               .select(*keys, _diff_days(F.col("_prev"), F.col("_t"), kind).alias("gap")))
-
-    edges = ev.groupBy(*keys, "_b").agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"))
-    outer_w = Window.partitionBy(*keys).orderBy("_b")
-    across = (edges.withColumn("_prev_last", F.lag("_last").over(outer_w))
-                   .where(F.col("_prev_last").isNotNull())
-                   .select(*keys, _diff_days(F.col("_prev_last"), F.col("_first"), kind).alias("gap")))
-    return inner.unionByName(across)
+    bucket = F.date_trunc(bucket_unit or "hour", t) if kind == "timestamp" else F.trunc(t, bucket_unit or "month")
+    ids = list(distinct_by or [])
+    dec = f"decimal(38,{GAP_SCALE})"
 
+    def gap(prev: Column, cur: Column) -> Column:
+        g = _diff_days(prev, cur, kind)
+        return (round_even(g, gap_digits) if gap_digits is not None else g).cast(dec)
 
-def gap_statistics(events: DataFrame, keys: list[str], ts: str, kind: str = "timestamp",
-                   gap_digits: int | None = None) -> DataFrame:
-    """Per key: number of gaps, mean, sample deviation, max and min gap.
+    ev = events.select(*keys, *ids, F.col(ts).alias("_t")).where(t.isNotNull()).withColumn("_b", bucket)
+    in_bucket = Window.partitionBy(*keys, "_b").orderBy("_t", *ids)
+    x = ev.withColumn("_prev", F.lag("_t").over(in_bucket))
+    if ids:
+        # A repeat sorts right after its original: same time and same identity.
+        same = reduce(lambda a, b: a & b, [F.lag(c).over(in_bucket).eqNullSafe(F.col(c)) for c in ids])
+        x = (x.withColumn("_repeat", F.col("_prev").eqNullSafe(t) & same)
+              .where(~F.col("_repeat")).drop("_repeat"))
+    x = x.withColumn("_g", gap(F.col("_prev"), t))
+    buckets = x.groupBy(*keys, "_b").agg(
+        F.count("_g").alias("_n"), F.sum("_g").alias("_s1"), F.sum(F.col("_g") * F.col("_g")).alias("_s2"),
+        F.max("_g").alias("_mx"), F.min("_g").alias("_mn"),
+        F.min("_t").alias("_first"), F.max("_t").alias("_last"))
 
-    With `gap_digits`, each gap is rounded (ties to even) before the statistics, as the
-    trade indicators require.  Keys with a single event have no row.
-    """
-    from creditlens.functions.numeric import round_even
-
-    gaps = consecutive_gaps(events, keys, ts, kind)
-    g = round_even(F.col("gap"), gap_digits) if gap_digits is not None else F.col("gap")
-    return gaps.select(*keys, g.alias("gap")).groupBy(*keys).agg(
-        F.count("gap").alias("gaps"),
-        F.avg("gap").alias("gap_mean"),
-        F.stddev_samp("gap").alias("gap_std"),
-        F.max("gap").alias("gap_max"),
-        F.min("gap").alias("gap_min"),
-    )
+    # At most one row per key and bucket: this window is bounded by the time span.
+    over_key = Window.partitionBy(*keys).orderBy("_b")
+    linked = buckets.withColumn("_a", gap(F.lag("_last").over(over_key), F.col("_first")))
+    merged = linked.groupBy(*keys).agg(
+        (F.sum("_n") + F.count("_a")).alias("gaps"),
+        (F.coalesce(F.sum("_s1"), F.lit(0)) + F.coalesce(F.sum("_a"), F.lit(0))).alias("_S1"),
+        (F.coalesce(F.sum("_s2"), F.lit(0)) + F.coalesce(F.sum(F.col("_a") * F.col("_a")), F.lit(0))).alias("_S2"),
+        F.greatest(F.max("_mx"), F.max("_a")).cast("double").alias("gap_max"),
+        F.least(F.min("_mn"), F.min("_a")).cast("double").alias("gap_min"))
+    n = F.col("gaps")
+    # The sums are exact; their combination loses only double rounding of the result.
+    s1, s2 = F.col("_S1").cast("double"), F.col("_S2").cast("double")
+    var = F.try_divide(s2 - F.try_divide(s1 * s1, n), n - F.lit(1))
+    return merged.where(n > 0).select(
+        *keys, "gaps",
+        F.try_divide(s1, n).alias("gap_mean"),
+        F.when(n > 1, F.sqrt(F.greatest(var, F.lit(0.0)))).alias("gap_std"),
+        "gap_max", "gap_min")

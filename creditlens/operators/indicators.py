@@ -15,7 +15,7 @@ key is sorted in a single task.  Counts are of lines, not orders.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -198,8 +198,8 @@ def trade_indicators(lines: DataFrame, keys: list[str] | str = "company_id",
 def _order_gap_indicators(keyed: DataFrame, keys: list[str], opts: IndicatorOptions) -> DataFrame:
     """avg, std and max of day gaps between consecutive distinct finished orders."""
     events = (keyed.where((F.col("order_status") == FINISHED) & F.col("order_time").isNotNull())
-                   .select(*keys, "order_id", "order_time").distinct())
-    stats = gap_statistics(events, keys, "order_time", gap_digits=2)
+                   .select(*keys, "order_id", "order_time"))
+    stats = gap_statistics(events, keys, "order_time", gap_digits=2, distinct_by=["order_id"])
     # One gap has no sample deviation; the indicator reports 0 there.
     return stats.select(
         *keys,
@@ -228,12 +228,70 @@ def company_indicators(purchases: DataFrame, sales: DataFrame, anchor,
 
     Companies that only sell are not in the population.  Both sides are aggregated
     (one row per company) before the join, so the join moves only indicator rows.
+    When both sides come from the same lines, they are computed in one pass (see
+    `two_sided_indicators`).
     """
+    if purchases is sales:
+        return two_sided_indicators(purchases, anchor, GROUPS, GROUPS, buyer_options, seller_options).select(
+            "company_id", *INDICATOR_COLUMNS, *["sale_" + c for c in INDICATOR_COLUMNS])
     buy = buyer_indicators(purchases, anchor, buyer_options)
     sell = seller_indicators(sales, anchor, seller_options).withColumnRenamed("seller_id", "company_id")
     return buy.join(sell, "company_id", "left")
 
 
+def _same_measures(a: IndicatorOptions, b: IndicatorOptions) -> bool:
+    return replace(a, missing_gap=None) == replace(b, missing_gap=None)
+
+
+def two_sided_indicators(lines: DataFrame, anchor, buy_groups, sell_groups,
+                         buyer_options: IndicatorOptions = BUYER,
+                         seller_options: IndicatorOptions = SELLER) -> DataFrame:
+    """Buyer indicators of every buying company with its seller indicators (prefixed sale_).
+
+    Each line is read once and emitted in both roles, (role 0, buyer id) and (role 1,
+    seller id); one aggregation keyed by (role, company) serves both sides, and only
+    the per-company results are joined.  Companies that only sell are not included.
+    """
+    buy_groups, sell_groups = set(buy_groups) or {"status"}, set(sell_groups)
+    if not sell_groups or not _same_measures(buyer_options, seller_options):
+        buy = trade_indicators(lines, "company_id", anchor, tuple(buy_groups), buyer_options)
+        if not sell_groups:
+            return buy
+        sell = trade_indicators(lines, "seller_id", anchor, tuple(sell_groups), seller_options, prefix="sale_")
+        return buy.join(sell.withColumnRenamed("seller_id", "company_id"), "company_id", "left")
+    roles = F.explode(F.array(F.struct(F.lit(0).alias("_role"), F.col("company_id").alias("_key")),
+                              F.struct(F.lit(1).alias("_role"), F.col("seller_id").alias("_key"))))
+    both = lines.select("*", roles.alias("_r")).select("*", "_r._role", "_r._key").drop("_r")
+    keys = ["_role", "_key"]
+    stats = trade_indicators(both, keys, anchor, tuple(buy_groups | sell_groups), replace(buyer_options, missing_gap=None))
+    gap_cols = ("avg_tran_day", "std_tran_day", "max_tran_day")
+
+    def side_columns(role: int, groups: set[str], options: IndicatorOptions, prefix: str) -> list:
+        cols = [c for c in stats.columns if c not in keys and INDICATOR_GROUP.get(c) in groups]
+        fill = options.missing_gap
+        out = []
+        for c in cols:
+            v = F.col(c)
+            if c in gap_cols and fill is not None:
+                v = F.coalesce(v, F.lit(float(fill)))
+            out.append((prefix + c, v.alias(prefix + c)))
+        return out
+
+    def names_of(cols: list) -> list[str]:
+        return [name for name, _ in cols]
+
+    buy_cols, sell_cols = side_columns(0, buy_groups, buyer_options, ""), side_columns(1, sell_groups, seller_options, "sale_")
+    # One row per (role, company) becomes one row per company: regrouping keeps the
+    # role aggregate a single computation, where filtering it twice would repeat it.
+    role = F.col("_role")
+    merged = stats.groupBy(F.col("_key").alias("company_id")).agg(
+        F.max(F.when(role == 0, F.struct(*[c for _, c in buy_cols]))).alias("_buy"),
+        F.max(F.when(role == 1, F.struct(*[c for _, c in sell_cols]))).alias("_sell"))
+    return merged.where(F.col("_buy").isNotNull()).select(
+        "company_id", *[F.col(f"_buy.{c}").alias(c) for c in names_of(buy_cols)],
+        *[F.col(f"_sell.{c}").alias(c) for c in names_of(sell_cols)])
+
+
 NUMERIC_INDICATORS = tuple(c for c in INDICATOR_COLUMNS if c not in TIME_COLUMNS)
 ALL_NUMERIC_INDICATORS = NUMERIC_INDICATORS + tuple("sale_" + c for c in NUMERIC_INDICATORS)
 

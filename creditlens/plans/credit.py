@@ -18,6 +18,7 @@ from creditlens.functions.policy import (
 )
 from creditlens.operators import indicators as ind
 from creditlens.operators import scorecard as sc
+from creditlens.session import materialize
 from creditlens.plans.quality import exact_ratio_sql
 from creditlens.sources.tables import read_table
 
@@ -38,11 +39,8 @@ def population_indicators(lines: DataFrame, names, as_of) -> DataFrame:
     Only the measure families those names need are computed.
     """
     buy_groups, sell_groups = ind.groups_for(names)
-    buy = ind.trade_indicators(lines, "company_id", as_of, buy_groups or {"status"}, ind.BUYER)
-    if sell_groups:
-        sell = ind.trade_indicators(lines, "seller_id", as_of, sell_groups, ind.SELLER, prefix="sale_")
-        buy = buy.join(sell.withColumnRenamed("seller_id", "company_id"), "company_id", "left")
-    return buy.select("company_id", *[c for c in names if c in buy.columns])
+    both = ind.two_sided_indicators(lines, as_of, buy_groups, sell_groups)
+    return both.select("company_id", *[c for c in names if c in both.columns])
 
 
 def population_weighted_score(lines: DataFrame, weights: list[Weight], as_of,
@@ -54,7 +52,8 @@ def population_weighted_score(lines: DataFrame, weights: list[Weight], as_of,
     """
     names = [w.name for w in weights]
     carried = ["company_id"] + list(extra)
-    indicators = population_indicators(lines, list(dict.fromkeys(names + list(extra))), as_of)
+    # Saved once: the bounds, the scores and the rank all read it.
+    indicators = materialize(population_indicators(lines, list(dict.fromkeys(names + list(extra))), as_of))
     bounds = sc.batch_bounds(indicators, names)
     normalized = sc.normalize(indicators, bounds, weights, carried)
     return sc.weighted_score(normalized, weights, carried)
@@ -162,7 +161,8 @@ def score_applications(applications: DataFrame, lines: DataFrame, weights: list[
     app_ind = application_indicators(applications, lines, rules,
                                      names=list(dict.fromkeys(names + [BUY_AMOUNT, SALE_AMOUNT])))
     # Scorable: purchase lines (a buyer row exists) and sale lines (a seller row exists).
-    app_ind = app_ind.where(F.col("sale_order_count").isNotNull())
+    # Saved once: the widened bounds, the scores and the rank all read it.
+    app_ind = materialize(app_ind.where(F.col("sale_order_count").isNotNull()))
     if stored_bounds is None:
         _, stored_bounds = calibrate_population(lines, rules.as_of, names=names)
     widened = sc.widen_bounds(stored_bounds, app_ind, weights)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: zone-less times are compared as written, and
 # adaptive execution re-plans joins and partition counts from runtime sizes.
@@ -48,3 +48,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once into the shared checkpoint folder and continue from the saved rows.
+
+    Used where one expensive intermediate (such as the per-company indicator table)
+    feeds several branches of a plan, which would otherwise each recompute it.  The
+    saved copy is reliable storage, so it also cuts the lineage an executor loss
+    would have to replay.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
