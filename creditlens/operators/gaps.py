@@ -6,7 +6,7 @@ core.  Instead each key's timeline is cut into (key, time bucket) partitions:
 
 1. one shuffle on (key, bucket); a window takes the gap to the previous event and an
    aggregate in the same partitioning reduces each bucket to one row: number of gaps,
-   their sum and sum of squares (exact decimals), min, max, first and last time;
+   their sum and sum of squares (exact integers of a unit), min, max, first and last time;
 2. a second, small shuffle of those bucket rows on the key; a window over a key's
    buckets adds the gap between a bucket's first event and the previous bucket's last,
    and an aggregate merges the sums into count, mean, sample deviation, max and min.
@@ -24,17 +24,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditlens.functions.dates import MICROS_PER_DAY
-from creditlens.functions.numeric import round_even
 
-# Gaps are summed as decimals with this many places, so that the statistics do not
-# depend on how events are partitioned.
-GAP_SCALE = 6
+# Gaps are summed as exact integers of a unit (whole days, 10^-d days, or
+# microseconds), so that the statistics do not depend on how events are partitioned.
+UNITS = "decimal(20,0)"
 
 
-def _diff_days(prev: Column, cur: Column, kind: str) -> Column:
+def _gap_units(prev: Column, cur: Column, kind: str, digits: int | None) -> tuple[Column, float]:
+    """(gap as an integer number of units, units per day)."""
     if kind == "date":
-        return F.datediff(cur, prev).cast("double")
-    return F.timestamp_diff("MICROSECOND", prev, cur) / F.lit(MICROS_PER_DAY)
+        return F.datediff(cur, prev).cast(UNITS), 1.0
+    micros = F.timestamp_diff("MICROSECOND", prev, cur)
+    if digits is None:
+        return micros.cast(UNITS), MICROS_PER_DAY
+    scale = float(10 ** digits)
+    return F.rint(micros / F.lit(MICROS_PER_DAY) * F.lit(scale)).cast(UNITS), scale
 
 
 def gap_statistics(events: DataFrame, keys: list[str], ts: str, kind: str = "timestamp",
@@ -51,11 +55,10 @@ def gap_statistics(events: DataFrame, keys: list[str], ts: str, kind: str = "tim
     t = F.col("_t")
     bucket = F.date_trunc(bucket_unit or "hour", t) if kind == "timestamp" else F.trunc(t, bucket_unit or "month")
     ids = list(distinct_by or [])
-    dec = f"decimal(38,{GAP_SCALE})"
 
     def gap(prev: Column, cur: Column) -> Column:
-        g = _diff_days(prev, cur, kind)
-        return (round_even(g, gap_digits) if gap_digits is not None else g).cast(dec)
+        return _gap_units(prev, cur, kind, gap_digits)[0]
+    per_day = _gap_units(F.col("_t"), F.col("_t"), kind, gap_digits)[1]
 
     ev = events.select(*keys, *ids, F.col(ts).alias("_t")).where(t.isNotNull()).withColumn("_b", bucket)
     in_bucket = Window.partitionBy(*keys, "_b").orderBy("_t", *ids)
@@ -78,14 +81,16 @@ def gap_statistics(events: DataFrame, keys: list[str], ts: str, kind: str = "tim
         (F.sum("_n") + F.count("_a")).alias("gaps"),
         (F.coalesce(F.sum("_s1"), F.lit(0)) + F.coalesce(F.sum("_a"), F.lit(0))).alias("_S1"),
         (F.coalesce(F.sum("_s2"), F.lit(0)) + F.coalesce(F.sum(F.col("_a") * F.col("_a")), F.lit(0))).alias("_S2"),
-        F.greatest(F.max("_mx"), F.max("_a")).cast("double").alias("gap_max"),
-        F.least(F.min("_mn"), F.min("_a")).cast("double").alias("gap_min"))
+        F.greatest(F.max("_mx"), F.max("_a")).alias("_max"),
+        F.least(F.min("_mn"), F.min("_a")).alias("_min"))
     n = F.col("gaps")
+    unit = F.lit(per_day)
     # The sums are exact; their combination loses only double rounding of the result.
     s1, s2 = F.col("_S1").cast("double"), F.col("_S2").cast("double")
     var = F.try_divide(s2 - F.try_divide(s1 * s1, n), n - F.lit(1))
     return merged.where(n > 0).select(
         *keys, "gaps",
-        F.try_divide(s1, n).alias("gap_mean"),
-        F.when(n > 1, F.sqrt(F.greatest(var, F.lit(0.0)))).alias("gap_std"),
-        "gap_max", "gap_min")
+        (F.try_divide(s1, n) / unit).alias("gap_mean"),
+        F.when(n > 1, F.sqrt(F.greatest(var, F.lit(0.0))) / unit).alias("gap_std"),
+        (F.col("_max").cast("double") / unit).alias("gap_max"),
+        (F.col("_min").cast("double") / unit).alias("gap_min"))
