@@ -6,7 +6,7 @@ core.  Instead each key's timeline is cut into (key, time bucket) partitions:
 
 1. one shuffle on (key, bucket); a window takes the gap to the previous event and an
    aggregate in the same partitioning reduces each bucket to one row: number of gaps,
-   their sum and sum of squares (exact integers of a unit), min, max, first and last time;
+   their sum and sum of squares (whole numbers of a unit), min, max, first and last time;
 2. a second, small shuffle of those bucket rows on the key; a window over a key's
    buckets adds the gap between a bucket's first event and the previous bucket's last,
    and an aggregate merges the sums into count, mean, sample deviation, max and min.
@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 
 from creditlens.functions.dates import MICROS_PER_DAY
 
-# Gaps are summed as exact integers of a unit (whole days, 10^-d days, or
-# microseconds), so that the statistics do not depend on how events are partitioned.
-UNITS = "decimal(20,0)"
+# Gaps are whole numbers of a unit (days, 10^-d days, or microseconds): their sums are
+# exact longs, and their squares are summed as doubles, which stay exact up to 2^53.
+UNITS = "bigint"
 
 
 def _gap_units(prev: Column, cur: Column, kind: str, digits: int | None) -> tuple[Column, float]:
@@ -41,6 +41,10 @@ def _gap_units(prev: Column, cur: Column, kind: str, digits: int | None) -> tupl
     return F.rint(micros / F.lit(MICROS_PER_DAY) * F.lit(scale)).cast(UNITS), scale
 
 
+def _square(c: str) -> Column:
+    return F.col(c).cast("double") * F.col(c).cast("double")
+
+
 def gap_statistics(events: DataFrame, keys: list[str], ts: str, kind: str = "timestamp",
                    gap_digits: int | None = None, distinct_by: list[str] | None = None,
                    bucket_unit: str | None = None) -> DataFrame:
@@ -70,7 +74,7 @@ def gap_statistics(events: DataFrame, keys: list[str], ts: str, kind: str = "tim
               .where(~F.col("_repeat")).drop("_repeat"))
     x = x.withColumn("_g", gap(F.col("_prev"), t))
     buckets = x.groupBy(*keys, "_b").agg(
-        F.count("_g").alias("_n"), F.sum("_g").alias("_s1"), F.sum(F.col("_g") * F.col("_g")).alias("_s2"),
+        F.count("_g").alias("_n"), F.sum("_g").alias("_s1"), F.sum(_square("_g")).alias("_s2"),
         F.max("_g").alias("_mx"), F.min("_g").alias("_mn"),
         F.min("_t").alias("_first"), F.max("_t").alias("_last"))
 
@@ -80,7 +84,7 @@ def gap_statistics(events: DataFrame, keys: list[str], ts: str, kind: str = "tim
     merged = linked.groupBy(*keys).agg(
         (F.sum("_n") + F.count("_a")).alias("gaps"),
         (F.coalesce(F.sum("_s1"), F.lit(0)) + F.coalesce(F.sum("_a"), F.lit(0))).alias("_S1"),
-        (F.coalesce(F.sum("_s2"), F.lit(0)) + F.coalesce(F.sum(F.col("_a") * F.col("_a")), F.lit(0))).alias("_S2"),
+        (F.coalesce(F.sum("_s2"), F.lit(0.0)) + F.coalesce(F.sum(_square("_a")), F.lit(0.0))).alias("_S2"),
         F.greatest(F.max("_mx"), F.max("_a")).alias("_max"),
         F.least(F.min("_mn"), F.min("_a")).alias("_min"))
     n = F.col("gaps")

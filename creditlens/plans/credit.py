@@ -53,7 +53,8 @@ def population_weighted_score(lines: DataFrame, weights: list[Weight], as_of,
     names = [w.name for w in weights]
     carried = ["company_id"] + list(extra)
     # Saved once: the bounds, the scores and the rank all read it.
-    indicators = materialize(population_indicators(lines, list(dict.fromkeys(names + list(extra))), as_of))
+    indicators = materialize(population_indicators(lines, list(dict.fromkeys(names + list(extra))), as_of),
+                             "population-indicators")
     bounds = sc.batch_bounds(indicators, names)
     normalized = sc.normalize(indicators, bounds, weights, carried)
     return sc.weighted_score(normalized, weights, carried)
@@ -162,7 +163,7 @@ def score_applications(applications: DataFrame, lines: DataFrame, weights: list[
                                      names=list(dict.fromkeys(names + [BUY_AMOUNT, SALE_AMOUNT])))
     # Scorable: purchase lines (a buyer row exists) and sale lines (a seller row exists).
     # Saved once: the widened bounds, the scores and the rank all read it.
-    app_ind = materialize(app_ind.where(F.col("sale_order_count").isNotNull()))
+    app_ind = materialize(app_ind.where(F.col("sale_order_count").isNotNull()), "application-indicators")
     if stored_bounds is None:
         _, stored_bounds = calibrate_population(lines, rules.as_of, names=names)
     widened = sc.widen_bounds(stored_bounds, app_ind, weights)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: zone-less times are compared as written, and
@@ -50,13 +52,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once into the shared checkpoint folder and continue from the saved rows.
+def materialize(df: DataFrame, name: str = "saved") -> DataFrame:
+    """Write `df` once as Parquet under the shared checkpoint folder and read it back.
 
     Used where one expensive intermediate (such as the per-company indicator table)
     feeds several branches of a plan, which would otherwise each recompute it.  The
-    saved copy is reliable storage, so it also cuts the lineage an executor loss
-    would have to replay.
+    written table is on shared storage, so it also cuts the lineage an executor loss
+    would have to replay, and later stages read only the columns they use.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = f"{checkpoint_root(df.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
