@@ -14,6 +14,7 @@ from creditlens.operators import merchants as mr
 from creditlens.plans import quality
 from creditlens.plans.quality import exact_ratio_sql as _ratio
 from creditlens.operators.indicators import FINISHED, trade_indicators
+from creditlens.session import materialize
 from creditlens.sources.tables import read_table
 
 AS_OF = dt.date(2019, 8, 1)
@@ -139,11 +140,12 @@ def monthly_portfolio_report(lines: DataFrame, merchants: DataFrame, grants: Dat
     Reports that exist for all history and for the reporting month take the month
     as an input filter (orders placed in the month, borrowers new that month).
     """
-    companies = cl.company_records(merchants)
-    whitelist = cl.active_whitelist(grants)
-    order_rows = mr.orders(lines)
+    # Inputs shared by many reports are computed once and saved to the checkpoint folder.
+    companies = materialize(cl.company_records(merchants), "companies")
+    whitelist = materialize(cl.active_whitelist(grants), "whitelist")
+    order_rows = materialize(mr.orders(lines), "orders")
     month_orders = order_rows.where(F.date_format("order_time", "yyyy-MM") == month)
-    detail = ln.loan_repayment_detail(loans, repayments, as_of)
+    detail = materialize(ln.loan_repayment_detail(loans, repayments, as_of), "loan-detail")
     run_rate = mr.merchant_run_rate(order_rows, as_of)
     borrowing = ln.annualized_borrowing(loans, as_of, 730)
     return {

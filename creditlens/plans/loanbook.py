@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditlens.operators import loans as ln
 from creditlens.plans.quality import exact_ratio_sql as _ratio
+from creditlens.session import materialize
 from creditlens.sources.tables import read_table
 
 # Report date of the bank files, and the reporting month of the monthly report.
@@ -39,7 +40,8 @@ def loan_book_bundle(loans: DataFrame, repayments: DataFrame, product: str, star
     """The eight loan-book tables for one product and inclusive date range."""
     l_ = ln.extract_loans(loans, product, start, end)
     r_ = ln.extract_repayments(repayments, product, start, end)
-    detail = ln.loan_repayment_detail(l_, r_, as_of)
+    # Five of the tables read the detail: it is computed once and saved.
+    detail = materialize(ln.loan_repayment_detail(l_, r_, as_of), "loan-detail")
     return {
         "disbursements": ln.monthly_disbursements(l_),
         "repayments": ln.monthly_repayments(r_),
