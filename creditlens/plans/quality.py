@@ -17,8 +17,13 @@ from creditlens.operators import linking as lk
 from creditlens.operators import merchants as mr
 from creditlens.operators import profiles as pf
 from creditlens.operators import tabulate as tb
+from creditlens.operators.reshape import WAN, in_units, percent_text, pivot_measures
 from creditlens.sources.tables import read_table
 
+# Order status texts and the names of their pivot columns: finished, cancelled, other
+# and awaiting shipment.
+STATUS_LABELS = {"已完成": "finished", "已取消": "cancelled", "其他": "other", "待发货": "awaiting_shipment"}
+
 AS_OF = dt.date(2019, 8, 1)
 
 # Numeric measures of an order line that the column profile describes.
@@ -279,6 +284,30 @@ def run_export_label_payloads(spark, root):
     return an.build_label_payloads(boxes, _t(spark, root, "label_tasks"))
 
 
+
+def run_category_status_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """Per product category: lines, paid amount and mean unit price for each order status.
+
+    Statuses are compared after trimming, so '已完成 ' counts as finished; statuses
+    outside the vocabulary (including null) are left out of the cells.
+    """
+    labels = F.create_map(*[F.lit(x) for kv in STATUS_LABELS.items() for x in kv])
+    lines = _t(spark, root, "trade_lines").where(F.col("category").isNotNull())
+    status = F.try_element_at(labels, F.trim(F.col("order_status")))
+    return pivot_measures(
+        lines, ["category"], status, list(STATUS_LABELS.values()),
+        {"lines": lambda: F.count(F.lit(1)), "paid": lambda: F.sum("pay_amt").cast("double"),
+         "mean_price": lambda: F.avg(F.col("unit_price").cast("double"))},
+        fill={"lines": 0})
+
+
+def run_monthly_order_display(spark: SparkSession, root: str) -> DataFrame:
+    """Orders per month as a presentation copy: amount in 万 and share as percentage text."""
+    report = mr.orders_by_month(mr.orders(_t(spark, root, "trade_lines")))
+    return report.select("month", "merchants", "orders", in_units("amount", WAN).alias("amount_wan"),
+                         percent_text("share").alias("share_pct"))
+
+
 # ------------------------------------------------------- reference SQL ----
 # DuckDB statements of what each job returns, over views named after the tables.
 # Tests run them beside the Spark jobs and compare the results.
@@ -514,3 +543,9 @@ WITH {_FLAT}, h AS (SELECT *, trunc(d.width / 2) AS hw, trunc(d.height / 2) AS h
 SELECT doc_id, image_pos::INT AS image_pos, component_pos::INT AS component_pos,
   CASE WHEN d.x IS NOT NULL AND d.y IS NOT NULL AND d.width IS NOT NULL AND d.height IS NOT NULL THEN
   [[d.x - hw, d.y - hh], [d.x + hw, d.y - hh], [d.x + hw, d.y + hh], [d.x - hw, d.y + hh]] END AS points FROM h"""
+
+CATEGORY_STATUS_PIVOT_SQL = "SELECT category, " + ", ".join(
+    f"count(*) FILTER (WHERE trim(order_status) = '{text}') AS {label}_lines, "
+    f"(sum(pay_amt) FILTER (WHERE trim(order_status) = '{text}'))::DOUBLE AS {label}_paid, "
+    f"avg(unit_price::DOUBLE) FILTER (WHERE trim(order_status) = '{text}') AS {label}_mean_price"
+    for text, label in STATUS_LABELS.items()) + " FROM trade_lines WHERE category IS NOT NULL GROUP BY category"
