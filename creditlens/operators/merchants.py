@@ -266,7 +266,8 @@ def credit_by_company_age(whitelist: DataFrame, companies: DataFrame, as_of) ->
     """Limit and companies per left-closed band of company age (whole days / 365)."""
     j = whitelist.join(companies.select("company_id", "register_time"), "company_id")
     years = floor_days(F.col("register_time"), ts_lit(as_datetime(as_of))) / F.lit(365.0)
-    rows = j.withColumn("_years", years).where(F.col("_years") >= 0)
+    # Negative ages fall below the first band and are dropped with other out-of-range values.
+    rows = j.withColumn("_years", years)
     d = binned_distribution(rows, "_years", COMPANY_AGE_YEARS, "left", [
         F.sum("credit_limit").alias("_limit"), F.count_distinct("company_id").alias("merchants")])
     d = with_shares(d, "merchants", "share")

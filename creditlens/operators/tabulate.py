@@ -56,7 +56,10 @@ def binned_distribution(df: DataFrame, value: Column | str, edge_list: list, clo
     """
     spark = df.sparkSession
     gcols = [group_col] if group_col else []
-    binned = df.withColumn("_bin", assign_bin(value, edge_list, closed)).where(F.col("_bin").isNotNull())
+    # Out-of-range values form a null bin group, which the join from the bin dimension
+    # below leaves out.  Filtering them here instead would let the optimizer copy the
+    # whole bin expression (and everything it reads) into a pushed-down filter.
+    binned = df.withColumn("_bin", assign_bin(value, edge_list, closed))
     agg = binned.groupBy(*gcols, "_bin").agg(*aggs)
     names = [c for c in agg.columns if c not in (*gcols, "_bin")]
     # The bin dimension has one row per edge pair (and group value): small and fixed.
