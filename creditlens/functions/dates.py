@@ -70,7 +70,7 @@ def month_bucket(c) -> Column:
 
 def parse_timestamps(c, formats=TIMESTAMP_FORMATS) -> Column:
     """Parse trimmed text with the first layout that matches the whole text, else null."""
+    # Empty text matches no layout, so it needs no separate test.
     text = F.trim(_col(c))
-    text = F.when(text != "", text)
     parsed = [F.try_to_timestamp(text, F.lit(fmt)) for fmt in formats]
     return F.coalesce(*parsed).cast("timestamp_ntz")
