@@ -76,6 +76,18 @@ def rename_from_dictionary(df: DataFrame, names: dict[str, str]) -> DataFrame:
     return df.withColumnsRenamed({k: v for k, v in names.items() if k in df.columns})
 
 
+def rename_from_table(df: DataFrame, names: DataFrame, old: str = "old_name", new: str = "new_name") -> DataFrame:
+    """Rename columns from a two-column dictionary table (old name, new name).
+
+    The dictionary is configuration, read once on the driver and capped at 1,000
+    rows; unknown names stay as they are.
+    """
+    rows = names.select(old, new).limit(1001).collect()
+    if len(rows) > 1000:
+        raise ValueError("a column dictionary has at most 1000 entries")
+    return rename_from_dictionary(df, {r[0]: r[1] for r in rows if r[0] is not None and r[1] is not None})
+
+
 def recode(col, mapping: dict, keep_unmapped: bool = True) -> Column:
     """Code -> label via a literal map; unmapped codes are kept (or become null)."""
     c = F.col(col) if isinstance(col, str) else col

@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from creditlens.functions.bins import assign_bin, bin_pairs
 
@@ -95,6 +96,15 @@ def crosstab_with_margins(df: DataFrame, rows: str, cols: str, agg: Column, name
     return clean.cube(rows, cols).agg(agg.alias(name))
 
 
+def group_summary(df: DataFrame, keys: list[str], measures: list[Column] | None = None) -> DataFrame:
+    """Aggregates per group: by default the mean of every numeric column, named after it."""
+    if measures is None:
+        numeric = [f.name for f in df.schema.fields
+                   if f.name not in keys and isinstance(f.dataType, T.NumericType)]
+        measures = [F.avg(F.col(c).cast("double")).alias(c) for c in numeric]
+    return df.groupBy(*keys).agg(*measures)
+
+
 def missing_rates(df: DataFrame) -> DataFrame:
     """Share of nulls per column over all rows, listing only columns that have some."""
     cols = df.columns

@@ -63,3 +63,16 @@ def test_running_total_per_key_and_sorting(spark):
     assert got == {("a", 1): 1.0, ("a", 2): 3.0, ("b", 1): 5.0, ("b", 2): 5.0}
     order = [(r["k"], r["v"]) for r in rs.sort_rows(df, [("v", True)]).collect()]
     assert order[-1] == ("b", None) and order[0] == ("b", 5.0)
+
+
+def test_rename_from_dictionary_table_and_group_summary(spark):
+    from creditlens.operators.cleaning import rename_from_table
+    from creditlens.operators.tabulate import group_summary
+    df = spark.createDataFrame([("P1", 10, 2.0, "x"), ("P1", 20, None, "y"), ("P2", 5, 1.0, "z")],
+                               "PRODID string, AMT int, RATE double, NOTE string")
+    names = spark.createDataFrame([("PRODID", "prod_id"), ("AMT", "amount"), ("MISSING", "other")],
+                                  "old_name string, new_name string")
+    renamed = rename_from_table(df, names)
+    assert renamed.columns == ["prod_id", "amount", "RATE", "NOTE"]
+    got = {r["prod_id"]: (r["amount"], r["RATE"]) for r in group_summary(renamed, ["prod_id"]).collect()}
+    assert got == {"P1": (15.0, 2.0), "P2": (5.0, 1.0)}

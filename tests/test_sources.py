@@ -115,3 +115,38 @@ def test_database_round_trip_keeps_values(spark):
     back = grants_roundtrip(grants, url).collect()
     assert [tuple(r) for r in back] == rows * 2
     assert back[0]["audit_time"].microsecond == 123456
+
+
+def _two_sheet_workbook() -> bytes:
+    def sheet(rows):
+        body = "".join(
+            f'<row r="{i}">' + "".join(f'<c r="{chr(65 + j)}{i}" t="inlineStr"><is><t>{v}</t></is></c>'
+                                       for j, v in enumerate(r)) + "</row>"
+            for i, r in enumerate(rows, start=1))
+        return ('<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
+                f"<sheetData>{body}</sheetData></worksheet>")
+    book = ('<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" '
+            'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"><sheets>'
+            '<sheet name="notes" sheetId="1" r:id="rId1"/><sheet name="companies" sheetId="2" r:id="rId2"/>'
+            "</sheets></workbook>")
+    rels = ('<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+            '<Relationship Id="rId1" Target="worksheets/sheet1.xml" Type="worksheet"/>'
+            '<Relationship Id="rId2" Target="worksheets/sheet2.xml" Type="worksheet"/></Relationships>')
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("xl/workbook.xml", book)
+        z.writestr("xl/_rels/workbook.xml.rels", rels)
+        z.writestr("xl/worksheets/sheet1.xml", sheet([["note"], ["ignore me"]]))
+        z.writestr("xl/worksheets/sheet2.xml", sheet([["name", "company_id", "batch_no"], ["a", "1", "1"],
+                                                      ["b", "2", "2"]]))
+    return buf.getvalue()
+
+
+def test_workbook_scan_by_sheet_name(spark, tmp_path):
+    _write(str(tmp_path / "extract.xlsx"), _two_sheet_workbook())
+    named = fs.scan_workbooks(spark, str(tmp_path), SCHEMA, sheet="companies")
+    assert _rows(named.rows) == [(1, "a", 1), (2, "b", 2)]
+    first = fs.scan_workbooks(spark, str(tmp_path), SCHEMA)
+    assert _rows(first.rows) == [(None, None, None)]
+    missing = fs.scan_workbooks(spark, str(tmp_path), SCHEMA, sheet="nope")
+    assert missing.rows.count() == 0 and missing.rejects.count() == 1
