@@ -46,7 +46,9 @@ def append_new_lines(batch: DataFrame, table: str, quarantine: str) -> None:
             months = clean.select(MONTH_PARTITION).distinct()
             held_keys = held.join(F.broadcast(months), MONTH_PARTITION, "left_semi").select(MONTH_PARTITION, *KEY)
             clean = clean.join(held_keys, [MONTH_PARTITION, *KEY], "left_anti")
-        clean.write.mode("append").partitionBy(MONTH_PARTITION).parquet(table)
+        # Contiguous (month, order) ranges per task: a few files per month, not one per task and month.
+        (clean.repartitionByRange(MONTH_PARTITION, "order_id")
+              .write.mode("append").partitionBy(MONTH_PARTITION).parquet(table))
 
         undated = rows.where(F.col("order_time").isNull())
         held_q = _existing(spark, quarantine)
