@@ -245,23 +245,34 @@ def _same_measures(a: IndicatorOptions, b: IndicatorOptions) -> bool:
 
 def two_sided_indicators(lines: DataFrame, anchor, buy_groups, sell_groups,
                          buyer_options: IndicatorOptions = BUYER,
-                         seller_options: IndicatorOptions = SELLER) -> DataFrame:
+                         seller_options: IndicatorOptions = SELLER,
+                         since: tuple[dt.datetime, dt.datetime] | None = None) -> DataFrame:
     """Buyer indicators of every buying company with its seller indicators (prefixed sale_).
 
     Each line is read once and emitted in both roles, (role 0, buyer id) and (role 1,
     seller id); one aggregation keyed by (role, company) serves both sides, and only
-    the per-company results are joined.  Companies that only sell are not included.
+    the per-company results are merged.  Companies that only sell are not included.
+    With `since` = (purchase start, sale start), each role keeps only lines with an
+    order time strictly after its own start.
     """
     buy_groups, sell_groups = set(buy_groups) or {"status"}, set(sell_groups)
+    t = F.col("order_time")
+    if since is not None:
+        # The earlier start reaches the Parquet scan as a pushed filter.
+        lines = lines.where(t > ts_lit(min(since)))
     if not sell_groups or not _same_measures(buyer_options, seller_options):
-        buy = trade_indicators(lines, "company_id", anchor, tuple(buy_groups), buyer_options)
+        purchases = lines.where(t > ts_lit(since[0])) if since is not None else lines
+        buy = trade_indicators(purchases, "company_id", anchor, tuple(buy_groups), buyer_options)
         if not sell_groups:
             return buy
-        sell = trade_indicators(lines, "seller_id", anchor, tuple(sell_groups), seller_options, prefix="sale_")
+        sales = lines.where(t > ts_lit(since[1])) if since is not None else lines
+        sell = trade_indicators(sales, "seller_id", anchor, tuple(sell_groups), seller_options, prefix="sale_")
         return buy.join(sell.withColumnRenamed("seller_id", "company_id"), "company_id", "left")
     roles = F.explode(F.array(F.struct(F.lit(0).alias("_role"), F.col("company_id").alias("_key")),
                               F.struct(F.lit(1).alias("_role"), F.col("seller_id").alias("_key"))))
     both = lines.select("*", roles.alias("_r")).select("*", "_r._role", "_r._key").drop("_r")
+    if since is not None:
+        both = both.where(F.when(F.col("_role") == 0, t > ts_lit(since[0])).otherwise(t > ts_lit(since[1])))
     keys = ["_role", "_key"]
     stats = trade_indicators(both, keys, anchor, tuple(buy_groups | sell_groups), replace(buyer_options, missing_gap=None))
     gap_cols = ("avg_tran_day", "std_tran_day", "max_tran_day")

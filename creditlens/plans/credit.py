@@ -102,47 +102,48 @@ def as_of_datetime(as_of) -> dt.datetime:
     return as_datetime(as_of)
 
 
-def application_sides(applications: DataFrame, lines: DataFrame, rules: CreditRules):
-    """Purchase and sale lines of each application inside each side's look-back.
-
-    Lines are joined to the applications on buyer or seller id; a company that
-    applies twice gets its lines once per application.  The look-back filter is a
-    literal, so it reaches the Parquet scan.
-    """
-    apps = applications.select("register_no", "company_id")
-    buys = lookback(lines, rules.as_of, rules.buy_years).join(apps, "company_id")
-    sells = (lookback(lines, rules.as_of, rules.sale_years)
-             .join(apps.withColumnRenamed("company_id", "seller_id"), "seller_id")
-             .withColumn("company_id", F.col("seller_id")))
-    return buys, sells
+def _side_starts(rules: CreditRules):
+    """Start (exclusive) of the purchase and of the sale look-back."""
+    as_of = as_of_datetime(rules.as_of)
+    return years_before(as_of, rules.buy_years), years_before(as_of, rules.sale_years)
 
 
 def application_indicators(applications: DataFrame, lines: DataFrame, rules: CreditRules,
                            names=None) -> DataFrame:
     """62 indicators per (register_no, company_id); applications lacking purchases are absent.
 
-    With `names`, only the measure families behind those indicators are computed
-    (line counts are always kept on both sides, as they tell whether a side exists).
+    The look-back of each side is the same for every application, so indicators are
+    computed once per company (one pass over the lines, both roles, each with its own
+    look-back) and only those per-company rows are joined to the applications.  A
+    platform seller with a large share of all lines is thus aggregated map-side and
+    never joined line by line; a company that applies twice reuses its row.  With
+    `names`, only the measure families behind those indicators are computed (line
+    counts are always kept on both sides, as they tell whether a side exists).
     """
-    buys, sells = application_sides(applications, lines, rules)
-    keys = ["register_no", "company_id"]
     if names is None:
         buy_groups, sell_groups = set(ind.GROUPS), set(ind.GROUPS)
     else:
         buy_groups, sell_groups = ind.groups_for(names)
         buy_groups, sell_groups = buy_groups | {"status"}, sell_groups | {"status"}
-    buy = ind.trade_indicators(buys, keys, rules.as_of, tuple(buy_groups), ind.BUYER)
-    sell = ind.trade_indicators(sells, keys, rules.as_of, tuple(sell_groups), ind.SELLER, prefix="sale_")
-    return buy.join(sell, keys, "left")
+    per_company = ind.two_sided_indicators(lines, rules.as_of, buy_groups, sell_groups,
+                                           since=_side_starts(rules))
+    apps = applications.select("register_no", "company_id")
+    return apps.join(per_company, "company_id").select(
+        "register_no", "company_id", *[c for c in per_company.columns if c != "company_id"])
 
 
 def require_both_sides(applications: DataFrame, lines: DataFrame, rules: CreditRules) -> DataFrame:
-    """Per application: purchase and sale line counts in the look-back, and whether both exist."""
-    buys, sells = application_sides(applications, lines, rules)
-    b = buys.groupBy("register_no").agg(F.count("*").alias("purchase_lines"))
-    s = sells.groupBy("register_no").agg(F.count("*").alias("sale_lines"))
+    """Per application: purchase and sale line counts in the look-back, and whether both exist.
+
+    Counts are per company (map-side combined), then joined to the applications.
+    """
+    buy_start, sale_start = _side_starts(rules)
+    t = F.col("order_time")
+    b = (lines.where(t > ts_lit(buy_start)).groupBy("company_id").agg(F.count("*").alias("purchase_lines")))
+    s = (lines.where(t > ts_lit(sale_start)).groupBy(F.col("seller_id").alias("company_id"))
+              .agg(F.count("*").alias("sale_lines")))
     out = (applications.select("register_no", "company_id")
-           .join(b, "register_no", "left").join(s, "register_no", "left")
+           .join(b, "company_id", "left").join(s, "company_id", "left")
            .fillna(0, ["purchase_lines", "sale_lines"]))
     return out.withColumn("scorable", (F.col("purchase_lines") > 0) & (F.col("sale_lines") > 0))
 
