@@ -28,10 +28,12 @@ def trailing_daily_counts(lines: DataFrame, applications: DataFrame, days: int =
     apps = applications.select("register_no", "company_id", F.to_date("apply_time").alias("_apply_day"))
     fin = lines.where((F.col("order_status") == FINISHED) & F.col("order_time").isNotNull()).select(
         "company_id", F.to_date("order_time").alias("_day"))
+    # Lines become one row per company and day before they meet the applications.
+    daily = fin.groupBy("company_id", "_day").agg(F.count("*").alias("_c"))
     idx = F.datediff(F.col("_day"), F.col("_apply_day")) + F.lit(days)
-    hits = (fin.join(apps, "company_id")
-               .where((F.col("_day") < F.col("_apply_day")) & (F.col("_day") >= F.date_sub("_apply_day", days)))
-               .groupBy("register_no", idx.alias("_i")).agg(F.count("*").alias("_n")))
+    hits = (daily.join(apps, "company_id")
+                 .where((F.col("_day") < F.col("_apply_day")) & (F.col("_day") >= F.date_sub("_apply_day", days)))
+                 .groupBy("register_no", idx.alias("_i")).agg(F.sum("_c").alias("_n")))
     # At most `days` entries per application.
     per_app = hits.groupBy("register_no").agg(
         F.map_from_entries(F.collect_list(F.struct("_i", "_n"))).alias("_m"))

@@ -89,11 +89,16 @@ def _with_means_and_share(g: DataFrame, key: str, is_total) -> DataFrame:
 
 def orders_by_region(order_rows: DataFrame, companies: DataFrame) -> DataFrame:
     """Per merchant city and in total (city null): merchants, orders, amount, means and share."""
-    j = order_rows.join(companies.select("company_id", "city_name"), "company_id").where(
+    # Orders are reduced to one row per merchant before meeting the company table, so a
+    # merchant with a large share of all orders is combined map-side, not joined order by order.
+    # Each order has one merchant and each merchant one city, so the sums are exact.
+    per_merchant = order_rows.groupBy("company_id").agg(F.count("order_id").alias("_orders"),
+                                                       F.sum("amount").alias("_amount"))
+    j = per_merchant.join(companies.select("company_id", "city_name"), "company_id").where(
         F.col("city_name").isNotNull())
     g = summary_with_total(j, "city_name", [
-        F.count_distinct("company_id").alias("merchants"), F.count_distinct("order_id").alias("orders"),
-        F.sum("amount").alias("amount")], key_name="city_name", total_label=None)
+        F.count("company_id").alias("merchants"), F.sum("_orders").alias("orders"),
+        F.sum("_amount").alias("amount")], key_name="city_name", total_label=None)
     return _with_means_and_share(g, "city_name", F.col("city_name").isNull())
 
 
