@@ -295,6 +295,28 @@ def notes_by_product(loans: DataFrame) -> DataFrame:
         F.count("*").alias("notes"))
 
 
+
+def borrower_utilisation(loans: DataFrame, repayments: DataFrame, whitelist: DataFrame) -> DataFrame:
+    """Per borrower and active month: lent, repaid, outstanding balance and its share of the limit.
+
+    The balance is cumulative lent minus cumulative repaid over the borrower's months
+    (a window per borrower, bounded by the calendar).  The limit is the highest active
+    whitelist limit held under the borrower's id; a zero or missing limit gives a null
+    utilisation.
+    """
+    lent = loans.groupBy("id_no", month_key("loan_date").alias("month")).agg(F.sum("loan_amount").alias("_lent"))
+    paid = distinct_repayments(repayments).groupBy("id_no", month_key("repay_date").alias("month")).agg(
+        F.sum("capital").alias("_repaid"))
+    m = lent.join(paid, ["id_no", "month"], "full").select(
+        "id_no", "month", F.coalesce("_lent", F.lit(0)).alias("_lent"), F.coalesce("_repaid", F.lit(0)).alias("_repaid"))
+    w = Window.partitionBy("id_no").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    m = m.withColumn("_balance", F.sum(F.col("_lent") - F.col("_repaid")).over(w))
+    limits = whitelist.groupBy("id_no").agg(F.max("credit_limit").alias("_limit"))
+    j = m.join(limits, "id_no", "left")
+    return j.select("id_no", "month", to_double("_lent").alias("lent"), to_double("_repaid").alias("repaid"),
+                    to_double("_balance").alias("balance"), to_double("_limit").alias("credit_limit"),
+                    safe_divide(F.col("_balance"), F.nullif(F.col("_limit"), F.lit(0))).alias("utilisation"))
+
 def _as_date(v):
     from creditlens.functions.literals import as_date
     return as_date(v)

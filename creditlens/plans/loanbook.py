@@ -10,6 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from creditlens.operators import cleaning as cl
 from creditlens.operators import loans as ln
 from creditlens.plans.quality import exact_ratio_sql as _ratio
 from creditlens.session import materialize
@@ -187,6 +188,12 @@ def run_notes_by_product(spark: SparkSession, root: str) -> DataFrame:
     return ln.notes_by_product(_loans(spark, root))
 
 
+
+def run_borrower_utilisation(spark: SparkSession, root: str) -> DataFrame:
+    """Outstanding balance per borrower and month against the borrower's active credit limit."""
+    return ln.borrower_utilisation(_loans(spark, root), _repayments(spark, root),
+                                   cl.active_whitelist(read_table(spark, root, "credit_grants")))
+
 # ------------------------------------------------------- reference SQL ----
 # DuckDB statements of what each job returns, over views named after the tables.
 
@@ -337,3 +344,20 @@ FROM bank_loans GROUP BY id_no HAVING min(loan_date) >= DATE '2019-07-01' AND mi
 GROUP_SUMMARY_SQL = """
 SELECT prod_id, avg(loan_amount)::DOUBLE AS mean_amount, avg(datediff('day', loan_date, due_date)) AS mean_term,
        count(*) AS notes FROM bank_loans GROUP BY prod_id"""
+
+BORROWER_UTILISATION_SQL = """
+WITH rep AS (SELECT DISTINCT * FROM bank_repayments),
+l AS (SELECT id_no, strftime(loan_date, '%Y-%m') AS month, sum(loan_amount) AS lent FROM bank_loans GROUP BY 1, 2),
+p AS (SELECT id_no, strftime(repay_date, '%Y-%m') AS month, sum(capital) AS repaid FROM rep GROUP BY 1, 2),
+m AS (SELECT coalesce(l.id_no, p.id_no) AS id_no, coalesce(l.month, p.month) AS month,
+             coalesce(lent, 0) AS lent, coalesce(repaid, 0) AS repaid
+      FROM l FULL JOIN p ON l.id_no = p.id_no AND l.month = p.month),
+b AS (SELECT *, sum(lent - repaid) OVER (PARTITION BY id_no ORDER BY month
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS balance FROM m),
+g AS (SELECT *, row_number() OVER (PARTITION BY company_id ORDER BY credit_limit DESC, audit_time DESC, id_no DESC) AS rn
+      FROM credit_grants WHERE status = 0 AND sign_status = 0),
+lim AS (SELECT id_no, max(credit_limit) AS credit_limit FROM g WHERE rn = 1 GROUP BY id_no)
+SELECT b.id_no, month, lent::DOUBLE AS lent, repaid::DOUBLE AS repaid, balance::DOUBLE AS balance,
+       lim.credit_limit::DOUBLE AS credit_limit, balance::DOUBLE / nullif(lim.credit_limit, 0)::DOUBLE AS utilisation
+FROM b LEFT JOIN lim ON b.id_no = lim.id_no
+"""
