@@ -24,20 +24,17 @@ BOUNDS_DIGITS = 4
 def indicator_bounds(indicators: DataFrame, columns: list[str] | tuple[str, ...]) -> DataFrame:
     """Calibration snapshot: max, min and mean (4 dp) of each indicator, skipping nulls.
 
-    Long form, one row per indicator: index_name, max, min, avg.
+    Long form, one row per indicator: index_name, max, min, avg.  The indicators are
+    unpivoted to (index_name, value) rows and aggregated by name, which combines
+    map-side into one partial row per indicator and task.
     """
-    aggs = []
-    for c in columns:
-        x = to_double(c)
-        aggs += [F.max(x).alias(f"{c}__max"), F.min(x).alias(f"{c}__min"), exact_mean(x).alias(f"{c}__avg")]
-    wide = indicators.agg(*aggs)
-    rows = F.array(*[
-        F.struct(F.lit(c).alias("index_name"),
-                 round_even(F.col(f"{c}__max"), BOUNDS_DIGITS).alias("max"),
-                 round_even(F.col(f"{c}__min"), BOUNDS_DIGITS).alias("min"),
-                 round_even(F.col(f"{c}__avg"), BOUNDS_DIGITS).alias("avg"))
-        for c in columns])
-    return wide.select(F.inline(rows))
+    values = indicators.select(*[to_double(c).alias(c) for c in columns])
+    long = values.unpivot([], list(columns), "index_name", "_x")
+    g = long.groupBy("index_name").agg(F.max("_x").alias("_max"), F.min("_x").alias("_min"),
+                                       exact_mean(F.col("_x")).alias("_avg"))
+    return g.select("index_name", round_even(F.col("_max"), BOUNDS_DIGITS).alias("max"),
+                    round_even(F.col("_min"), BOUNDS_DIGITS).alias("min"),
+                    round_even(F.col("_avg"), BOUNDS_DIGITS).alias("avg"))
 
 
 def widen_bounds(bounds: DataFrame, indicators: DataFrame, weights: list[Weight]) -> DataFrame:
