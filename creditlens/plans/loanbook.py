@@ -100,91 +100,113 @@ def run_extract_ledgers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_monthly_disbursements(spark: SparkSession, root: str) -> DataFrame:
+    """Per loan month and in total: amount, distinct borrowers, notes, mean note (2 dp)."""
     return ln.monthly_disbursements(_loans(spark, root))
 
 
 def run_monthly_repayments(spark: SparkSession, root: str) -> DataFrame:
+    """Per repayment month and in total: principal, borrowers, payments, mean payment (2 dp)."""
     return ln.monthly_repayments(_repayments(spark, root))
 
 
 def run_monthly_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Outstanding principal at each month end: cumulative lent minus cumulative repaid."""
     return ln.monthly_balance(_loans(spark, root), _repayments(spark, root))
 
 
 def run_monthly_interest(spark: SparkSession, root: str) -> DataFrame:
+    """Normal interest per repayment month and its running total (penalties excluded)."""
     return ln.monthly_interest(_repayments(spark, root))
 
 
 def run_loan_repayment_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Each loan with each of its repayments: days to repay, contract days and overdue days."""
     return _detail(spark, root)
 
 
 def run_repayment_term_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Borrowers, notes and principal per band of days to repay (left-closed bins)."""
     return ln.repayment_term_distribution(_detail(spark, root))
 
 
 def run_overdue_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Rows overdue at the report date: late payments and unpaid notes past due."""
     return ln.overdue_detail(_detail(spark, root))
 
 
 def run_compensation_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Repayments made by the guarantor, with their loan details."""
     return ln.compensation_detail(_detail(spark, root))
 
 
 def run_overdue_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Overdue principal, rows and borrowers by due month, with a total row."""
     return ln.overdue_by_month(ln.overdue_detail(_detail(spark, root)))
 
 
 def run_compensation_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Compensation principal, payments and borrowers by repayment month, with a total row."""
     return ln.compensation_by_month(ln.compensation_detail(_detail(spark, root)))
 
 
 def run_borrower_month_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Borrower x month (long form): lent, notes, principal repaid and payments; 0 when absent."""
     return ln.borrower_month_matrix(_loans(spark, root), _repayments(spark, root))
 
 
 def run_borrower_term_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per borrower: mean, sample std, max and min of days to repay (2 dp)."""
     return ln.borrower_term_stats(_detail(spark, root))
 
 
 def run_term_stats_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Borrowers per right-closed band of each repayment-term statistic."""
     return ln.term_stats_distribution(ln.borrower_term_stats(_detail(spark, root)))
 
 
 def run_loan_running_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Per note and payment date: paid that day, cumulative paid and remaining balance."""
     return ln.loan_running_balance(_loans(spark, root), _repayments(spark, root))
 
 
 def run_delinquency_ageing(spark: SparkSession, root: str) -> DataFrame:
+    """Arrears bucket of each ledger row: pre-payment balance in its 30-day overdue band."""
     loans = _loans(spark, root)
     return ln.delinquency_ageing(ln.loan_running_balance(loans, _repayments(spark, root)), loans, AS_OF)
 
 
 def run_repayment_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Loan month x repayment month principal, with each loan month's lent and unpaid amounts."""
     return ln.repayment_cohorts(_detail(spark, root), _loans(spark, root))
 
 
 def run_borrower_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Per borrower: principal by loan month and repayment month, and lent per loan month."""
     return ln.borrower_cohorts(_detail(spark, root), _loans(spark, root))
 
 
 def run_loan_book_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One row: borrowers, lent, mean per borrower, repaid, balance, compensation figures."""
     return ln.loan_book_summary(_loans(spark, root), _repayments(spark, root))
 
 
 def run_loan_gap_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per borrower: mean, sample std, max and min days between consecutive loans (2 dp)."""
     return ln.loan_gap_stats(_loans(spark, root))
 
 
 def run_annualized_borrowing(spark: SparkSession, root: str) -> DataFrame:
+    """Loan count and amount since as_of - period, scaled to one year (x 365 / period)."""
     return ln.annualized_borrowing(_loans(spark, root), AS_OF, 730)
 
 
 def run_new_borrowers(spark: SparkSession, root: str) -> DataFrame:
+    """Borrowers whose first loan falls in `month` (yyyy-MM), with their loans that month."""
     return ln.new_borrowers(_loans(spark, root), REPORT_MONTH)
 
 
 def run_notes_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Per product: mean note amount, mean contract term in days, and notes."""
     return ln.notes_by_product(_loans(spark, root))
 
 

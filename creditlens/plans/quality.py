@@ -37,32 +37,39 @@ def _t(spark, root, name):
 # ------------------------------------------------------------ profiling ----
 
 def run_missing_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Share of nulls per column over all rows, listing only columns that have some."""
     return tb.missing_rates(_t(spark, root, "trade_lines"))
 
 
 def run_value_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Frequency of each non-null value, most frequent first."""
     return tb.value_counts(_t(spark, root, "trade_lines"), "order_status")
 
 
 def run_describe_columns(spark: SparkSession, root: str) -> DataFrame:
+    """count, mean, sample std, min, p25, p50, p75 (interpolated) and max per column."""
     return tb.describe_columns(_t(spark, root, "trade_lines"), list(LINE_MEASURES))
 
 
 def run_check_primary_key(spark: SparkSession, root: str) -> DataFrame:
+    """Key values that have a null part or occur in more than one row, with their row counts."""
     return tb.key_violations(_t(spark, root, "trade_lines"), ["order_id", "line_no"])
 
 
 def run_distinct_count(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct buyers per product category, counting a missing buyer as one more value."""
     lines = _t(spark, root, "trade_lines").where(F.col("category").isNotNull())
     return lines.groupBy("category").agg(tb.distinct_count_with_null("company_id").alias("buyers"))
 
 
 def run_category_status_crosstab(spark: SparkSession, root: str) -> DataFrame:
+    """Long-form cross-tab of non-null (rows, cols) pairs with row, column and grand totals."""
     return tb.crosstab_with_margins(_t(spark, root, "trade_lines"), "category", "order_status",
                                     F.count("*"), "lines")
 
 
 def run_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every extra copy of a repeated row: a row seen k times appears k - 1 times."""
     return tb.duplicate_rows(_t(spark, root, "bank_repayments"))
 
 
@@ -84,24 +91,29 @@ def run_approx_order_quantiles(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------- cleaning ----
 
 def run_clean_identifiers(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct raw buyer name with its cleaned form for matching."""
     names = _t(spark, root, "trade_lines").select("buyer_name").where(F.col("buyer_name").isNotNull()).distinct()
     return names.select("buyer_name", clean_name("buyer_name").alias("clean_name"))
 
 
 def run_drop_test_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Drop rows whose name contains the test-account marker; null names are kept."""
     return cl.drop_test_accounts(_t(spark, root, "finance_requests")).select(
         "company_name", "order_id", "request_amt", "request_time", "loan_status", "loan_amt")
 
 
 def run_active_whitelist(spark: SparkSession, root: str) -> DataFrame:
+    """Active (status 0), signed (sign_status 0) grants, one per company with the highest limit."""
     return cl.active_whitelist(_t(spark, root, "credit_grants"))
 
 
 def run_id_demographics(spark: SparkSession, root: str) -> DataFrame:
+    """Birth date, gender and age of each distinct owner id."""
     return dm.id_demographics(_t(spark, root, "merchants"), AS_OF)
 
 
 def run_scan_file_date(spark: SparkSession, root: str) -> DataFrame:
+    """Date of each company extract, taken from the first eight-digit run of its path."""
     from creditlens.sources.files import file_date
     files = _t(spark, root, "merchants").select("batch_file").distinct()
     return files.select("batch_file", file_date("batch_file").alias("file_date"))
@@ -114,28 +126,34 @@ def _companies(spark, root):
 
 
 def run_credited_companies(spark: SparkSession, root: str) -> DataFrame:
+    """Every grant row with its company's city and certificate (null when unknown)."""
     return lk.credited_companies(_t(spark, root, "credit_grants"), _companies(spark, root))
 
 
 def run_borrower_companies(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct borrower, through its grants, to distinct companies; borrowers without grant kept."""
     return lk.borrower_companies(_t(spark, root, "bank_loans"), _t(spark, root, "credit_grants"),
                                  _companies(spark, root))
 
 
 def run_customer_master(spark: SparkSession, root: str) -> DataFrame:
+    """Full outer link of borrowers, grants and companies with presence flags."""
     return lk.customer_master(_t(spark, root, "bank_loans"), _t(spark, root, "credit_grants"),
                               _t(spark, root, "merchants"))
 
 
 def run_audit_zero_limit(spark: SparkSession, root: str) -> DataFrame:
+    """Borrowers who took loans although a grant gives them a zero limit."""
     return lk.audit_zero_limit(_t(spark, root, "credit_grants"), _t(spark, root, "bank_loans"))
 
 
 def run_audit_unlisted_loans(spark: SparkSession, root: str) -> DataFrame:
+    """Loans whose borrower has no grant with a non-null limit."""
     return lk.audit_unlisted_loans(_t(spark, root, "bank_loans"), _t(spark, root, "credit_grants"))
 
 
 def run_audit_missing_company(spark: SparkSession, root: str) -> DataFrame:
+    """(borrower, company) links whose company has no company record."""
     return lk.audit_missing_company(_t(spark, root, "bank_loans"), _t(spark, root, "credit_grants"),
                                     _t(spark, root, "merchants"))
 
@@ -143,44 +161,54 @@ def run_audit_missing_company(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------- demographics ----
 
 def run_repayments_by_gender(spark: SparkSession, root: str) -> DataFrame:
+    """Payments per borrower gender and source, with each gender's share of all payments."""
     return dm.repayments_by_gender(_t(spark, root, "bank_repayments"))
 
 
 def run_age_pareto(spark: SparkSession, root: str) -> DataFrame:
+    """Principal by whole age with cumulative share, and the youngest age past the threshold."""
     return dm.age_pareto(_t(spark, root, "bank_repayments"), AS_OF)
 
 
 def run_age_band_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Per borrower age band: principal, normal and compensated payments, shares, compensation rate."""
     return dm.age_band_risk(_t(spark, root, "bank_repayments"), AS_OF)
 
 
 # ------------------------------------------------------------- profiles ----
 
 def run_company_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Trade indicators by cleaned buyer name (test accounts removed)."""
     return pf.company_profile(_t(spark, root, "trade_lines"), AS_OF)
 
 
 def run_category_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Trade indicators by category; breadth counts distinct companies; no trailing or gaps."""
     return pf.category_profile(_t(spark, root, "trade_lines"))
 
 
 def run_industry_average_row(spark: SparkSession, root: str) -> DataFrame:
+    """Append an industry row: earliest first time, latest last time, plain mean (4 dp) of the rest."""
     return pf.industry_average_row(pf.company_profile(_t(spark, root, "trade_lines"), AS_OF), "company_name")
 
 
 def run_loan_application_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per company: first and last request, counts by status and the completion rate (4 dp)."""
     return pf.loan_application_funnel(_t(spark, root, "finance_requests"))
 
 
 def run_loan_overdue_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per company on settled or overdue loans: principal, mean rate, penalty, and penalty share."""
     return pf.loan_overdue_profile(_t(spark, root, "finance_requests"))
 
 
 def run_loan_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per company: mean loans (0 dp) and amount (2 dp) per active week and per active month."""
     return pf.loan_activity(_t(spark, root, "finance_requests"))
 
 
 def run_daily_vs_industry(spark: SparkSession, root: str) -> DataFrame:
+    """One company's daily finished amount and count beside the mean of buyers active that day."""
     return pf.daily_vs_industry(_t(spark, root, "trade_lines"))
 
 
@@ -192,70 +220,87 @@ def _buyer(spark, root, groups, cols):
 
 
 def run_trade_span(spark, root):
+    """First and last order time of each buying company over all its lines."""
     return _buyer(spark, root, ["span"], ["first_tran_time", "last_tran_time"])
 
 
 def run_status_counts(spark, root):
+    """Lines with a status, cancelled lines and finished lines per buying company."""
     return _buyer(spark, root, ["status"], ["order_count", "order_cancel_count", "order_finish_count"])
 
 
 def run_cancelled_amount(spark, root):
+    """Total payment on cancelled lines per buying company."""
     return _buyer(spark, root, ["cancel_amount"], ["order_cancel_amt"])
 
 
 def run_completion_rate(spark, root):
+    """Share of a buying company's lines that are finished (4 dp)."""
     return _buyer(spark, root, ["rate"], ["order_finish_rate"])
 
 
 def run_order_cycle(spark, root):
+    """Days between first and last order divided by the line count, per buying company."""
     return _buyer(spark, root, ["cycle"], ["order_avg_date"])
 
 
 def run_finished_amount(spark, root):
+    """Total payment on finished lines per buying company."""
     return _buyer(spark, root, ["finish_amount"], ["order_finish_amt"])
 
 
 def run_discount_usage(spark, root):
+    """Number and total of discounted finished lines per buying company."""
     return _buyer(spark, root, ["discount"], ["discount_count", "discount_amt"])
 
 
 def run_shipment_shortfall(spark, root):
+    """Finished lines shipped short of the ordered quantity, and the value short, per buyer."""
     return _buyer(spark, root, ["send_gap"], ["send_gap_count", "send_gap_amt"])
 
 
 def run_receipt_shortfall(spark, root):
+    """Finished lines received short of the shipped quantity, and the value short, per buyer."""
     return _buyer(spark, root, ["receive_gap"], ["receive_gap_count", "receive_gap_amt"])
 
 
 def run_category_breadth(spark, root):
+    """Distinct product categories a company bought on finished lines."""
     return _buyer(spark, root, ["breadth"], ["prod_type_count"])
 
 
 def run_weekly_activity(spark, root):
+    """Mean finished lines and amount per active (calendar year, ISO week) of each buyer."""
     return _buyer(spark, root, ["weekly"], ["week_num_orders", "week_amt_orders"])
 
 
 def run_monthly_activity(spark, root):
+    """Mean finished lines and amount per active calendar month of each buyer."""
     return _buyer(spark, root, ["monthly"], ["month_num_orders", "month_amt_orders"])
 
 
 def run_trailing_activity(spark, root):
+    """Finished lines and amount in the 30, 60, 90 and 180 days before the as-of date, per buyer."""
     return _buyer(spark, root, ["trailing"], [f"{k}_{n}_orders" for n in ind.TRAILING_DAYS for k in ("num", "amt")])
 
 
 def run_order_gap_stats(spark, root):
+    """Mean, deviation and longest gap in days between a buyer's consecutive finished orders."""
     return _buyer(spark, root, ["gaps"], ["avg_tran_day", "std_tran_day", "max_tran_day"])
 
 
 def run_buyer_indicators(spark, root):
+    """All 31 buyer-side indicators, one row per buying company_id."""
     return ind.buyer_indicators(_t(spark, root, "trade_lines"), AS_OF)
 
 
 def run_seller_indicators(spark, root):
+    """All 31 seller-side indicators, prefixed sale_, keyed by seller_id."""
     return ind.seller_indicators(_t(spark, root, "trade_lines"), AS_OF)
 
 
 def run_company_indicators(spark, root):
+    """62 indicators per company: buyer side left-joined with its seller side."""
     lines = _t(spark, root, "trade_lines")
     return ind.company_indicators(lines, lines, AS_OF)
 
@@ -263,18 +308,22 @@ def run_company_indicators(spark, root):
 # ---------------------------------------------------------- annotations ----
 
 def run_flatten_annotations(spark, root):
+    """One row per component of each image: positions, image, base name, box and value."""
     return an.flatten_annotations(_t(spark, root, "label_docs"))
 
 
 def run_match_open_tasks(spark, root):
+    """Task of each image by exact base name (largest task_id on duplicates); unmatched = labelled."""
     return an.match_open_tasks(_t(spark, root, "label_docs"), _t(spark, root, "label_tasks"))
 
 
 def run_boxes_to_polygons(spark, root):
+    """Centre-size boxes as four corner points."""
     return an.boxes_to_polygons(an.flatten_annotations(_t(spark, root, "label_docs")))
 
 
 def run_boxes_to_rects(spark, root):
+    """Centre-size boxes as top-left corner, width, height and zero rotation."""
     return an.boxes_to_rects(an.flatten_annotations(_t(spark, root, "label_docs")))
 
 
