@@ -31,16 +31,20 @@ def build_session(master: str | None = None, app_name: str = "creditlens",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder for lineage cuts, as named by the cluster in spark.checkpoint.dir.
+    """Shared folder for lineage cuts and job outputs, as named by the cluster.
 
     Jobs never invent a machine-local folder: on a cluster every executor must be able
-    to read what another wrote, so the location must come from the session.
+    to read what another wrote, so the location comes from the session:
+    `spark.checkpoint.dir`, else the context's checkpoint folder, else a folder under the
+    session's warehouse directory (`spark.sql.warehouse.dir`), which is shared storage
+    wherever tables are kept.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        path = f"{warehouse.rstrip('/')}/_creditlens_work"
     return path
 
 
