@@ -9,7 +9,7 @@ from creditlens.functions.bins import BORROWER_AGE
 from creditlens.functions.identity import age_in_years, birth_date_from_id, gender_from_id
 from creditlens.functions.numeric import safe_divide, to_double
 from creditlens.operators.loans import COMPENSATION_SOURCE, NORMAL_SOURCE
-from creditlens.operators.tabulate import binned_distribution, with_shares
+from creditlens.operators.tabulate import binned_distribution, with_scalars, with_shares
 
 
 def id_demographics(merchants: DataFrame, as_of) -> DataFrame:
@@ -31,7 +31,7 @@ def repayments_by_gender(repayments: DataFrame) -> DataFrame:
     g = r.groupBy("gender", "repay_source").agg(F.count("*").alias("payments"))
     w_gender = Window.partitionBy("gender")
     total = r.agg(F.count("*").alias("_all"))
-    return g.crossJoin(F.broadcast(total)).select(
+    return with_scalars(g, total).select(
         "gender", "repay_source", "payments",
         (F.sum("payments").over(w_gender) / F.col("_all")).alias("share"))
 
@@ -48,9 +48,9 @@ def age_pareto(repayments: DataFrame, as_of, threshold: float = 0.8) -> DataFram
     w = Window.orderBy("age").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = g.withColumn("cumulative", F.sum("principal").over(w))
     total = g.agg(F.sum("principal").alias("_t"))
-    out = cum.crossJoin(F.broadcast(total)).withColumn("cumulative_share", safe_divide("cumulative", "_t"))
+    out = with_scalars(cum, total).withColumn("cumulative_share", safe_divide("cumulative", "_t"))
     thr = out.where(F.col("cumulative_share") > threshold).agg(F.min("age").alias("threshold_age"))
-    return out.crossJoin(F.broadcast(thr)).select(
+    return with_scalars(out, thr).select(
         F.col("age").cast("int"), "principal", "cumulative", "cumulative_share", F.col("threshold_age").cast("int"))
 
 

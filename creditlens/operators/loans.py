@@ -19,7 +19,7 @@ from creditlens.functions.dates import month_key
 from creditlens.functions.literals import date_lit
 from creditlens.functions.numeric import exact_ratio, round_even, safe_divide, to_double
 from creditlens.operators.gaps import gap_statistics
-from creditlens.operators.tabulate import TOTAL_LABEL, binned_distribution, summary_with_total
+from creditlens.operators.tabulate import TOTAL_LABEL, binned_distribution, summary_with_total, with_scalars
 
 COMPENSATION_SOURCE = 3  # repayment made by the guarantor
 NORMAL_SOURCE = 1
@@ -251,7 +251,7 @@ def loan_book_summary(loans: DataFrame, repayments: DataFrame,
     on_book = r.join(loans.select("due_no"), "due_no", "left_semi").agg(F.sum("capital").alias("_repaid"))
     comp = r.where(F.col("repay_source") == source).agg(
         F.sum("capital").alias("_comp"), F.count_distinct("id_no").alias("compensation_borrowers"))
-    one = l_agg.crossJoin(on_book).crossJoin(comp)
+    one = with_scalars(with_scalars(l_agg, on_book), comp)
     lent = F.coalesce(to_double("_lent"), F.lit(0.0))
     repaid = F.coalesce(to_double("_repaid"), F.lit(0.0))
     return one.select("borrowers", lent.alias("lent"),

@@ -21,7 +21,8 @@ from creditlens.functions.dates import floor_days, month_key
 from creditlens.functions.identity import age_in_years, birth_date_from_id
 from creditlens.functions.literals import as_datetime, ts_lit
 from creditlens.functions.numeric import exact_ratio, round_even, safe_divide, to_double
-from creditlens.operators.tabulate import TOTAL_LABEL, binned_distribution, summary_with_total, with_shares
+from creditlens.operators.tabulate import (
+    TOTAL_LABEL, binned_distribution, summary_with_total, with_scalars, with_shares)
 
 
 def orders(lines: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def merchant_ranking(order_rows: DataFrame, k: int = 20, by: str = "amount") ->
     """Top k merchants by order amount (or mean order), with orders, mean and share."""
     per = order_rows.groupBy("company_id").agg(F.sum("amount").alias("amount"), F.count("*").alias("orders"))
     total = order_rows.agg(F.sum("amount").alias("_all"))
-    per = per.crossJoin(F.broadcast(total)).select(
+    per = with_scalars(per, total).select(
         "company_id", to_double("amount").alias("amount"), "orders",
         exact_ratio("amount", "orders", 2).alias("mean_order"), safe_divide("amount", "_all").alias("share"))
     # A top-k report: Spark keeps k rows per task and merges them, never sorting everything.
@@ -80,7 +81,7 @@ def orders_by_month(order_rows: DataFrame) -> DataFrame:
 
 def _with_means_and_share(g: DataFrame, key: str, is_total) -> DataFrame:
     total = g.where(is_total).select(F.col("amount").alias("_all"))
-    return g.crossJoin(F.broadcast(total)).select(
+    return with_scalars(g, total).select(
         key, "merchants", "orders", to_double("amount").alias("amount"),
         exact_ratio("amount", "merchants", 2).alias("per_merchant"),
         exact_ratio("amount", "orders", 2).alias("per_order"),
@@ -147,7 +148,7 @@ def product_ranking(lines: DataFrame) -> DataFrame:
         to_double(F.sum(F.col("order_num") * F.col("unit_price"))).alias("value"),
         F.count_distinct("order_id").alias("orders"), F.count_distinct("company_id").alias("merchants"))
     tot = per.agg(F.sum("value").alias("_v"), F.sum("orders").alias("_o"), F.sum("merchants").alias("_m"))
-    return per.crossJoin(F.broadcast(tot)).select(
+    return with_scalars(per, tot).select(
         "product_id", "value", "orders", "merchants",
         round_even(safe_divide("value", "_v"), 4).alias("value_share"),
         round_even(safe_divide("orders", "_o"), 4).alias("order_share"),
@@ -237,7 +238,7 @@ def credit_programme_summary(whitelist: DataFrame, companies: DataFrame, loans:
     lent = loans.agg(F.sum("loan_amount").alias("_lent"))
     repaid = repayments.distinct().join(loans.select("due_no"), "due_no", "left_semi").agg(
         F.sum("capital").alias("_repaid"))
-    one = g.crossJoin(lent).crossJoin(repaid)
+    one = with_scalars(with_scalars(g, lent), repaid)
     return one.select(
         "grants", to_double("_total").alias("total_limit"),
         exact_ratio("_total", "grants", 2).alias("mean_limit"), "borrowers",
@@ -251,7 +252,7 @@ def merchants_by_limit(whitelist: DataFrame) -> DataFrame:
     g = summary_with_total(whitelist, "credit_limit", [F.count("*").alias("merchants")], key_name="credit_limit",
                            total_label=None)
     total = whitelist.agg(F.count("*").alias("_all"))
-    return g.crossJoin(total).select("credit_limit", "merchants", safe_divide("merchants", "_all").alias("share"))
+    return with_scalars(g, total).select("credit_limit", "merchants", safe_divide("merchants", "_all").alias("share"))
 
 
 def credit_by_region(whitelist: DataFrame, companies: DataFrame) -> DataFrame:
@@ -261,7 +262,7 @@ def credit_by_region(whitelist: DataFrame, companies: DataFrame) -> DataFrame:
     g = summary_with_total(j, "city_name", [F.sum("credit_limit").alias("_limit"), F.count("*").alias("merchants")],
                            key_name="city_name", total_label=None)
     tot = g.where(F.col("city_name").isNull()).select(F.col("_limit").alias("_tl"), F.col("merchants").alias("_tm"))
-    return g.crossJoin(F.broadcast(tot)).select(
+    return with_scalars(g, tot).select(
         "city_name", to_double("_limit").alias("total_limit"), "merchants",
         exact_ratio("_limit", "merchants", 2).alias("mean_limit"),
         safe_divide("_limit", "_tl").alias("limit_share"), safe_divide("merchants", "_tm").alias("merchant_share"))

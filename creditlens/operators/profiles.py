@@ -128,14 +128,13 @@ def daily_vs_industry(lines: DataFrame, company_id: int | None = None) -> DataFr
     daily = fin.groupBy("company_id", F.to_date("order_time").alias("day")).agg(
         F.coalesce(to_double(F.sum("pay_amt")), F.lit(0.0)).alias("_amt"), F.count("*").alias("_lines"))
     if company_id is None:
-        # A top-1 pick: one row, broadcast to every day.
+        # A top-1 pick: one value, computed once and inlined into the daily aggregate.
         focus = (fin.groupBy("company_id").agg(F.count("*").alias("_c"))
-                    .orderBy(F.col("_c").desc(), F.col("company_id")).limit(1).select(F.col("company_id").alias("_f")))
+                    .orderBy(F.col("_c").desc(), F.col("company_id")).limit(1).select("company_id").scalar())
     else:
-        focus = fin.sparkSession.range(1).select(F.lit(company_id).cast("long").alias("_f"))
-    d = daily.crossJoin(F.broadcast(focus))
-    is_focus = F.col("company_id") == F.col("_f")
-    return d.groupBy("day").agg(
+        focus = F.lit(company_id).cast("long")
+    is_focus = F.col("company_id") == focus
+    return daily.groupBy("day").agg(
         F.avg("_amt").alias("industry_amount"), F.avg(F.col("_lines").cast("double")).alias("industry_lines"),
         F.coalesce(F.sum(F.when(is_focus, F.col("_amt"))), F.lit(0.0)).alias("company_amount"),
         F.coalesce(F.sum(F.when(is_focus, F.col("_lines"))), F.lit(0)).cast("long").alias("company_lines"))

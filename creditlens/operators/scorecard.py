@@ -127,6 +127,8 @@ def normalize(indicators: DataFrame, bounds_one_row: DataFrame, weights: list[We
     Null indicators count as 0.  Output: key_cols and one `n_<name>` column per weight.
     """
     used = [w for w in weights if w.direction in directions]
+    # Three bounds per indicator make a wide row; one scalar subquery per column would cost
+    # more to plan and run than streaming every row past the single broadcast bounds row.
     j = indicators.crossJoin(F.broadcast(bounds_one_row))
     cols = []
     for w in used:

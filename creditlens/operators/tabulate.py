@@ -71,11 +71,22 @@ def binned_distribution(df: DataFrame, value: Column | str, edge_list: list, clo
                          *[F.coalesce(agg[n], F.lit(0)).alias(n) for n in names])
 
 
+def with_scalars(df: DataFrame, one_row: DataFrame, names: list[str] | None = None) -> DataFrame:
+    """Append the columns of a frame of at most one row (a global aggregate) to every row of df.
+
+    Each column is a scalar subquery; Spark merges those over the same frame into one
+    evaluation and inlines the values, so df is neither joined nor shuffled.  An empty
+    frame gives nulls.  Meant for a few columns: each one adds a subquery to the plan.
+    """
+    names = list(names or one_row.columns)
+    return df.select("*", *[one_row.select(n).scalar().alias(n) for n in names])
+
+
 def with_shares(df: DataFrame, col: str, share: str = "share", cumulative: str | None = None,
                 order: list[str] | None = None) -> DataFrame:
     """share = col / total of col; cumulative share in `order` (on aggregated, small tables)."""
     total = df.agg(F.sum(col).alias("_total"))
-    out = df.crossJoin(F.broadcast(total)).withColumn(share, F.try_divide(F.col(col).cast("double"), F.col("_total")))
+    out = with_scalars(df, total).withColumn(share, F.try_divide(F.col(col).cast("double"), F.col("_total")))
     if cumulative:
         w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         out = out.withColumn(cumulative, F.sum(share).over(w))
@@ -157,9 +168,9 @@ def exact_quantiles(df: DataFrame, col: str, probs: list[float]) -> DataFrame:
     offs = sizes.withColumn("_off", F.coalesce(F.sum("_rc").over(
         Window.orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     total = sizes.agg(F.sum("_rc").alias("_n"))
-    # Both `offs` (one row per range) and `total` (one row) are bounded by the range count.
+    # `offs` has one row per range, bounded by the range count; `total` is one row.
     placed = (local.join(F.broadcast(offs.select("_r", "_off")), "_r")
-                   .crossJoin(F.broadcast(total))
+                   .transform(lambda d: with_scalars(d, total))
                    .select("_v", (F.col("_off") + F.col("_cum") - F.col("_c")).alias("_first"),
                            (F.col("_off") + F.col("_cum") - 1).alias("_last"), "_n"))
     picks = []
@@ -182,7 +193,7 @@ def describe_columns(df: DataFrame, columns: list[str]) -> DataFrame:
         basic = df.agg(F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
                        F.min(x).alias("min"), F.max(x).alias("max"))
         q = exact_quantiles(df, c, [0.25, 0.5, 0.75])
-        parts.append(basic.crossJoin(q).select(
+        parts.append(with_scalars(basic, q).select(
             F.lit(c).alias("column_name"), "count", "mean", "std", "min",
             F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75"), "max"))
     return reduce(DataFrame.unionByName, parts)
