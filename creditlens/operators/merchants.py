@@ -261,7 +261,8 @@ def credit_by_region(whitelist: DataFrame, companies: DataFrame) -> DataFrame:
         F.col("city_name").isNotNull())
     g = summary_with_total(j, "city_name", [F.sum("credit_limit").alias("_limit"), F.count("*").alias("merchants")],
                            key_name="city_name", total_label=None)
-    tot = g.where(F.col("city_name").isNull()).select(F.col("_limit").alias("_tl"), F.col("merchants").alias("_tm"))
+    # Grand totals as one global aggregate, so both merge into a single scalar subquery.
+    tot = j.agg(F.sum("credit_limit").alias("_tl"), F.count("*").alias("_tm"))
     return with_scalars(g, tot).select(
         "city_name", to_double("_limit").alias("total_limit"), "merchants",
         exact_ratio("_limit", "merchants", 2).alias("mean_limit"),
