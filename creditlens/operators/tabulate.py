@@ -144,59 +144,75 @@ def key_violations(df: DataFrame, keys: list[str], name: str = "copies") -> Data
     return counted.where(any_null | (F.col(name) > 1))
 
 
-def exact_quantiles(df: DataFrame, col: str, probs: list[float]) -> DataFrame:
-    """Exact quantiles with linear interpolation between order statistics.
+def grouped_exact_quantiles(df: DataFrame, key: str, value: str, probs: list[float],
+                            ranges: int | None = None) -> DataFrame:
+    """Exact quantiles of `value` per `key`, interpolating linearly between order statistics.
 
     Position q x (n - 1), 0-based, as in pandas.  Values are first reduced to
-    (value, count) pairs, cut into value ranges at approximate quantiles, and
-    cumulative counts are built per range plus a per-range offset, so no task ever
-    holds the whole column.  Returns one row with columns q0, q1, ... in order.
+    (key, value, count) triples; each key's distinct values are cut into value ranges at
+    approximate quantiles taken in the same distributed aggregate, and cumulative counts are
+    built per (key, range) plus a per-range offset, so no task ever holds a whole key.
+    Returns `key` and columns q0, q1, ... for each key with a non-null value.
     """
-    vals = df.select(F.col(col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    counts = vals.groupBy("_v").agg(F.count("*").alias("_c"))
-    spark = df.sparkSession
-    n_ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions") or 8))
-    cuts = sorted(set(counts.approxQuantile("_v", [i / n_ranges for i in range(1, n_ranges)], 0.001))) \
-        if n_ranges > 1 else []
-    r = F.lit(0)
-    for c in cuts:
-        r = r + F.when(F.col("_v") >= F.lit(c), 1).otherwise(0)
-    ranged = counts.withColumn("_r", r)
-    w = Window.partitionBy("_r").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    n_ranges = ranges or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions") or 8))
+    counts = (df.select(key, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+                .groupBy(key, "_v").agg(F.count("*").alias("_c")))
+    if n_ranges > 1:
+        # One row of range cuts per key; the range of a value is the number of cuts at or below it.
+        cuts = counts.groupBy(key).agg(F.array_distinct(F.percentile_approx(
+            "_v", [i / n_ranges for i in range(1, n_ranges)], 1000)).alias("_cuts"))
+        ranged = counts.join(cuts, key).withColumn(
+            "_r", F.size(F.filter("_cuts", lambda c: c <= F.col("_v")))).drop("_cuts")
+    else:
+        ranged = counts.withColumn("_r", F.lit(0))
+    w = Window.partitionBy(key, "_r").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("_cum", F.sum("_c").over(w))
-    sizes = ranged.groupBy("_r").agg(F.sum("_c").alias("_rc"))
-    offs = sizes.withColumn("_off", F.coalesce(F.sum("_rc").over(
-        Window.orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    total = sizes.agg(F.sum("_rc").alias("_n"))
-    # `offs` has one row per range, bounded by the range count; `total` is one row.
-    placed = (local.join(F.broadcast(offs.select("_r", "_off")), "_r")
-                   .transform(lambda d: with_scalars(d, total))
-                   .select("_v", (F.col("_off") + F.col("_cum") - F.col("_c")).alias("_first"),
-                           (F.col("_off") + F.col("_cum") - 1).alias("_last"), "_n"))
+    # One row per (key, range): offsets of each range and the key's total count.
+    by_key = Window.partitionBy(key)
+    offs = (ranged.groupBy(key, "_r").agg(F.sum("_c").alias("_rc"))
+                  .withColumn("_off", F.coalesce(F.sum("_rc").over(
+                      by_key.orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+                  .withColumn("_n", F.sum("_rc").over(by_key))
+                  .drop("_rc"))
+    placed = local.join(offs, [key, "_r"]).select(
+        key, "_v", (F.col("_off") + F.col("_cum") - F.col("_c")).alias("_first"),
+        (F.col("_off") + F.col("_cum") - 1).alias("_last"), "_n")
     picks = []
     for i, q in enumerate(probs):
         pos = F.lit(q) * (F.col("_n") - 1)
         lo, hi = F.floor(pos), F.ceil(pos)
         picks += [F.min(F.when((F.col("_first") <= lo) & (lo <= F.col("_last")), F.col("_v"))).alias(f"_lo{i}"),
                   F.min(F.when((F.col("_first") <= hi) & (hi <= F.col("_last")), F.col("_v"))).alias(f"_hi{i}"),
-                  F.first(pos - lo).alias(f"_f{i}")]
-    got = placed.agg(*picks)
-    return got.select(*[(F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * F.col(f"_f{i}")).alias(f"q{i}")
-                        for i in range(len(probs))])
+                  F.max(pos - lo).alias(f"_f{i}")]
+    got = placed.groupBy(key).agg(*picks)
+    return got.select(key, *[(F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * F.col(f"_f{i}"))
+                             .alias(f"q{i}") for i in range(len(probs))])
+
+
+def exact_quantiles(df: DataFrame, col: str, probs: list[float]) -> DataFrame:
+    """Exact quantiles of one column as one row with columns q0, q1, ... (nulls if no values)."""
+    q = grouped_exact_quantiles(df.select(F.lit(0).alias("_k"), col), "_k", col, probs)
+    one = df.sparkSession.range(1).select(F.lit(0).alias("_k"))
+    return one.join(q, "_k", "left").drop("_k")
 
 
 def describe_columns(df: DataFrame, columns: list[str]) -> DataFrame:
-    """count, mean, sample std, min, p25, p50, p75 (interpolated) and max per column."""
-    parts = []
-    for c in columns:
-        x = F.col(c).cast("double")
-        basic = df.agg(F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
-                       F.min(x).alias("min"), F.max(x).alias("max"))
-        q = exact_quantiles(df, c, [0.25, 0.5, 0.75])
-        parts.append(with_scalars(basic, q).select(
-            F.lit(c).alias("column_name"), "count", "mean", "std", "min",
-            F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75"), "max"))
-    return reduce(DataFrame.unionByName, parts)
+    """count, mean, sample std, min, p25, p50, p75 (interpolated) and max per column.
+
+    The columns are unpivoted once into (column_name, value) rows, so every statistic of
+    every column comes from one scan and one grouped pass rather than one plan per column.
+    """
+    long = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).unpivot(
+        [], columns, "column_name", "value")
+    basic = long.groupBy("column_name").agg(
+        F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
+        F.min("value").alias("min"), F.max("value").alias("max"))
+    q = grouped_exact_quantiles(long, "column_name", "value", [0.25, 0.5, 0.75])
+    # Every requested column keeps its row, also over an empty table.
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(basic, "column_name", "left").join(q, "column_name", "left").select(
+        "column_name", F.coalesce(F.col("count"), F.lit(0)).alias("count"), "mean", "std", "min",
+        F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75"), "max")
 
 
 def top_k(df: DataFrame, by: list[Column], k: int) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from creditlens.functions.dates import parse_timestamps
 from creditlens.operators.gaps import gap_statistics
 from creditlens.operators.ranking import dense_rank_desc
+from creditlens.operators.tabulate import grouped_exact_quantiles
 from creditlens.plans import ingest
 from creditlens.sources.tables import read_table
 
@@ -31,6 +32,33 @@ def test_dense_rank_matches_window_rank(spark):
     assert [got[i] for i in (len(values) - 2, len(values) - 1)] == [None, None]
 
 
+def _interpolated(values, q):
+    xs = sorted(values)
+    pos = q * (len(xs) - 1)
+    lo, hi = int(pos // 1), -int(-pos // 1)
+    return xs[lo] + (xs[hi] - xs[lo]) * (pos - lo)
+
+
+@pytest.mark.parametrize("ranges", [1, 2, 7])
+def test_grouped_quantiles_match_sorting_each_group(spark, ranges):
+    rng = random.Random(11)
+    # A hot key with many ties, a key with one value, a key with only nulls, negatives.
+    rows = [("hot", float(rng.randrange(0, 40))) for _ in range(2000)]
+    rows += [("spread", round(rng.uniform(-50, 50), 3)) for _ in range(137)]
+    rows += [("single", 4.5), ("nulls", None), ("nulls", None), ("spread", None)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    probs = [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]
+    got = {r["k"]: [r[f"q{i}"] for i in range(len(probs))]
+           for r in grouped_exact_quantiles(df, "k", "v", probs, ranges=ranges).collect()}
+    groups = {}
+    for k, v in rows:
+        if v is not None:
+            groups.setdefault(k, []).append(v)
+    assert set(got) == set(groups)
+    for k, vals in groups.items():
+        assert got[k] == pytest.approx([_interpolated(vals, q) for q in probs], rel=1e-12, abs=1e-12)
+
+
 def test_gap_statistics_match_a_plain_lag(spark):
     rng = random.Random(5)
     base = dt.datetime(2019, 1, 1)
