@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from creditlens.functions.bins import assign_bin, bin_pairs
+from creditlens.session import materialize
 
 TOTAL_LABEL = "合计"  # "total" row label of the reports
 
@@ -154,9 +155,19 @@ def grouped_exact_quantiles(df: DataFrame, key: str, value: str, probs: list[flo
     built per (key, range) plus a per-range offset, so no task ever holds a whole key.
     Returns `key` and columns q0, q1, ... for each key with a non-null value.
     """
-    n_ranges = ranges or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions") or 8))
-    counts = (df.select(key, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-                .groupBy(key, "_v").agg(F.count("*").alias("_c")))
+    return quantiles_from_counts(value_counts_by_key(df, key, value), key, probs, ranges)
+
+
+def value_counts_by_key(df: DataFrame, key: str, value: str) -> DataFrame:
+    """(key, _v, _c): each non-null value of `value` (as double) per key with its row count."""
+    return (df.select(key, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+              .groupBy(key, "_v").agg(F.count("*").alias("_c")))
+
+
+def quantiles_from_counts(counts: DataFrame, key: str, probs: list[float],
+                          ranges: int | None = None) -> DataFrame:
+    """Exact interpolated quantiles per key from (key, _v, _c) value counts."""
+    n_ranges = ranges or max(1, int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions") or 8))
     if n_ranges > 1:
         # One row of range cuts per key; the range of a value is the number of cuts at or below it.
         cuts = counts.groupBy(key).agg(F.array_distinct(F.percentile_approx(
@@ -199,15 +210,22 @@ def exact_quantiles(df: DataFrame, col: str, probs: list[float]) -> DataFrame:
 def describe_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     """count, mean, sample std, min, p25, p50, p75 (interpolated) and max per column.
 
-    The columns are unpivoted once into (column_name, value) rows, so every statistic of
-    every column comes from one scan and one grouped pass rather than one plan per column.
+    The columns are unpivoted once and reduced to (column, value, count) triples, which are
+    saved to the shared checkpoint folder; every statistic of every column is then derived
+    from that table, so the source is scanned once whatever the number of columns.
     """
     long = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).unpivot(
         [], columns, "column_name", "value")
-    basic = long.groupBy("column_name").agg(
-        F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"), F.max("value").alias("max"))
-    q = grouped_exact_quantiles(long, "column_name", "value", [0.25, 0.5, 0.75])
+    counts = materialize(value_counts_by_key(long, "column_name", "value"), "value-counts")
+    first = counts.groupBy("column_name").agg(
+        F.sum("_c").alias("count"), (F.sum(F.col("_v") * F.col("_c")) / F.sum("_c")).alias("mean"),
+        F.min("_v").alias("min"), F.max("_v").alias("max"))
+    # Sample deviation from squared distances to the mean: one row per column joins back.
+    spread = counts.join(first.select("column_name", "mean"), "column_name").groupBy("column_name").agg(
+        F.sum(F.col("_c") * (F.col("_v") - F.col("mean")) * (F.col("_v") - F.col("mean"))).alias("_ss"))
+    basic = first.join(spread, "column_name").withColumn(
+        "std", F.sqrt(F.try_divide(F.col("_ss"), F.col("count") - 1)))
+    q = quantiles_from_counts(counts, "column_name", [0.25, 0.5, 0.75])
     # Every requested column keeps its row, also over an empty table.
     names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
     return names.join(basic, "column_name", "left").join(q, "column_name", "left").select(
