@@ -1,7 +1,7 @@
 """Properties of the physical plans that the jobs rely on to scale.
 
-No job evaluates Python on fact rows; indicator jobs never sort a whole key or the
-whole table in one window partition; date windows reach the Parquet scan as pushed
+No job evaluates Python on fact rows or pairs all rows of two inputs; indicator jobs
+never sort a whole key or the whole table in one window partition; date windows reach the Parquet scan as pushed
 filters; and scans read only the columns a job uses.
 """
 
@@ -36,6 +36,19 @@ def test_no_python_evaluation(spark, data_root, job):
     assert not re.search(r"BatchEvalPython|ArrowEvalPython|MapInPandas|FlatMapGroupsInPandas", plan)
 
 
+@pytest.mark.parametrize("job", _jobs())
+def test_no_row_pairing_joins(spark, data_root, job):
+    """No job pairs all rows of two inputs; report totals are scalar subqueries, not joins.
+
+    Only scoring attaches a nested-loop join: the one-row indicator bounds and the bounded
+    grade-band table of the credit policy.
+    """
+    plan = job(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan
+    if job.__module__ != credit.__name__:
+        assert "BroadcastNestedLoopJoin" not in plan
+
+
 INDICATOR_JOBS = [quality.run_buyer_indicators, quality.run_seller_indicators, quality.run_company_indicators,
                   quality.run_order_gap_stats, credit.run_application_indicators, credit.run_calibrate_population,
                   loanbook.run_loan_gap_stats]

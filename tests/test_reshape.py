@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from creditlens.operators import reshape as rs
+from creditlens.operators.tabulate import with_scalars
 
 
 def test_conform_renames_casts_and_fills(spark):
@@ -76,3 +77,12 @@ def test_rename_from_dictionary_table_and_group_summary(spark):
     assert renamed.columns == ["prod_id", "amount", "RATE", "NOTE"]
     got = {r["prod_id"]: (r["amount"], r["RATE"]) for r in group_summary(renamed, ["prod_id"]).collect()}
     assert got == {"P1": (15.0, 2.0), "P2": (5.0, 1.0)}
+
+
+def test_scalars_attach_to_every_row_and_are_null_when_empty(spark):
+    df = spark.createDataFrame([(1, 2.0), (2, None), (3, 6.0)], "k int, v double")
+    totals = df.agg(F.sum("v").alias("total"), F.count("*").alias("rows"))
+    out = with_scalars(df, totals).orderBy("k").collect()
+    assert [(r.k, r.total, r.rows) for r in out] == [(1, 8.0, 3), (2, 8.0, 3), (3, 8.0, 3)]
+    empty = df.where(F.col("k") > 9).select(F.col("v").alias("total"))
+    assert [r.total for r in with_scalars(df, empty).collect()] == [None, None, None]
