@@ -56,25 +56,30 @@ def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int
         row = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray,
-                codes: np.ndarray = BYTE_CODES) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word, and the position of each text's first word (one more at the end)."""
-    solid = ~SPACE[data]
+def run_hashes(data: np.ndarray, offsets: np.ndarray, solid: np.ndarray,
+               codes: np.ndarray = BYTE_CODES) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and first byte of every maximal run of `solid` bytes inside one text."""
     first = solid.copy()
     first[1:] &= ~solid[:-1]
     inner = offsets[:-1][offsets[:-1] < len(data)]
     first[inner] = solid[inner]
     starts = np.flatnonzero(first)
-    bounds = np.searchsorted(starts, offsets)
     if not len(starts):
-        return np.zeros(0, np.uint64), bounds
+        return np.zeros(0, np.uint64), starts
     kept = np.flatnonzero(solid)
     begins = np.searchsorted(kept, starts)
     lengths = np.diff(np.append(begins, len(kept)))
     place = np.arange(len(kept)) - np.repeat(begins, lengths)
     powers = np.multiply.accumulate(np.full(int(lengths.max()), _STEP, dtype=np.uint64))
     sums = np.add.reduceat(codes[data[kept]] * powers[place], begins)
-    return mix(sums + lengths.astype(np.uint64)), bounds
+    return mix(sums + lengths.astype(np.uint64)), starts
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray,
+                codes: np.ndarray = BYTE_CODES) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word, and the position of each text's first word (one more at the end)."""
+    hashes, starts = run_hashes(data, offsets, ~SPACE[data], codes)
+    return hashes, np.searchsorted(starts, offsets)
 
 
 def window_hashes(words: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
