@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from creditlens.llm.tokens import WordEncoder, tokenizer_file
+from creditlens.llm.tokens import tokenizer_file, worker_encoder
 from creditlens.session import materialize
 from creditlens.sources.tables import read_table
 
@@ -126,7 +126,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> D
     text longer than `capacity` is cut.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end, step = WordEncoder(tokenizer), np.array([end_id], "<u4").tobytes(), 4 * capacity
+        encoder, end, step = worker_encoder(tokenizer), np.array([end_id], "<u4").tobytes(), 4 * capacity
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):

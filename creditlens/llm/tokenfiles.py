@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from creditlens.llm.tokens import WordEncoder, tokenizer_file
+from creditlens.llm.tokens import tokenizer_file, worker_encoder
 from creditlens.session import materialize
 from creditlens.sources.tables import read_table
 
@@ -106,7 +106,7 @@ def token_blocks(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
                 "escapes": escapes.tobytes(), "doc_ids": doc_ids, "lengths": [len(t) // 4 for t in texts]}
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        encoder, end = worker_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         schema = pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("n_ids", pa.int64()), ("words", pa.binary()),
                             ("escapes", pa.binary()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int32()))])
         number, doc_ids, texts, size = [0, -1], [], [], 0

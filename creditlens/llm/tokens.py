@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -72,3 +73,9 @@ class WordEncoder(dict):
         if RARE_SPACE.search(text):
             return self.ids(text)
         return b"".join(map(self.__getitem__, PART.findall(text)))
+
+
+@lru_cache(maxsize=2)
+def worker_encoder(path: str) -> WordEncoder:
+    """The encoder of this Python worker, which keeps its words from task to task."""
+    return WordEncoder(path)
