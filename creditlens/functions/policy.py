@@ -14,19 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Policy tables are configuration; refuse to pull anything larger to the driver.
-MAX_POLICY_ROWS = 1000
-
 COMPARATORS = ("<=", ">=", "==", "!=", "<", ">")
 
 
-def _collect_policy(df: DataFrame) -> list:
-    rows = df.limit(MAX_POLICY_ROWS + 1).collect()
-    if len(rows) > MAX_POLICY_ROWS:
-        raise ValueError("policy table is larger than a policy table can be")
-    return rows
-
-
 def band_parts(band) -> Column:
     """Parse interval text such as '(45，60]' into lo, hi, lo_closed, hi_closed.
 
@@ -67,7 +57,7 @@ class Band:
 def load_bands(bands: DataFrame) -> list[Band]:
     """Read the grade band table into bands ordered by priority, then grade."""
     parsed = bands.select("grade", band_parts("band").alias("p"), "ceiling", "result", "priority")
-    rows = _collect_policy(parsed)
+    rows = parsed.collect()
     out = [Band(r.grade, r.p.lo, r.p.hi, r.p.lo_closed, r.p.hi_closed, r.ceiling,
                 r.result, r.priority) for r in rows]
     return sorted(out, key=lambda b: (b.priority, b.grade))
@@ -82,7 +72,7 @@ class Weight:
 
 def load_weights(weights: DataFrame) -> list[Weight]:
     """Read the score weight table (indicator name, weight, direction)."""
-    rows = _collect_policy(weights.select("index_name", "index_weight", "index_direction"))
+    rows = weights.select("index_name", "index_weight", "index_direction").collect()
     return [Weight(r.index_name, float(r.index_weight), r.index_direction) for r in rows]
 
 
@@ -145,8 +135,8 @@ class CreditRules:
     ratio: Comparison
 
 
-# Defaults used when a rule is missing or malformed: two-year look-backs, limits of
-# three months' trade, positive monthly purchases and sales, purchases under twice sales.
+# The fixed approval rule: two-year look-backs, limits of three months' trade, positive
+# monthly purchases and sales, purchases under twice sales.
 DEFAULT_RULES = dict(buy_years=2, sale_years=2, buy_multiple=3, sale_multiple=3,
                      buy_amount=Comparison(">", 0.0), sale_amount=Comparison(">", 0.0),
                      ratio=Comparison("<", 2.0))
@@ -155,27 +145,23 @@ DEFAULT_RULES = dict(buy_years=2, sale_years=2, buy_multiple=3, sale_multiple=3,
 def load_credit_rules(rules: DataFrame, default_as_of: dt.date) -> CreditRules:
     """Read the rule table into typed values.
 
-    DateLimit 'True|date' fixes the as-of date; otherwise `default_as_of` is used.
+    DateLimit 'True|date' fixes the as-of date; with 'False|date' it is `default_as_of`.
+    A rule that is missing or malformed stops the job and is named, since a decision must
+    not rest on a value that nobody set.
     """
-    vals = {r.rule_id: r for r in _collect_policy(parse_credit_rules(rules)) if r.valid}
-    date_rule = vals.get("DateLimit")
-    as_of = date_rule.date_value if date_rule is not None and date_rule.flag_value == "True" else default_as_of
+    ids = ("DateLimit", "BuyOrderYear", "SaleOrderYear", "BuyRules", "SaleRules", "BuyMonthAmount",
+           "SaleMonthAmount", "SaleBuyAmountRatio")
+    vals = {r.rule_id: r for r in parse_credit_rules(rules.where(F.col("rule_id").isin(*ids))).collect() if r.valid}
+    unset = [i for i in ids if i not in vals]
+    if unset:
+        raise ValueError(f"credit rules missing or malformed: {', '.join(unset)}")
 
-    def num(rule_id, default):
-        r = vals.get(rule_id)
-        return int(r.number_value) if r is not None else default
-
-    def cmp(rule_id, default):
-        r = vals.get(rule_id)
-        return Comparison(r.comparator, float(r.number_value)) if r is not None else default
+    def compare(rule_id: str) -> Comparison:
+        return Comparison(vals[rule_id].comparator, float(vals[rule_id].number_value))
 
     return CreditRules(
-        as_of=as_of,
-        buy_years=num("BuyOrderYear", DEFAULT_RULES["buy_years"]),
-        sale_years=num("SaleOrderYear", DEFAULT_RULES["sale_years"]),
-        buy_multiple=num("BuyRules", DEFAULT_RULES["buy_multiple"]),
-        sale_multiple=num("SaleRules", DEFAULT_RULES["sale_multiple"]),
-        buy_amount=cmp("BuyMonthAmount", DEFAULT_RULES["buy_amount"]),
-        sale_amount=cmp("SaleMonthAmount", DEFAULT_RULES["sale_amount"]),
-        ratio=cmp("SaleBuyAmountRatio", DEFAULT_RULES["ratio"]),
-    )
+        as_of=vals["DateLimit"].date_value if vals["DateLimit"].flag_value == "True" else default_as_of,
+        buy_years=int(vals["BuyOrderYear"].number_value), sale_years=int(vals["SaleOrderYear"].number_value),
+        buy_multiple=int(vals["BuyRules"].number_value), sale_multiple=int(vals["SaleRules"].number_value),
+        buy_amount=compare("BuyMonthAmount"), sale_amount=compare("SaleMonthAmount"),
+        ratio=compare("SaleBuyAmountRatio"))

@@ -71,8 +71,9 @@ def build_label_payloads(boxes: DataFrame, tasks: DataFrame, field_names: dict[i
 
     `field_names` maps component positions to field names (all positions when None,
     named by position).  'structuring' fills name and value; 'locating' leaves them
-    empty.  Shapes: 'polygon' corner points or 'rect' corner-size boxes.  Images
-    without an open task produce no payload (see `match_open_tasks`).
+    empty.  Shapes: 'polygon' corner points or 'rect' corner-size boxes.  Where images of
+    several documents have the task's name, the one of the smallest doc_id, then position, is
+    uploaded.  Images without an open task produce no payload (see `match_open_tasks`).
     """
     best = tasks.groupBy("name").agg(F.max("task_id").alias("task_id")).withColumnRenamed("name", "image_name")
     b = boxes.join(best, "image_name")
@@ -96,4 +97,6 @@ def build_label_payloads(boxes: DataFrame, tasks: DataFrame, field_names: dict[i
     body = F.struct(F.col("task_id").alias("taskId"), F.transform("_l", lambda e: e["label"]).alias("labels"),
                     F.lit(rotation).alias("rotation"), F.lit(center[0]).alias("centerX"),
                     F.lit(center[1]).alias("centerY"))
-    return per_task.select("task_id", "doc_id", "image_pos", "image_name", F.to_json(body).alias("payload"))
+    payloads = per_task.select("doc_id", "image_pos", "task_id", "image_name", F.to_json(body).alias("payload"))
+    first = payloads.groupBy("task_id").agg(F.min(F.struct("doc_id", "image_pos", "image_name", "payload")).alias("one"))
+    return first.select("task_id", "one.*")

@@ -79,12 +79,9 @@ def rename_from_dictionary(df: DataFrame, names: dict[str, str]) -> DataFrame:
 def rename_from_table(df: DataFrame, names: DataFrame, old: str = "old_name", new: str = "new_name") -> DataFrame:
     """Rename columns from a two-column dictionary table (old name, new name).
 
-    The dictionary is configuration, read once on the driver and capped at 1,000
-    rows; unknown names stay as they are.
+    Only the entries of columns that `df` has are read; unknown names stay as they are.
     """
-    rows = names.select(old, new).limit(1001).collect()
-    if len(rows) > 1000:
-        raise ValueError("a column dictionary has at most 1000 entries")
+    rows = names.where(F.col(old).isin(df.columns)).select(old, new).distinct().collect()
     return rename_from_dictionary(df, {r[0]: r[1] for r in rows if r[0] is not None and r[1] is not None})
 
 
@@ -99,3 +96,10 @@ def recode(col, mapping: dict, keep_unmapped: bool = True) -> Column:
 def fill_missing(df: DataFrame, value, columns: list[str] | None = None) -> DataFrame:
     """Fill nulls (and NaN in doubles) with a value."""
     return df.fillna(value, subset=columns)
+
+
+def extend_whitelist(grants: DataFrame, additions: DataFrame) -> DataFrame:
+    """The active whitelist of a grant file, followed by additions exactly as they are."""
+    columns = ["company_id", "id_no", "credit_limit", "audit_time"]
+    return (active_whitelist(grants).select(*columns, F.lit(False).alias("added"))
+            .unionByName(additions.select(*columns, F.lit(True).alias("added"))))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditlens.operators.merchants import order_lines
+
 
 def credited_companies(grants: DataFrame, companies: DataFrame) -> DataFrame:
     """Every grant row with its company's city and certificate (null when unknown)."""
@@ -45,12 +47,16 @@ def borrowing_companies(grants: DataFrame, loans: DataFrame) -> DataFrame:
 
 
 def borrower_orders(lines: DataFrame, grants: DataFrame, loans: DataFrame) -> DataFrame:
-    """Orders of borrowing companies: earliest time, amount over distinct lines, line count."""
-    rows = lines.distinct()
-    mine = rows.join(borrowing_companies(grants, loans), "company_id", "left_semi")
-    return mine.groupBy("order_id").agg(
+    """Orders of borrowing companies: earliest time, amount over distinct lines, line count.
+
+    An order is formed from all its lines, also those that lack the buyer.
+    """
+    rows = order_lines(lines, "company_id", "order_time", "pay_amt")
+    whole = rows.groupBy("order_id").agg(
         F.max("company_id").alias("company_id"), F.min("order_time").alias("order_time"),
         F.sum("pay_amt").cast("double").alias("amount"), F.count("*").alias("lines"))
+    return whole.join(borrowing_companies(grants, loans), "company_id", "left_semi").select(
+        "order_id", "company_id", "order_time", "amount", "lines")
 
 
 def audit_zero_limit(grants: DataFrame, loans: DataFrame) -> DataFrame:

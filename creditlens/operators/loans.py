@@ -320,3 +320,57 @@ def borrower_utilisation(loans: DataFrame, repayments: DataFrame, whitelist: Dat
 def _as_date(v):
     from creditlens.functions.literals import as_date
     return as_date(v)
+
+
+def loan_vintages(loans: DataFrame, repayments: DataFrame, last_month_end: dt.date) -> DataFrame:
+    """Outstanding and overdue principal of each loan month at every later month end.
+
+    A note's repayments travel with it as a short array, so each age is worked out on the
+    note itself; notes are summed per loan month and age before the shuffle.
+    """
+    paid = distinct_repayments(repayments).groupBy("due_no").agg(
+        F.collect_list(F.struct("repay_date", "capital")).alias("_paid"))
+    ages = F.sequence(F.lit(0), F.months_between(F.lit(last_month_end), F.last_day("loan_date")).cast("int"))
+    notes = (loans.where(F.col("loan_date") <= date_lit(last_month_end)).join(paid, "due_no", "left")
+             .withColumn("age_months", F.explode(ages))
+             .withColumn("_day", F.last_day(F.add_months(F.trunc("loan_date", "month"), F.col("age_months")))))
+    repaid = F.expr("""coalesce(aggregate(filter(_paid, p -> p.repay_date <= _day), cast(0 as decimal(28,2)),
+                                          (s, p) -> cast(s + p.capital as decimal(28,2))), 0)""")
+    late = (F.col("due_date") < F.col("_day")) & (F.col("_balance") > 0)
+    per = (notes.withColumn("_balance", F.col("loan_amount") - repaid)
+           .groupBy(month_key("loan_date").alias("loan_month"), "age_months")
+           .agg(to_double(F.sum("loan_amount")).alias("lent"), to_double(F.sum("_balance")).alias("outstanding"),
+                to_double(F.sum(F.when(late, F.col("_balance")).otherwise(0))).alias("overdue")))
+    return per.withColumn("overdue_share", safe_divide(F.col("overdue"), F.col("lent")))
+
+
+def month_business_summary(whitelist: DataFrame, loans: DataFrame, repayments: DataFrame, month: str) -> DataFrame:
+    """Grants, loans, repayments and compensation: in total, in the month, and of its new borrowers.
+
+    Repayments count for the borrower of their note; those without a note are left out.
+    """
+    fresh = new_borrowers(loans, month).select("id_no", F.lit(True).alias("_new"))
+
+    def scoped(rows: DataFrame, day: str, dated: bool) -> DataFrame:
+        """Each row once for every scope that it belongs to."""
+        now = month_key(day) == month
+        new = F.coalesce("_new", F.lit(False)) & (now if dated else F.lit(True))
+        scopes = F.array(F.lit("all"), F.when(now, "month"), F.when(new, "new_borrowers"))
+        return rows.join(fresh, "id_no", "left").withColumn("scope", F.explode(F.array_compact(scopes)))
+
+    paid = (distinct_repayments(repayments).drop("id_no").join(loans.select("due_no", "id_no"), "due_no"))
+    compensated = F.col("repay_source") == COMPENSATION_SOURCE
+    parts = [
+        scoped(whitelist, "audit_time", False).groupBy("scope").agg(
+            F.count("*").alias("grants"), to_double(F.sum("credit_limit")).alias("total_limit")),
+        scoped(loans, "loan_date", True).groupBy("scope").agg(
+            F.count_distinct("id_no").alias("borrowers"), to_double(F.sum("loan_amount")).alias("lent")),
+        scoped(paid, "repay_date", True).groupBy("scope").agg(
+            to_double(F.sum("capital")).alias("repaid"), F.count_if(compensated).alias("compensations"),
+            F.count_distinct(F.when(compensated, F.col("id_no"))).alias("compensated_borrowers"),
+            to_double(F.sum(F.when(compensated, F.col("capital")))).alias("compensation")),
+    ]
+    out = loans.sparkSession.createDataFrame([("all",), ("month",), ("new_borrowers",)], "scope string")
+    for part in parts:
+        out = out.join(part, "scope", "left")
+    return out.fillna(0)

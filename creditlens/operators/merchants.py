@@ -25,12 +25,17 @@ from creditlens.operators.tabulate import (
     TOTAL_LABEL, binned_distribution, summary_with_total, with_scalars, with_shares)
 
 
+def order_lines(lines: DataFrame, *columns: str) -> DataFrame:
+    """`columns` of each order line once; rows with the same order_id and line_no are copies."""
+    return lines.select("order_id", "line_no", *columns).dropDuplicates(["order_id", "line_no"])
+
+
 def orders(lines: DataFrame) -> DataFrame:
     """One row per order with a buyer: merchant, earliest time and amount over distinct lines.
 
     Orders whose lines all lack a buyer id are left out.
     """
-    return (lines.distinct().groupBy("order_id")
+    return (order_lines(lines, "company_id", "order_time", "pay_amt").groupBy("order_id")
                  .agg(F.max("company_id").alias("company_id"), F.min("order_time").alias("order_time"),
                       F.sum("pay_amt").alias("amount"))
                  .where(F.col("company_id").isNotNull()))
@@ -47,7 +52,8 @@ def order_summary(order_rows: DataFrame) -> DataFrame:
 
 def merchant_month_matrix(lines: DataFrame) -> DataFrame:
     """Merchant x month: ordered, discount, paid amounts and orders, with all margins (cube)."""
-    rows = lines.distinct().where(F.col("company_id").isNotNull() & F.col("order_time").isNotNull())
+    rows = order_lines(lines, "company_id", "order_time", "unit_price", "order_num", "discount_amt", "pay_amt").where(
+        F.col("company_id").isNotNull() & F.col("order_time").isNotNull())
     rows = rows.withColumn("month", month_key("order_time"))
     return rows.cube("company_id", "month").agg(
         to_double(F.sum(F.col("unit_price") * F.col("order_num"))).alias("ordered"),
@@ -106,11 +112,11 @@ def orders_by_region(order_rows: DataFrame, companies: DataFrame) -> DataFrame:
 def merchant_run_rate(order_rows: DataFrame, as_of, period_days: int = 365) -> DataFrame:
     """Monthly order count and amount over the last period, scaled by tenure in that period.
 
-    Orders of any status whose earliest time is at or after as_of - period count;
-    tenure = whole days from the first of them to as_of, plus one.
+    Orders of any status whose earliest time lies in the period up to as_of count; later
+    orders do not.  tenure = whole days from the first of them to as_of, plus one.
     """
     anchor = as_datetime(as_of)
-    kept = order_rows.where(F.col("order_time") >= ts_lit(anchor - dt.timedelta(days=period_days)))
+    kept = order_rows.where(F.col("order_time").between(ts_lit(anchor - dt.timedelta(days=period_days)), ts_lit(anchor)))
     g = kept.groupBy("company_id").agg(F.min("order_time").alias("_first"), F.count("*").alias("orders"),
                                        F.sum("amount").alias("amount"))
     tenure = (floor_days(F.col("_first"), ts_lit(anchor)) + 1).cast("int")
@@ -143,7 +149,7 @@ def product_ranking(lines: DataFrame) -> DataFrame:
     Order and merchant shares divide by the sum of the per-product counts, so a
     multi-product order counts once per product.
     """
-    rows = lines.distinct()
+    rows = order_lines(lines, "product_id", "company_id", "order_num", "unit_price")
     per = rows.groupBy("product_id").agg(
         to_double(F.sum(F.col("order_num") * F.col("unit_price"))).alias("value"),
         F.count_distinct("order_id").alias("orders"), F.count_distinct("company_id").alias("merchants"))

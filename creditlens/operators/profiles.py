@@ -14,6 +14,7 @@ from creditlens.functions.dates import month_bucket, week_bucket
 from creditlens.functions.numeric import exact_ratio, round_even, safe_divide, to_double
 from creditlens.functions.text import clean_name, has_test_marker
 from creditlens.operators import indicators as ind
+from creditlens.operators.merchants import order_lines
 
 # Financing request statuses: cancelled, terminated, settled, running (in loan
 # period), awaiting payout and overdue.
@@ -53,9 +54,11 @@ def category_profile(lines: DataFrame) -> DataFrame:
 def industry_average_row(profile: DataFrame, key: str, label: str = "行业平均") -> DataFrame:
     """Append an industry row: earliest first time, latest last time, plain mean (4 dp) of the rest.
 
-    The label means "industry average".
+    Measures become doubles, so that the mean of a count keeps its fraction.  The label means "industry average".
     """
     aggs = []
+    times = (key, "first_tran_time", "last_tran_time")
+    profile = profile.select(*[c if c in times else F.col(c).cast("double").alias(c) for c in profile.columns])
     for f in profile.schema.fields:
         if f.name == key:
             continue
@@ -64,7 +67,7 @@ def industry_average_row(profile: DataFrame, key: str, label: str = "行业平
         elif f.name == "last_tran_time":
             aggs.append(F.max(f.name).alias(f.name))
         else:
-            aggs.append(round_even(F.avg(F.col(f.name).cast("double")), 4).cast(f.dataType).alias(f.name))
+            aggs.append(round_even(F.avg(f.name), 4).alias(f.name))
     row = profile.agg(*aggs).withColumn(key, F.lit(label))
     return profile.unionByName(row.select(*profile.columns))
 
@@ -138,3 +141,23 @@ def daily_vs_industry(lines: DataFrame, company_id: int | None = None) -> DataFr
         F.avg("_amt").alias("industry_amount"), F.avg(F.col("_lines").cast("double")).alias("industry_lines"),
         F.coalesce(F.sum(F.when(is_focus, F.col("_amt"))), F.lit(0.0)).alias("company_amount"),
         F.coalesce(F.sum(F.when(is_focus, F.col("_lines"))), F.lit(0)).cast("long").alias("company_lines"))
+
+
+def reconcile_financed_orders(requests: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every order that financing was requested for, against the order ledger.
+
+    `found` tells whether the ledger has it, `cancelled` whether all its lines are cancelled,
+    and `excess` by how much the money lent exceeds the order's value; an unknown order is worth 0.
+    """
+    asked = requests.groupBy("order_id").agg(
+        F.count("*").alias("requests"), F.coalesce(F.sum("request_amt"), F.lit(0)).alias("requested"),
+        F.coalesce(F.sum("loan_amt"), F.lit(0)).alias("lent"))
+    off = F.coalesce(F.col("order_status") == ind.CANCELLED, F.lit(False))
+    ledger = order_lines(lines, "pay_amt", "order_status").groupBy("order_id").agg(
+        F.coalesce(F.sum("pay_amt"), F.lit(0)).alias("order_amount"), F.every(off).alias("cancelled"),
+        F.lit(True).alias("found"))
+    worth = F.coalesce("order_amount", F.lit(0))
+    return asked.join(ledger, "order_id", "left").select(
+        "order_id", "requests", to_double("requested").alias("requested"), to_double("lent").alias("lent"),
+        F.coalesce("found", F.lit(False)).alias("found"), to_double("order_amount").alias("order_amount"), "cancelled",
+        to_double(F.greatest(F.col("lent") - worth, F.lit(0))).alias("excess"))

@@ -215,21 +215,9 @@ def passing_grades(bands: list[Band]) -> list[str]:
 
 FIXED_RULES = CreditRules(as_of=None, **DEFAULT_RULES)
 
-# Wording of the approval remark, which downstream systems read as it is: grade error
-# ("rating failed, check the order data"), "score grade" ... "not in range", "monthly
-# purchase orders" / "monthly sale orders" ... "does not satisfy", and "the ratio of
-# monthly purchase amount" ... "to monthly sale amount" ... "does not satisfy".
-REMARK_TEXT = {
-    "grade_error": "评级出错了，请检查订单数据~",
-    "grade": "评分等级",
-    "out_of_range": "不在范围内",
-    "buy": "月均采购订单",
-    "sale": "月均销售订单",
-    "fails": "不满足",
-    "buy_amount": "月均采购金额",
-    "and_sale_amount": "与月均销售金额",
-    "ratio_fails": "的比值不满足",
-}
+# What a remark begins with, by the check that failed: score grade, monthly purchase orders,
+# monthly sale orders, monthly purchase amount.
+REMARK_OPENINGS = {"grade": "评分等级", "buy": "月均采购订单", "sale": "月均销售订单", "ratio": "月均采购金额"}
 
 
 def _num_text(c: Column) -> Column:
@@ -256,14 +244,13 @@ def decide(grade: Column, buy: Column, sale: Column, ceiling: Column, passing: l
     decision = F.when(approved, F.lit(0)).otherwise(F.lit(1))
     reason = (F.when(~grade_ok, "grade").when(~buy_ok, "buy").when(~sale_ok, "sale")
                .when(~ratio_ok, "ratio"))
-    r = REMARK_TEXT
+    opening = {check: F.lit(text) for check, text in REMARK_OPENINGS.items()}
     remark = (
-        F.when(grade == "N", F.lit(r["grade_error"]))
-         .when(~grade_ok, F.concat(F.lit(r["grade"]), F.coalesce(grade, F.lit("None")), F.lit(r["out_of_range"])))
-         .when(~buy_ok, F.concat(F.lit(r["buy"]), _num_text(b), F.lit(r["fails"]), F.lit(rules.buy_amount.text)))
-         .when(~sale_ok, F.concat(F.lit(r["sale"]), _num_text(s), F.lit(r["fails"]), F.lit(rules.sale_amount.text)))
-         .when(~ratio_ok, F.concat(F.lit(r["buy_amount"]), _num_text(b), F.lit(r["and_sale_amount"]), _num_text(s),
-                                   F.lit(r["ratio_fails"]), F.lit(rules.ratio.text))))
+        F.when(~grade_ok, F.concat(opening["grade"], F.lit(": "), F.coalesce(grade, F.lit("-"))))
+         .when(~buy_ok, F.concat(opening["buy"], F.lit(": "), _num_text(b), F.lit(f" ({rules.buy_amount.text})")))
+         .when(~sale_ok, F.concat(opening["sale"], F.lit(": "), _num_text(s), F.lit(f" ({rules.sale_amount.text})")))
+         .when(~ratio_ok, F.concat(opening["ratio"], F.lit(": "), _num_text(b), F.lit(" / "), _num_text(s),
+                                   F.lit(f" ({rules.ratio.text})"))))
     limit = round_even(F.least(b * F.lit(float(rules.buy_multiple)), s * F.lit(float(rules.sale_multiple)),
                                to_double(ceiling)), 4)
     limit = F.when(approved, limit).otherwise(F.lit(0.0))

@@ -490,10 +490,10 @@ r AS (SELECT *, CASE WHEN NOT grade_ok THEN 'grade' WHEN NOT b > 0 THEN 'buy' WH
 SELECT company_id, grade, CASE WHEN reason IS NULL THEN 0 ELSE 1 END AS decision, reason,
        CASE WHEN reason IS NULL THEN round_even(least(b * 3, s * 3, coalesce(ceiling::DOUBLE, b * 3)), 4) ELSE 0.0 END
          AS credit_limit,
-       CASE reason WHEN 'grade' THEN '评分等级' || coalesce(grade, 'None') || '不在范围内'
-                   WHEN 'buy' THEN '月均采购订单' || b::VARCHAR || '不满足>0'
-                   WHEN 'sale' THEN '月均销售订单' || s::VARCHAR || '不满足>0'
-                   WHEN 'ratio' THEN '月均采购金额' || b::VARCHAR || '与月均销售金额' || s::VARCHAR || '的比值不满足<2'
+       CASE reason WHEN 'grade' THEN '评分等级: ' || coalesce(grade, '-')
+                   WHEN 'buy' THEN '月均采购订单: ' || b::VARCHAR || ' (>0)'
+                   WHEN 'sale' THEN '月均销售订单: ' || s::VARCHAR || ' (>0)'
+                   WHEN 'ratio' THEN '月均采购金额: ' || b::VARCHAR || ' / ' || s::VARCHAR || ' (<2)'
        END AS remark
 FROM r"""
 FILTER_LOOKBACK_SQL = """

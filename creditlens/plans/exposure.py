@@ -413,5 +413,5 @@ SELECT bin_lo, bin_hi, total_limit::DOUBLE AS total_limit, companies,
 BORROWER_ORDERS_SQL = """
 WITH c AS (SELECT DISTINCT company_id FROM credit_grants WHERE id_no IN (SELECT id_no FROM bank_loans))
 SELECT order_id, max(company_id) AS company_id, min(order_time) AS order_time, sum(pay_amt)::DOUBLE AS amount,
-       count(*) AS lines FROM (SELECT DISTINCT * FROM trade_lines) WHERE company_id IN (SELECT company_id FROM c)
-GROUP BY order_id"""
+       count(*) AS lines FROM (SELECT DISTINCT * FROM trade_lines)
+GROUP BY order_id HAVING max(company_id) IN (SELECT company_id FROM c)"""

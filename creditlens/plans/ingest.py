@@ -3,9 +3,9 @@
 Order lines are de-duplicated (identical rows kept once) and written partitioned by
 order month, so that reports reading a date range prune whole folders.  Lines
 without an order time cannot be placed in a month; they go to a quarantine table
-instead of being dropped.  Writes replace only the partitions present in the new
-data (dynamic partition overwrite), which makes a rerun on the same input, or on
-the job's own output, leave the table as it was.
+instead of being dropped.  A further extract is merged into the months it touches: newer
+versions of a line replace older ones and all other lines stay, so loading an extract twice,
+or several in another order, gives the same table.
 
 Company extracts arrive in overlapping batches; the current record of a company is
 its row from the earliest batch, with the registration time parsed from whichever
@@ -15,14 +15,16 @@ listed for review.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.operators.cleaning import company_records
-from creditlens.session import checkpoint_root
+from creditlens.session import checkpoint_root, materialize
 from creditlens.sources.tables import read_table
 
 TRADE_LINE_COLUMNS = (
@@ -35,6 +37,12 @@ COMPANY_COLUMNS = ("company_id", "company_name", "city_name", "certificate_num",
 
 # Partition column of the clean line table.
 MONTH_PARTITION = "order_month"
+# Date of the extract that a stored line comes from.
+EXTRACT_DATE = "extract_date"
+
+
+# Date of the warehouse's own extract.
+EXTRACT_DAY = dt.date(2019, 8, 1)
 
 
 @dataclass(frozen=True)
@@ -52,16 +60,48 @@ def split_trade_lines(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.where(F.col("order_time").isNotNull()), rows.where(F.col("order_time").isNull())
 
 
-def write_trade_lines(raw: DataFrame, out_dir: str) -> IngestPaths:
-    """Write the clean line table (partitioned by order month) and the quarantine table.
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at `path`, or None where nothing has been written yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def latest_versions(lines: DataFrame) -> DataFrame:
+    """Each line once, with all values from its latest-dated extract."""
+    others = [c for c in lines.columns if c not in ("order_id", "line_no", EXTRACT_DATE)]
+    newest = F.max(F.struct(EXTRACT_DATE, *others)).alias("newest")
+    return lines.groupBy("order_id", "line_no").agg(newest).select("order_id", "line_no", "newest.*")
+
+
+def write_trade_lines(raw: DataFrame, out_dir: str, extract_date: dt.date) -> IngestPaths:
+    """Merge an extract into the clean line table (partitioned by order month) and the quarantine.
 
-    Existing month partitions that the new data touches are replaced, others are kept.
+    Lines of earlier extracts stay.  Where extracts share a line, the latest-dated one wins,
+    whatever the order in which they are loaded.  Only the months that the extract
+    touches are read and written again; an order keeps its month in all extracts.
     """
-    clean, quarantine = split_trade_lines(raw)
+    spark = raw.sparkSession
+    clean, quarantine = (rows.withColumn(EXTRACT_DATE, F.lit(extract_date)) for rows in split_trade_lines(raw))
+    clean = clean.withColumn(MONTH_PARTITION, F.date_format("order_time", "yyyy-MM"))
     base = out_dir.rstrip("/")
     table, rejects = f"{base}/trade_lines", f"{base}/trade_lines_quarantine"
-    (clean.withColumn(MONTH_PARTITION, F.date_format("order_time", "yyyy-MM"))
-          .repartitionByRange(MONTH_PARTITION, "order_id")
+    before, quarantined = _stored(spark, table), _stored(spark, rejects)
+    if before is not None:
+        months = [r[0] for r in clean.select(MONTH_PARTITION).distinct().collect()]
+        # The partition column is read back with an inferred type.
+        month = F.date_format("order_time", "yyyy-MM")
+        kept = before.where(F.col(MONTH_PARTITION).cast("string").isin(months)).withColumn(MONTH_PARTITION, month)
+        clean = clean.unionByName(kept)
+    if quarantined is not None:
+        quarantine = quarantine.unionByName(quarantined)
+    # Saved first, because a table cannot be read while it is being replaced.
+    clean = materialize(latest_versions(clean), "merged-lines")
+    quarantine = materialize(latest_versions(quarantine), "merged-quarantine")
+    (clean.repartitionByRange(MONTH_PARTITION, "order_id")
           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
           .partitionBy(MONTH_PARTITION).parquet(table))
     quarantine.write.mode("overwrite").parquet(rejects)
@@ -90,19 +130,20 @@ def write_company_extracts(merchants: DataFrame, out_dir: str) -> IngestPaths:
     return IngestPaths(table, rejects)
 
 
-def _run_folder(spark: SparkSession, name: str) -> str:
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for one run under the shared checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 def run_ingest_trade_lines(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the order-line extract into a fresh clean table and read it back."""
-    paths = write_trade_lines(read_table(spark, root, "trade_lines"), _run_folder(spark, "ingest-lines"))
+    paths = write_trade_lines(read_table(spark, root, "trade_lines"), run_folder(spark, "ingest-lines"), EXTRACT_DAY)
     return read_clean_lines(spark, paths.table)
 
 
 def run_ingest_company_extracts(spark: SparkSession, root: str) -> DataFrame:
     """Merge the company extracts into a fresh current-company table and read it back."""
-    paths = write_company_extracts(read_table(spark, root, "merchants"), _run_folder(spark, "ingest-companies"))
+    paths = write_company_extracts(read_table(spark, root, "merchants"), run_folder(spark, "ingest-companies"))
     return spark.read.parquet(paths.table).select(*COMPANY_COLUMNS)
 
 

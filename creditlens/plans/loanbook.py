@@ -63,7 +63,7 @@ def run_loan_book_bundle(spark: SparkSession, root: str) -> DataFrame:
     """
     from pyspark.sql import functions as F
     b = loan_book_bundle(_loans(spark, root), _repayments(spark, root), BUNDLE_PRODUCT, BUNDLE_START,
-                         BUNDLE_END, AS_OF)
+                         BUNDLE_END, BUNDLE_END)
     parts = [
         b["disbursements"].select(F.lit("disbursements").alias("table"), "month", F.col("amount"),
                                   F.col("notes").alias("rows")),
@@ -205,6 +205,17 @@ def run_new_borrowers(spark: SparkSession, root: str) -> DataFrame:
     return ln.new_borrowers(_loans(spark, root), REPORT_MONTH)
 
 
+def run_loan_vintages(spark: SparkSession, root: str) -> DataFrame:
+    """Overdue and outstanding principal of each loan month as it ages, up to July 2019."""
+    return ln.loan_vintages(_loans(spark, root), _repayments(spark, root), dt.date(2019, 7, 31))
+
+
+def run_month_business_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The credit business in total, in the reporting month, and of that month's new borrowers."""
+    whitelist = cl.active_whitelist(read_table(spark, root, "credit_grants"))
+    return ln.month_business_summary(whitelist, _loans(spark, root), _repayments(spark, root), REPORT_MONTH)
+
+
 def run_notes_by_product(spark: SparkSession, root: str) -> DataFrame:
     """Per product: mean note amount, mean contract term in days, and notes."""
     return ln.notes_by_product(_loans(spark, root))
@@ -383,3 +394,20 @@ SELECT b.id_no, month, lent::DOUBLE AS lent, repaid::DOUBLE AS repaid, balance::
        lim.credit_limit::DOUBLE AS credit_limit, balance::DOUBLE / nullif(lim.credit_limit, 0)::DOUBLE AS utilisation
 FROM b LEFT JOIN lim ON b.id_no = lim.id_no
 """
+
+
+LOAN_VINTAGES_SQL = """
+WITH rep AS (SELECT DISTINCT * FROM bank_repayments),
+n AS (SELECT *, last_day((date_trunc('month', loan_date) + to_months(a::INT))::DATE) AS day, a::INT AS age_months
+      FROM bank_loans, range(0, 40) AS r(a)
+      WHERE last_day((date_trunc('month', loan_date) + to_months(a::INT))::DATE) <= DATE '2019-07-31'),
+b AS (SELECT n.due_no, n.loan_date, n.due_date, n.age_months, n.day, n.loan_amount,
+             n.loan_amount - coalesce(sum(rep.capital), 0) AS balance
+      FROM n LEFT JOIN rep ON rep.due_no = n.due_no AND rep.repay_date <= n.day
+      GROUP BY n.due_no, n.loan_date, n.due_date, n.age_months, n.day, n.loan_amount)
+SELECT strftime(loan_date, '%Y-%m') AS loan_month, age_months, sum(loan_amount)::DOUBLE AS lent,
+       sum(balance)::DOUBLE AS outstanding,
+       sum(CASE WHEN due_date < day AND balance > 0 THEN balance ELSE 0 END)::DOUBLE AS overdue,
+       sum(CASE WHEN due_date < day AND balance > 0 THEN balance ELSE 0 END)::DOUBLE / nullif(sum(loan_amount), 0)::DOUBLE
+         AS overdue_share
+FROM b GROUP BY 1, 2"""

@@ -192,6 +192,11 @@ def run_industry_average_row(spark: SparkSession, root: str) -> DataFrame:
     return pf.industry_average_row(pf.company_profile(_t(spark, root, "trade_lines"), AS_OF), "company_name")
 
 
+def run_reconcile_financed_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Financed orders against the order ledger: missing, cancelled, or worth less than was lent."""
+    return pf.reconcile_financed_orders(_t(spark, root, "finance_requests"), _t(spark, root, "trade_lines"))
+
+
 def run_loan_application_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Per company: first and last request, counts by status and the completion rate (4 dp)."""
     return pf.loan_application_funnel(_t(spark, root, "finance_requests"))
@@ -328,9 +333,11 @@ def run_boxes_to_rects(spark, root):
 
 
 def run_export_label_payloads(spark, root):
-    """Upload payload per open task; images without one are in `match_open_tasks`."""
-    boxes = an.flatten_annotations(_t(spark, root, "label_docs"))
-    return an.build_label_payloads(boxes, _t(spark, root, "label_tasks"))
+    """One upload payload per open task, and a row without task and payload per image that has none."""
+    docs, tasks = _t(spark, root, "label_docs"), _t(spark, root, "label_tasks")
+    payloads = an.build_label_payloads(an.flatten_annotations(docs), tasks)
+    unmatched = an.match_open_tasks(docs, tasks).where("not matched").select("image_name")
+    return payloads.unionByName(unmatched, allowMissingColumns=True)
 
 
 
@@ -598,3 +605,13 @@ CATEGORY_STATUS_PIVOT_SQL = "SELECT category, " + ", ".join(
     f"(sum(pay_amt) FILTER (WHERE trim(order_status) = '{text}'))::DOUBLE AS {label}_paid, "
     f"avg(unit_price::DOUBLE) FILTER (WHERE trim(order_status) = '{text}') AS {label}_mean_price"
     for text, label in STATUS_LABELS.items()) + " FROM trade_lines WHERE category IS NOT NULL GROUP BY category"
+
+
+RECONCILE_FINANCED_ORDERS_SQL = """
+WITH q AS (SELECT order_id, count(*) AS requests, coalesce(sum(request_amt), 0) AS requested,
+                  coalesce(sum(loan_amt), 0) AS lent FROM finance_requests GROUP BY order_id),
+o AS (SELECT order_id, coalesce(sum(pay_amt), 0) AS worth, bool_and(coalesce(order_status = '已取消', FALSE)) AS cancelled
+      FROM (SELECT DISTINCT * FROM trade_lines) GROUP BY order_id)
+SELECT q.order_id, requests, requested::DOUBLE AS requested, lent::DOUBLE AS lent, o.order_id IS NOT NULL AS found,
+       worth::DOUBLE AS order_amount, cancelled, greatest(lent - coalesce(worth, 0), 0)::DOUBLE AS excess
+FROM q LEFT JOIN o ON o.order_id = q.order_id"""

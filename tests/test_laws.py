@@ -101,14 +101,14 @@ def test_timestamp_layouts(spark, text, want):
 
 def test_ingest_is_idempotent_and_quarantines_undated_lines(spark, data_root, tmp_path):
     raw = read_table(spark, os.path.join(data_root, "odd"), "trade_lines")
-    first = ingest.write_trade_lines(raw, str(tmp_path / "a"))
+    first = ingest.write_trade_lines(raw, str(tmp_path / "a"), dt.date(2019, 8, 1))
     clean = ingest.read_clean_lines(spark, first.table)
     assert clean.count() == raw.where(F.col("order_time").isNotNull()).distinct().count()
     assert clean.groupBy("order_id", "line_no").count().where("count > 1").count() == 0
     assert spark.read.parquet(first.rejects).where(F.col("order_time").isNotNull()).count() == 0
     # Ingesting the output again, and rerunning into the same folder, changes nothing.
     before = Counter(tuple(r) for r in clean.collect())
-    again = ingest.write_trade_lines(clean, str(tmp_path / "b"))
+    again = ingest.write_trade_lines(clean, str(tmp_path / "b"), dt.date(2019, 8, 1))
     assert Counter(tuple(r) for r in ingest.read_clean_lines(spark, again.table).collect()) == before
-    rerun = ingest.write_trade_lines(raw, str(tmp_path / "a"))
+    rerun = ingest.write_trade_lines(raw, str(tmp_path / "a"), dt.date(2019, 8, 1))
     assert Counter(tuple(r) for r in ingest.read_clean_lines(spark, rerun.table).collect()) == before

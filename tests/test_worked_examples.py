@@ -12,7 +12,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from creditlens.functions.policy import CreditRules, Weight, load_bands, load_credit_rules
+from creditlens.functions.policy import Weight, load_bands, load_credit_rules
 from creditlens.operators import indicators as ind
 from creditlens.operators import loans as ln
 from creditlens.operators import scorecard as sc
@@ -133,12 +133,11 @@ def test_rejection_reasons_in_order(spark):
     assert all(out[i]["decision"] == 1 and out[i]["credit_limit"] == 0.0 for i in range(1, 6))
 
 
-def test_rules_parse_malformed_as_defaults(spark):
+def test_a_malformed_or_missing_rule_stops_the_job_and_is_named(spark):
     rows = [("BuyRules", "three"), ("SaleBuyAmountRatio", "<=1.5"), ("DateLimit", "False|2001-08-02")]
-    rules = load_credit_rules(spark.createDataFrame(rows, "rule_id string, rule_def string"), dt.date(2019, 8, 1))
-    assert isinstance(rules, CreditRules)
-    assert rules.buy_multiple == 3 and rules.as_of == dt.date(2019, 8, 1)
-    assert (rules.ratio.op, rules.ratio.number) == ("<=", 1.5)
+    with pytest.raises(ValueError, match="BuyRules") as stopped:
+        load_credit_rules(spark.createDataFrame(rows, "rule_id string, rule_def string"), dt.date(2019, 8, 1))
+    assert "SaleRules" in str(stopped.value) and "DateLimit" not in str(stopped.value)
 
 
 @pytest.fixture(scope="module")
