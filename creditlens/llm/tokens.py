@@ -36,7 +36,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class WordEncoder(dict):
     """Little-endian 32-bit ids of texts; remembers the ids of at most 2 * `room` words."""
 
-    def __init__(self, path: str, room: int = 300_000):
+    def __init__(self, path: str, room: int = 600_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True      # their names in a text are ordinary text
