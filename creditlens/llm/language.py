@@ -134,7 +134,7 @@ def code_lengths(model: LanguageModel, data: np.ndarray, offsets: np.ndarray) ->
 
 
 def sample_texts(docs: DataFrame, per_language: int, sample_bytes: int) -> dict[str, list[str]]:
-    """Texts to learn from: for each language those with the smallest hashes of their content.
+    """Texts to learn from: for each language those with the smallest hashes of their ids.
 
     At most `per_language` texts and about `sample_bytes` bytes of each language reach the driver.
     """

@@ -28,7 +28,7 @@ COUNTS = np.array([1, 120, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = np.array([60, 0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 LANE = 1024
 BLOCK_IDS = 1 << 18
-FILE_SCHEMA = ("shard int, block int, n_ids long, words binary, escapes binary, doc_ids array<long>, "
+FILE_SCHEMA = ("shard int, in_shard long, n_ids long, words binary, escapes binary, doc_ids array<long>, "
                "lengths array<int>")
 
 
@@ -97,30 +97,31 @@ def token_blocks(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """Encode documents (`doc_id`, `text`) in the order of their ids, as rows of FILE_SCHEMA.
 
     Every text is encoded whole and `end_id` follows; a null text counts as empty.  A block
-    holds whole documents of about BLOCK_IDS ids together.
+    holds whole documents of about BLOCK_IDS ids together; `in_shard` counts the ids before it
+    in its shard.
     """
-    def pack(number: list[int], doc_ids: list[int], texts: list[bytes]) -> dict:
+    schema = pa.schema([("shard", pa.int32()), ("in_shard", pa.int64()), ("n_ids", pa.int64()), ("words", pa.binary()),
+                        ("escapes", pa.binary()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int32()))])
+
+    def packed(shard: int, before: int, doc_ids: list[int], texts: list[bytes]) -> pa.RecordBatch:
         words, escapes = encode(np.frombuffer(b"".join(texts), "<u4"))
-        number[1] += 1
-        return {"shard": number[0], "block": number[1], "n_ids": sum(map(len, texts)) // 4, "words": words.tobytes(),
-                "escapes": escapes.tobytes(), "doc_ids": doc_ids, "lengths": [len(t) // 4 for t in texts]}
+        return pa.RecordBatch.from_pylist([{
+            "shard": shard, "in_shard": before, "n_ids": sum(map(len, texts)) // 4, "words": words.tobytes(),
+            "escapes": escapes.tobytes(), "doc_ids": doc_ids, "lengths": [len(t) // 4 for t in texts]}], schema)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = worker_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
-        schema = pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("n_ids", pa.int64()), ("words", pa.binary()),
-                            ("escapes", pa.binary()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int32()))])
-        number, doc_ids, texts, size = [0, -1], [], [], 0
+        shard, before, doc_ids, texts, size = 0, 0, [], [], 0
         for batch in batches:
             for shard, doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                number[0] = shard
                 doc_ids.append(doc_id)
                 texts.append(encoder.encode(text) + end)
-                size += len(texts[-1])
-                if size >= 4 * BLOCK_IDS:
-                    yield pa.RecordBatch.from_pylist([pack(number, doc_ids, texts)], schema)
-                    doc_ids, texts, size = [], [], 0
+                size += len(texts[-1]) // 4
+                if size >= BLOCK_IDS:
+                    yield packed(shard, before, doc_ids, texts)
+                    before, doc_ids, texts, size = before + size, [], [], 0
         if doc_ids:
-            yield pa.RecordBatch.from_pylist([pack(number, doc_ids, texts)], schema)
+            yield packed(shard, before, doc_ids, texts)
 
     ordered = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
@@ -147,16 +148,12 @@ def read_documents(files: DataFrame) -> DataFrame:
                      pa.array([zlib.crc32(data[4 * a:4 * b]) for a, b in zip(starts, ends, strict=True)], pa.int64())],
                     names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    # Blocks are few: one for every BLOCK_IDS ids.  Their sizes add up per shard first.
-    sizes = files.select("shard", "block", "n_ids")
+    # One row per shard, of which there are at most `spark.sql.shuffle.partitions`.
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    shards = sizes.groupBy("shard").agg(F.sum("n_ids").alias("held")).select(
+    shards = files.groupBy("shard").agg(F.sum("n_ids").alias("held")).select(
         "shard", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("before"))
-    inside = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    begun = (sizes.withColumn("in_shard", F.coalesce(F.sum("n_ids").over(inside), F.lit(0))).join(shards, "shard")
-             .select("shard", "block", (F.col("before") + F.col("in_shard")).alias("begun")))
-    return (files.join(F.broadcast(begun), ["shard", "block"])
-            .select("begun", "words", "escapes", "doc_ids", "lengths")
+    return (files.join(F.broadcast(shards), "shard")
+            .select((F.col("before") + F.col("in_shard")).alias("begun"), "words", "escapes", "doc_ids", "lengths")
             .mapInArrow(documents, "doc_id long, start long, n_tokens long, ids_crc32 long"))
 
 
