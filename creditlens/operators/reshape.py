@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -112,3 +113,20 @@ def running_total(df: DataFrame, keys: list[str], order: list[str], col: str, ou
 def sort_rows(df: DataFrame, spec: list[tuple[str, bool]]) -> DataFrame:
     """Sort by (column, descending) pairs with nulls last in either direction."""
     return df.orderBy(*[F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_last() for c, desc in spec])
+
+
+def long_form(reports: dict[str, DataFrame], keys: tuple[str, ...] = ()) -> DataFrame:
+    """All values of several reports in one table: report, key, measure, value.
+
+    A row is named by `key`, a JSON object of its texts, dates, flags and the numeric columns
+    listed in `keys`; every other numeric column gives one row with its value.  Null values
+    stay, so each report can be put together again.
+    """
+    parts = []
+    for name, table in reports.items():
+        numeric = [f.name for f in table.schema if isinstance(f.dataType, T.NumericType) and f.name not in keys]
+        named = [c for c in table.columns if c not in numeric]
+        key = F.to_json(F.struct(*named), {"ignoreNullFields": "false"}) if named else F.lit("{}")
+        values = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in numeric])
+        parts.append(table.select(F.lit(name).alias("report"), key.alias("key"), F.inline(values)))
+    return reduce(DataFrame.unionByName, parts)

@@ -14,6 +14,7 @@ from creditlens.operators import merchants as mr
 from creditlens.plans import quality
 from creditlens.plans.quality import exact_ratio_sql as _ratio
 from creditlens.operators.indicators import FINISHED, trade_indicators
+from creditlens.operators.reshape import long_form
 from creditlens.session import materialize
 from creditlens.sources.tables import read_table
 
@@ -196,25 +197,11 @@ def monthly_portfolio_report(lines: DataFrame, merchants: DataFrame, grants: Dat
 
 
 def run_monthly_portfolio_report(spark: SparkSession, root: str) -> DataFrame:
-    """Headline figures of the July 2019 portfolio bundle as one long table (report, measure, value)."""
-    b = monthly_portfolio_report(_lines(spark, root), read_table(spark, root, "merchants"),
-                                 read_table(spark, root, "credit_grants"), read_table(spark, root, "bank_loans"),
-                                 read_table(spark, root, "bank_repayments"), REPORT_MONTH, AS_OF)
-    one_row = ("credit_programme", "order_summary", "order_summary_month", "loan_book_summary")
-    parts = []
-    for name in one_row:
-        df = b[name]
-        parts.append(df.select(F.inline(F.array(*[
-            F.struct(F.lit(name).alias("report"), F.lit(c).alias("measure"), F.col(c).cast("double").alias("value"))
-            for c in df.columns]))))
-    counts = [(name, df) for name, df in b.items() if name not in one_row]
-    for name, df in counts:
-        parts.append(df.agg(F.count("*").cast("double").alias("value")).select(
-            F.lit(name).alias("report"), F.lit("rows").alias("measure"), "value"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """All reports of the July 2019 portfolio bundle as one long table (report, key, measure, value)."""
+    reports = monthly_portfolio_report(
+        _lines(spark, root), read_table(spark, root, "merchants"), read_table(spark, root, "credit_grants"),
+        read_table(spark, root, "bank_loans"), read_table(spark, root, "bank_repayments"), REPORT_MONTH, AS_OF)
+    return long_form(reports, keys=("company_id", "credit_limit", "bin_lo", "bin_hi", "days"))
 
 
 def run_borrower_orders(spark: SparkSession, root: str) -> DataFrame:

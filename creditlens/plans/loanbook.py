@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditlens.operators import cleaning as cl
 from creditlens.operators import loans as ln
+from creditlens.operators.reshape import long_form
 from creditlens.plans.quality import exact_ratio_sql as _ratio
 from creditlens.session import materialize
 from creditlens.sources.tables import read_table
@@ -56,41 +57,12 @@ def loan_book_bundle(loans: DataFrame, repayments: DataFrame, product: str, star
 
 
 def run_loan_book_bundle(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly flows of the bundle for product P001, first half of 2019, in one long table.
+    """The eight tables of product P001 for the first half of 2019 as one long table.
 
-    Rows carry the table name, month, amount lent or repaid, interest and balance;
-    the remaining bundle tables are available from `loan_book_bundle`.
+    Columns: report, key, measure and value; see `long_form`.
     """
-    from pyspark.sql import functions as F
-    b = loan_book_bundle(_loans(spark, root), _repayments(spark, root), BUNDLE_PRODUCT, BUNDLE_START,
-                         BUNDLE_END, BUNDLE_END)
-    parts = [
-        b["disbursements"].select(F.lit("disbursements").alias("table"), "month", F.col("amount"),
-                                  F.col("notes").alias("rows")),
-        b["repayments"].select(F.lit("repayments").alias("table"), "month", F.col("amount"),
-                               F.col("payments").alias("rows")),
-        b["balance"].select(F.lit("balance").alias("table"), "month", F.col("balance").alias("amount"),
-                            F.lit(None).cast("long").alias("rows")),
-        b["interest"].select(F.lit("interest").alias("table"), "month", F.col("interest").alias("amount"),
-                             F.lit(None).cast("long").alias("rows")),
-        b["overdue"].groupBy().agg(F.sum("capital").cast("double").alias("amount"), F.count("*").alias("rows"))
-                    .select(F.lit("overdue").alias("table"), F.lit(None).cast("string").alias("month"), "amount",
-                            "rows"),
-        b["compensation"].groupBy().agg(F.sum("capital").cast("double").alias("amount"),
-                                        F.count("*").alias("rows"))
-                         .select(F.lit("compensation").alias("table"), F.lit(None).cast("string").alias("month"),
-                                 "amount", "rows"),
-        b["term_distribution"].select(F.lit("term_distribution").alias("table"),
-                                      F.col("bin_lo").cast("string").alias("month"),
-                                      F.col("principal").alias("amount"), F.col("notes").alias("rows")),
-        b["detail"].groupBy().agg(F.sum("capital").cast("double").alias("amount"), F.count("*").alias("rows"))
-                   .select(F.lit("detail").alias("table"), F.lit(None).cast("string").alias("month"), "amount",
-                           "rows"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return long_form(loan_book_bundle(_loans(spark, root), _repayments(spark, root), BUNDLE_PRODUCT, BUNDLE_START,
+                                      BUNDLE_END, BUNDLE_END), keys=("bin_lo", "bin_hi"))
 
 
 def run_extract_ledgers(spark: SparkSession, root: str) -> DataFrame:

@@ -86,3 +86,15 @@ def test_scalars_attach_to_every_row_and_are_null_when_empty(spark):
     assert [(r.k, r.total, r.rows) for r in out] == [(1, 8.0, 3), (2, 8.0, 3), (3, 8.0, 3)]
     empty = df.where(F.col("k") > 9).select(F.col("v").alias("total"))
     assert [r.total for r in with_scalars(df, empty).collect()] == [None, None, None]
+
+
+def test_long_form_keeps_every_value_and_its_key(spark):
+    months = spark.createDataFrame([("2019-01", 2, 1.5), (None, 3, None)], "month string, orders long, share double")
+    total = spark.createDataFrame([(7,)], "orders long")
+    bins = spark.createDataFrame([(0.5, 4)], "bin_lo double, merchants int")
+    out = rs.long_form({"months": months, "total": total, "bins": bins}, keys=("bin_lo",))
+    assert out.columns == ["report", "key", "measure", "value"]
+    assert {tuple(r) for r in out.collect()} == {
+        ("months", '{"month":"2019-01"}', "orders", 2.0), ("months", '{"month":"2019-01"}', "share", 1.5),
+        ("months", '{"month":null}', "orders", 3.0), ("months", '{"month":null}', "share", None),
+        ("total", "{}", "orders", 7.0), ("bins", '{"bin_lo":0.5}', "merchants", 4.0)}
