@@ -2,16 +2,17 @@
 
 The lengths of all pieces form a histogram of at most `capacity` bars.  Packing it is a linear
 program over configurations, the ways to fill one sequence.  Multiplicative weights solve
-it: a length's worth falls as its demand is covered, and the next configuration is the most
-valuable one at the current worths, found by a knapsack over the capacity.  The solution is
-rounded down to whole sequences and the remaining pieces go where they fit best.  All of
-this works on the histogram alone; the pieces then look up their places by their rank
-among pieces of the same length.
+it: a length's worth falls exponentially as its demand is covered, and the next configurations
+are the most valuable ones at the current worths, found by a knapsack over the capacity.  Each
+is used a whole number of times, until all pieces are placed.  All of this works on the
+histogram alone; the pieces then look up their places by their rank among pieces of the same
+length.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,95 +28,83 @@ from creditlens.sources.tables import read_table
 SLICES = 256
 
 
-def best_configuration(worth: np.ndarray, capacity: int) -> np.ndarray:
-    """Lengths, repeated where used more than once, of the most valuable filling."""
+def filling_values(worth: np.ndarray) -> np.ndarray:
+    """Value of the best filling of every room up to the capacity; lengths without worth are not used."""
     lengths = np.flatnonzero(worth > 0)
-    values = worth[lengths]
-    best, last = np.zeros(capacity + 1), np.zeros(capacity + 1, np.int64)
-    for room, fit in enumerate(np.searchsorted(lengths, np.arange(capacity + 1), side="right")):
+    values, best = worth[lengths], np.zeros(len(worth))
+    for room, fit in enumerate(np.searchsorted(lengths, np.arange(len(worth)), side="right")):
         if fit:
-            total = values[:fit] + best[room - lengths[:fit]]
-            chosen = total.argmax()
-            best[room], last[room] = total[chosen], lengths[chosen]
-    filling, room = [], capacity
-    while last[room]:
-        filling.append(last[room])
-        room -= last[room]
-    return np.array(filling, np.int64)
+            best[room] = (values[:fit] + best[room - lengths[:fit]]).max()
+    return best
 
 
-def solve_configurations(demand: np.ndarray, rounds: int, eagerness: float = 4.0) -> list[tuple[np.ndarray, float]]:
-    """Configurations and how often to use each, as fractions; no length exceeds its demand.
+def solve_configurations(demand: np.ndarray) -> list[tuple[list[int], int]]:
+    """Configurations and how many sequences get each; together they hold every piece.
 
-    In each round the chosen configuration covers half of what is left of its scarcest length,
-    and the worth of its lengths falls exponentially with the covered part of the demand.
+    A round works out the value of every room once and then fills a sequence around each length
+    still there, longest first, as long pieces are the hardest to place.  A configuration is used
+    until one of its lengths runs out.  One that falls short of its value, because others took
+    what it needed, waits for the next round's values.  The first of a round never waits, so
+    every round uses up a length.
     """
     capacity = len(demand) - 1
-    left = demand.astype(float)
+    left = demand.astype(np.int64)
     size = np.arange(capacity + 1) / capacity
+    size *= 1 + size / capacity
+
+    def worth_of(length: np.ndarray | int) -> np.ndarray:
+        # Long and scarcely covered lengths are worth more, by less than one id a sequence each,
+        # so that a full sequence is preferred to one with a gap.
+        covered = 1 - left[length] / np.maximum(demand[length], 1)
+        return np.where(left[length] > 0, size[length] * np.exp(-covered / capacity), -np.inf)
+
     chosen = []
-    for _ in range(rounds):
-        covered = 1 - left / np.maximum(demand, 1)
-        filling = best_configuration(np.where(left >= 2, size * np.exp(-eagerness * covered / capacity), 0), capacity)
-        if not len(filling):
-            break
-        lengths, times = np.unique(filling, return_counts=True)
-        amount = (left[lengths] / times).min()
-        amount = amount / 2 if amount >= 2 else amount
-        left[lengths] -= times * amount
-        chosen.append((filling, amount))
+    while left.any():
+        price = worth_of(np.arange(capacity + 1))
+        best, worth, first = filling_values(price), price.copy(), True
+        for longest in np.flatnonzero(left)[::-1].tolist():
+            if not left[longest]:
+                continue
+            filling, held, room, length = [], Counter(), capacity, longest
+            while True:
+                filling.append(length)
+                held[length] += 1
+                room -= length
+                if held[length] == left[length]:
+                    worth[length] = -np.inf
+                values = worth[room:0:-1] + best[:room]
+                if not room or values.max() == -np.inf:
+                    break
+                length = room - int(values.argmax())
+            value = sum(price[n] * times for n, times in held.items())
+            if first or value >= price[longest] + best[capacity - longest] - 1.5 / capacity:
+                count = min(int(left[n]) // times for n, times in held.items())
+                for n, times in held.items():
+                    left[n] -= times * count
+                chosen.append((filling, count))
+                first = False
+            for n in held:
+                worth[n] = worth_of(n)
     return chosen
 
 
-def plan_sequences(demand: np.ndarray, rounds: int = 400) -> np.ndarray:
+def plan_sequences(demand: np.ndarray) -> np.ndarray:
     """Place every piece of a length histogram.
 
     Returns rows (length, first rank, first sequence, sequences, offset), sorted: the pieces of
     `length` with ranks from `first rank` on go to `sequences` consecutive sequences,
     at `offset` each.  The number of rows depends on the capacity, not on the pieces.
     """
-    capacity = len(demand) - 1
-    left = demand.astype(np.int64).copy()
-    rank = np.zeros(capacity + 1, np.int64)
+    rank = [0] * len(demand)
     rows: list[tuple[int, int, int, int, int]] = []
-    # Groups of consecutive sequences with equal content, by free room.
-    free: list[list[tuple[int, int]]] = [[] for _ in range(capacity + 1)]
     used = 0
-
-    def put(length: int, first: int, count: int, offset: int) -> None:
-        rows.append((length, int(rank[length]), first, count, offset))
-        rank[length] += count
-        left[length] -= count
-
-    for filling, amount in solve_configurations(demand, rounds):
-        lengths, times = np.unique(filling, return_counts=True)
-        count = int(min(np.floor(amount + 1e-9), (left[lengths] // times).min()))
-        if count < 1:
-            continue
+    for filling, count in solve_configurations(demand):
         offset = 0
-        for length in filling.tolist():
-            put(length, used, count, offset)
+        for length in filling:
+            rows.append((length, rank[length], used, count, offset))
+            rank[length] += count
             offset += length
-        free[capacity - offset].append((used, count))
         used += count
-
-    open_ = np.array([bool(groups) for groups in free])
-    for length in range(capacity, 0, -1):
-        while left[length]:
-            need = int(left[length])
-            fits = np.flatnonzero(open_[length:])
-            if len(fits):
-                room = length + int(fits[0])
-                first, count = free[room].pop()
-            else:
-                room, first, count = capacity, used, -(-need // (capacity // length))
-                used += count
-            taken = min(count, need)
-            if taken < count:
-                free[room].append((first + taken, count - taken))
-            put(length, first, taken, capacity - room)
-            free[room - length].append((first, taken))
-            open_[room], open_[room - length] = bool(free[room]), True
     return np.array(sorted(rows), np.int64).reshape(-1, 5)
 
 
