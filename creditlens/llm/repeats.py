@@ -9,7 +9,8 @@ A byte goes if it lies in a string of `length` bytes that also starts somewhere
    transform of their texts, the anchor being one symbol.  Starting from single symbols,
    all intervals of equal strings are extended backward at once, breadth first.  The level at
    which two neighbours part is the length of their common prefix, so prefixes come out by
-   increasing length, and the search stops at the window's length.
+   increasing length, and the search stops at the window's length.  Where very many stretches
+   share an anchor, the hashes of their single windows are counted instead, across all tasks.
 3. The repeated windows of a document are joined and cut out of its text.
 """
 
@@ -29,6 +30,8 @@ from creditlens.sources.tables import read_table
 
 #: Symbols whose transform is built at once.
 BLOCK_SYMBOLS = 1 << 20
+#: Differing stretches of one anchor that are compared in one task; larger groups are counted by window.
+MOST_TOGETHER = 2000
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -134,6 +137,19 @@ def compare_stretches(groups: np.ndarray, lefts: list[bytes], rights: list[bytes
             for b, left, right in zip(begins, lefts, rights, strict=True)]
 
 
+def hash_windows(left: bytes, right: bytes, width: int) -> np.ndarray:
+    """Hash of each window of a stretch, given the bytes left and right of its anchor.
+
+    Windows with the same anchor are equal if their other bytes and the anchor's place are.
+    """
+    data = np.frombuffer(left + right, np.uint8)
+    up, down = _powers(21)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(BYTE_CODES[data] * up[:len(data)], out=sums[1:])
+    start = np.arange(len(data) + 2 - width)
+    return mix((sums[start + width - 1] - sums[start]) * down[start] + mix((len(left) - start + 1).astype(np.uint64)))
+
+
 def ranges(flags: np.ndarray) -> tuple[list[int], list[int]]:
     """First and last places of the runs of set flags."""
     edges = np.diff(np.concatenate([[0], flags.astype(np.int8), [0]]))
@@ -150,13 +166,15 @@ def cut_ranges(text: bytes, starts: list[tuple[int, int]], length: int) -> tuple
     return np.frombuffer(text, np.uint8)[~gone].tobytes(), len(ranges(gone)[0])
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, anchor: int = 250) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, anchor: int = 250,
+                   most_together: int = MOST_TOGETHER) -> DataFrame:
     """Cut every repeated string of `length` bytes out of documents (`doc_id`, `text`).
 
     Returns doc_id, text_bytes (UTF-8, what is left), n_bytes (before), n_removed and n_spans
     (maximal removed runs).  Matches may overlap, never cross documents, and are judged on
     the input: all copies go, the first one too.  A null text counts as empty.  Document ids
-    are distinct; other columns are ignored.
+    are distinct; other columns are ignored.  `most_together` bounds the work of a task and does
+    not change the result.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     width = length - anchor + 1
@@ -187,9 +205,21 @@ def remove_repeats(docs: DataFrame, length: int = 400, anchor: int = 250) -> Dat
             for text, wanted in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 data = text.encode()
                 out += [{"anchor": w["anchor"], "whole": w["whole"], "left": data[w["first"]:w["at"]],
-                         "right": data[w["at"] + anchor:w["last"] + length]} for w in wanted]
+                         "right": data[w["at"] + anchor:w["last"] + length], "many": w["many"]} for w in wanted]
             yield pa.RecordBatch.from_pylist(out, pa.schema(
-                [("anchor", pa.int64()), ("whole", pa.int64()), ("left", pa.binary()), ("right", pa.binary())]))
+                [("anchor", pa.int64()), ("whole", pa.int64()), ("left", pa.binary()), ("right", pa.binary()),
+                 ("many", pa.bool_())]))
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                keys, wholes, lefts, rights = (c.slice(at, 1000) for c in batch.columns)
+                found = [hash_windows(*sides, width) for sides in zip(lefts.to_pylist(), rights.to_pylist(), strict=True)]
+                sizes = [len(f) for f in found]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(keys.to_numpy(), sizes)), pa.array(np.repeat(wholes.to_numpy(), sizes)),
+                     pa.array(np.concatenate([np.arange(n, dtype=np.int32) for n in sizes])),
+                     pa.array(np.concatenate(found).astype(np.int64))], names=["anchor", "whole", "place", "window"])
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -213,13 +243,29 @@ def remove_repeats(docs: DataFrame, length: int = 400, anchor: int = 250) -> Dat
         if held:
             yield work()
 
-    wanted = (kinds.where("kinds > 1").select("anchor", "whole", "one.*").groupBy("doc_id")
-              .agg(F.collect_list(F.struct("anchor", "whole", "first", "last", "at")).alias("wanted")))
-    partial = (rows.join(wanted, "doc_id").select("text", "wanted")
-               .mapInArrow(sliced, "anchor long, whole long, left binary, right binary")
-               .repartition("anchor").sortWithinPartitions("anchor")
-               .mapInArrow(compared, "anchor long, whole long, begin array<int>, end array<int>")
-               .where("size(begin) > 0"))
+    many = F.col("kinds") > most_together
+    wanted = (kinds.where("kinds > 1").select("anchor", "whole", "one.*", many.alias("many")).groupBy("doc_id")
+              .agg(F.collect_list(F.struct("anchor", "whole", "first", "last", "at", "many")).alias("wanted")))
+    sides = (rows.join(wanted, "doc_id").select("text", "wanted")
+             .mapInArrow(sliced, "anchor long, whole long, left binary, right binary, many boolean"))
+    counted = not kinds.where(many).isEmpty()
+    if counted:
+        sides = materialize(sides, "stretch-sides")
+    partial = (sides.where("not many").drop("many").repartition("anchor").sortWithinPartitions("anchor")
+               .mapInArrow(compared, "anchor long, whole long, begin array<int>, end array<int>"))
+    if counted:
+        # Only windows that occur once lead back to their stretch, so a common one never gathers its stretches.
+        alone = (sides.where("many").drop("many")
+                 .mapInArrow(hashed, "anchor long, whole long, place int, window long")
+                 .groupBy("anchor", "window").agg(F.count("*").alias("times"), F.min("whole").alias("whole"),
+                                                  F.min("place").alias("place"))
+                 .where("times = 1").groupBy("anchor", "whole").agg(F.collect_list("place").alias("alone")))
+        partial = partial.unionByName(
+            kinds.where(many & (F.col("times") == 1)).select("anchor", "whole", F.expr("one.last - one.first").alias("reach"))
+            .join(alone, ["anchor", "whole"], "left")
+            .withColumn("begin", F.expr("array_except(sequence(0, reach), coalesce(alone, cast(array() as array<int>)))"))
+            .select("anchor", "whole", "begin", F.col("begin").alias("end")))
+    partial = partial.where("size(begin) > 0")
     spans = (kinds.where("times > 1").select("anchor", "whole", F.lit(None).cast("array<int>").alias("begin"),
                                              F.lit(None).cast("array<int>").alias("end"))
              .unionByName(partial.join(kinds.where("times = 1").select("anchor", "whole"), ["anchor", "whole"])))
