@@ -27,8 +27,8 @@ WORDS = ("about|after|ation|build|class|config|content|data|default|email|error|
          "index|info|ing|item|label|level|line|link|list|local|main|message|model|name|null|number|object|page|path|"
          "test|text|that|the|this|time|type|user|value|version|with|word")
 #: What is set under a credential's name (groups 1 and 2), or a token with a digit or an issuer's prefix (3).
-CANDIDATE = (r"((?i:password|passwd|secret|token|api_?key)[ ]?[=:][ ]?[\"']?)([^\s\"'<>]{6,})"
-             r"|(?<![A-Za-z0-9+/_-])((?=[A-Za-z+/_-]{0,40}[0-9]|AKIA|ASIA)[A-Za-z0-9+/_-]{12,}=*)")
+CANDIDATE = (rf"((?i:{CREDENTIAL})[\"']?[ \t]*[=:][ \t]*[\"']?|(?i:bearer)[ \t]+(?=[^\s\"'<>0-9]*[0-9]))([^\s\"'<>]{{6,}})"
+             r"|(?<![A-Za-z0-9+/_-])((?=[A-Za-z+/_-]*+[0-9]|AKIA|ASIA)[A-Za-z0-9+/_-]{12,}=*)")
 MARK = "\x01"
 NEAR = 40
 
@@ -42,7 +42,7 @@ FEATURES = {
     "f_path": "regexp_count(value, '/') + cast(rlike(before, '[./~]$|://[^ ]*$') as int)",
     "f_named": f"cast(rlike(lower(before), '({CREDENTIAL})[^a-z]*$') as int)",
     "f_harmless": f"cast(rlike(lower(concat(before, ' ', after)), '({HARMLESS})') as int)",
-    "f_set": "cast(rlike(before, '[=:] ?.?$') as int)",
+    "f_set": "cast(rlike(before, '[=:][ \t]*.?$') as int)",
     "f_issued": "cast(rlike(value, '^(AKIA|ASIA|ghp_|gho_|sk-|sk_live_|xox[a-z]-|AIza|glpat-)') as int)",
 }
 
