@@ -39,7 +39,9 @@ class WordEncoder(dict):
     def __init__(self, path: str, room: int = 600_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True      # their names in a text are ordinary text
+        added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        # Names of added tokens, which stand for one id wherever they occur; texts with them are encoded whole.
+        self.added = re.compile("|".join(added) or r"(?!)", re.IGNORECASE)
         self.room, self.older = room, {}
         normalizer = self.tokenizer.normalizer
         self.lowers = normalizer is not None and normalizer.normalize_str("A") == "a"
@@ -70,7 +72,7 @@ class WordEncoder(dict):
         """All ids of a text; none for null."""
         if not text:
             return b""
-        if RARE_SPACE.search(text):
+        if RARE_SPACE.search(text) or self.added.search(text):
             return self.ids(text)
         return b"".join(map(self.__getitem__, PART.findall(text)))
 
