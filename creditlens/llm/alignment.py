@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.llm.tokens import tokenizer_file
+from creditlens.llm.words import spread
 from creditlens.session import materialize
 from creditlens.sources.tables import read_table
 
@@ -108,12 +109,6 @@ def worker_tokenizers(first: str, second: str) -> Tokenizers:
     return Tokenizers(first, second)
 
 
-def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The numbers starts[i] .. starts[i] + sizes[i] - 1 of every i, one after another."""
-    ends = np.cumsum(sizes)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
-
-
 def group_links(a: np.ndarray, b: np.ndarray, starts_a: np.ndarray, sizes_a: np.ndarray, starts_b: np.ndarray,
                 sizes_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct linked pairs (a + b) over all groups, and how often each is linked.
