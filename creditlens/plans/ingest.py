@@ -2,10 +2,12 @@
 
 Order lines are de-duplicated (identical rows kept once) and written partitioned by
 order month, so that reports reading a date range prune whole folders.  Lines
-without an order time cannot be placed in a month; they go to a quarantine table
-instead of being dropped.  A further extract is merged into the months it touches: newer
-versions of a line replace older ones and all other lines stay, so loading an extract twice,
-or several in another order, gives the same table.
+without an order time cannot be placed in a month; they form a partition of their own, the
+quarantine, instead of being dropped.  A further extract is merged into the partitions it
+touches: those that its lines belong to, and those where earlier versions of them stand.  A
+newer version replaces the older one wherever that is, so a line that changes month, gets its
+date late or loses it stands in one place only.  Loading an extract twice, or several in
+another order, gives the same table.
 
 Company extracts arrive in overlapping batches; the current record of a company is
 its row from the earliest batch, with the registration time parsed from whichever
@@ -20,8 +22,9 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from creditlens.operators.cleaning import company_records
 from creditlens.session import checkpoint_root, materialize
@@ -37,6 +40,9 @@ COMPANY_COLUMNS = ("company_id", "company_name", "city_name", "certificate_num",
 
 # Partition column of the clean line table.
 MONTH_PARTITION = "order_month"
+# Partition of the lines without an order time.
+UNDATED = "undated"
+LINE_KEY = ("order_id", "line_no")
 # Date of the extract that a stored line comes from.
 EXTRACT_DATE = "extract_date"
 
@@ -47,70 +53,79 @@ EXTRACT_DAY = dt.date(2019, 8, 1)
 
 @dataclass(frozen=True)
 class IngestPaths:
+    """Where an ingest wrote its table, and the rows that need a look."""
+
     table: str
     rejects: str
 
 
-def split_trade_lines(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean, quarantine): distinct rows with an order time, and distinct rows without one.
-
-    Nothing else is filtered; text is kept exactly as stored.
-    """
-    rows = raw.select(*TRADE_LINE_COLUMNS).distinct()
-    return rows.where(F.col("order_time").isNotNull()), rows.where(F.col("order_time").isNull())
-
-
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+def _stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
     """The Parquet table at `path`, or None where nothing has been written yet."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as missing:
-        if missing.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        if missing.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
 
 
 def latest_versions(lines: DataFrame) -> DataFrame:
-    """Each line once, with all values from its latest-dated extract."""
-    others = [c for c in lines.columns if c not in ("order_id", "line_no", EXTRACT_DATE)]
+    """Each line once, with all values from its latest-dated extract.
+
+    Rows without an order or line number cannot be told to be versions of each other; of them
+    only identical ones count once.
+    """
+    others = [c for c in lines.columns if c not in (*LINE_KEY, EXTRACT_DATE)]
+    unkeyed = F.when(F.col("order_id").isNull() | F.col("line_no").isNull(), F.struct(*others))
     newest = F.max(F.struct(EXTRACT_DATE, *others)).alias("newest")
-    return lines.groupBy("order_id", "line_no").agg(newest).select("order_id", "line_no", "newest.*")
+    return lines.groupBy(*LINE_KEY, unkeyed.alias("_row")).agg(newest).select(*LINE_KEY, "newest.*")
 
 
 def write_trade_lines(raw: DataFrame, out_dir: str, extract_date: dt.date) -> IngestPaths:
-    """Merge an extract into the clean line table (partitioned by order month) and the quarantine.
+    """Merge an extract into the line table, partitioned by order month, with undated lines apart.
 
-    Lines of earlier extracts stay.  Where extracts share a line, the latest-dated one wins,
-    whatever the order in which they are loaded.  Only the months that the extract
-    touches are read and written again; an order keeps its month in all extracts.
+    Where extracts share a line, all its values come from the latest-dated one, whatever the
+    order in which they are loaded.  The key columns of the history tell where earlier versions
+    stand; only those partitions and the extract's own are read in full and written again, in
+    one job that replaces them together at its end.  A partition that loses its last line is
+    emptied afterwards.  If a run dies in between, loading the extract again mends the table.
     """
     spark = raw.sparkSession
-    clean, quarantine = (rows.withColumn(EXTRACT_DATE, F.lit(extract_date)) for rows in split_trade_lines(raw))
-    clean = clean.withColumn(MONTH_PARTITION, F.date_format("order_time", "yyyy-MM"))
-    base = out_dir.rstrip("/")
-    table, rejects = f"{base}/trade_lines", f"{base}/trade_lines_quarantine"
-    before, quarantined = _stored(spark, table), _stored(spark, rejects)
+    table = f"{out_dir.rstrip('/')}/trade_lines"
+    month = F.coalesce(F.date_format("order_time", "yyyy-MM"), F.lit(UNDATED))
+    lines = (raw.select(*TRADE_LINE_COLUMNS).distinct()
+             .withColumn(EXTRACT_DATE, F.lit(extract_date)).withColumn(MONTH_PARTITION, month))
+    schema = StructType([StructField(f.name, f.dataType) for f in lines.schema])
+    before = _stored(spark, table, schema)
+    touched = {UNDATED}
     if before is not None:
-        months = [r[0] for r in clean.select(MONTH_PARTITION).distinct().collect()]
-        # The partition column is read back with an inferred type.
-        month = F.date_format("order_time", "yyyy-MM")
-        kept = before.where(F.col(MONTH_PARTITION).cast("string").isin(months)).withColumn(MONTH_PARTITION, month)
-        clean = clean.unionByName(kept)
-    if quarantined is not None:
-        quarantine = quarantine.unionByName(quarantined)
-    # Saved first, because a table cannot be read while it is being replaced.
-    clean = materialize(latest_versions(clean), "merged-lines")
-    quarantine = materialize(latest_versions(quarantine), "merged-quarantine")
-    (clean.repartitionByRange(MONTH_PARTITION, "order_id")
-          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-          .partitionBy(MONTH_PARTITION).parquet(table))
-    quarantine.write.mode("overwrite").parquet(rejects)
-    return IngestPaths(table, rejects)
+        lines = materialize(lines, "extract")
+        # Files hold ranges of order numbers, so this range spares most of the history.
+        low, high, months = lines.agg(F.min("order_id"), F.max("order_id"), F.collect_set(MONTH_PARTITION)).first()
+        held = (before.where(F.col("order_id").between(low, high)).select(MONTH_PARTITION, *LINE_KEY)
+                .join(lines.select(*LINE_KEY), list(LINE_KEY), "left_semi").select(MONTH_PARTITION).distinct())
+        touched = {*months, *(r[0] for r in held.collect())}
+        lines = lines.unionByName(before.where(F.col(MONTH_PARTITION).isin(*touched)))
+    written = Observation()
+    (latest_versions(lines.drop(MONTH_PARTITION)).withColumn(MONTH_PARTITION, month)
+     .observe(written, F.collect_set(MONTH_PARTITION).alias("months"))
+     .repartitionByRange(MONTH_PARTITION, "order_id")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH_PARTITION).parquet(table))
+    nothing = spark.createDataFrame([], StructType([f for f in schema if f.name != MONTH_PARTITION]))
+    for emptied in sorted(touched - set(written.get["months"])):
+        nothing.write.mode("overwrite").parquet(f"{table}/{MONTH_PARTITION}={emptied}")
+    return IngestPaths(table, f"{table}/{MONTH_PARTITION}={UNDATED}")
+
+
+def read_order_months(spark: SparkSession, table: str) -> DataFrame:
+    """The dated lines of the line table with the month each is filed under, as yyyy-MM."""
+    lines = spark.read.parquet(table)
+    return lines.where(F.col(MONTH_PARTITION) != UNDATED)
 
 
 def read_clean_lines(spark: SparkSession, table: str) -> DataFrame:
-    """The clean line table with its columns in their stored order (partition column dropped)."""
-    return spark.read.parquet(table).select(*TRADE_LINE_COLUMNS)
+    """The dated lines of the line table with their columns in stored order (partition column dropped)."""
+    return read_order_months(spark, table).select(*TRADE_LINE_COLUMNS)
 
 
 def unparsed_register_times(merchants: DataFrame) -> DataFrame:

@@ -36,6 +36,36 @@ def test_extracts_merge_alike_in_every_order(spark, data_root, tmp_path):
         assert kept.count() == undated.count() and kept.exceptAll(undated).isEmpty()
 
 
+def test_a_line_stands_in_one_month_whatever_the_order(spark, data_root, tmp_path):
+    """Lines move to another month, get their date late or lose it; June loses all its lines."""
+    plain = read_table(spark, os.path.join(data_root, "sf0.001"), "trade_lines").limit(300).persist()
+    kind = F.col("order_id") % 4
+
+    def dated(*times):
+        time = F.when(kind == 0, times[0]).when(kind == 1, times[1]).when(kind == 2, times[2]).otherwise(F.lit("2019-05-02"))
+        return plain.withColumn("order_time", time.cast("timestamp_ntz"))
+
+    first = dated(F.lit("2019-06-01"), F.lit(None), F.lit("2019-04-01"))
+    second = dated(F.lit("2019-07-01"), F.lit("2019-04-09"), F.lit(None)).where(kind < 3)
+    third = dated(F.lit("2019-08-01"), F.lit("2019-04-09"), F.lit(None)).where(kind == 0)
+    extracts = {dt.date(2019, 6, 30): first, dt.date(2019, 7, 31): second, dt.date(2019, 8, 31): third}
+    want = third.unionByName(second.where(kind > 0)).unionByName(first.where(kind == 3)).distinct()
+    for i, days in enumerate([*itertools.permutations(extracts), [*extracts, *extracts]]):
+        for day in days:
+            paths = ingest.write_trade_lines(extracts[day], str(tmp_path / str(i)), day)
+        stored = spark.read.parquet(paths.table)
+        assert stored.count() == want.count() and stored.select(*want.columns).exceptAll(want).isEmpty()
+        months = {r[0]: r[1] for r in stored.groupBy("order_month").agg(F.min(kind)).collect()}
+        assert months == {"2019-08": 0, "2019-04": 1, "undated": 2, "2019-05": 3}
+
+
+def test_lines_without_a_number_are_kept_apart(spark, data_root, tmp_path):
+    lines = read_table(spark, os.path.join(data_root, "sf0.001"), "trade_lines").distinct().limit(50).withColumn("line_no", F.lit(None).cast("int"))
+    for day in (1, 2):
+        paths = ingest.write_trade_lines(lines, str(tmp_path), dt.date(2019, 8, day))
+    assert spark.read.parquet(paths.table).count() == 50
+
+
 def test_an_order_is_formed_from_all_its_lines(spark):
     rows = [(1, 1, 7, DAY, 10, "a"), (1, 2, None, DAY, 5, "a"), (1, 2, None, DAY, 5, "a"), (2, 1, 8, DAY, 1, "a")]
     grants = spark.createDataFrame([(7, "p"), (8, "q")], "company_id long, id_no string")
