@@ -41,28 +41,23 @@ def _gap_units(prev: Column, cur: Column, kind: str, digits: int | None) -> tupl
     return F.rint(micros / F.lit(MICROS_PER_DAY) * F.lit(scale)).cast(UNITS), scale
 
 
-def _square(c: str) -> Column:
-    return F.col(c).cast("double") * F.col(c).cast("double")
+def square(c: str | Column) -> Column:
+    c = F.col(c) if isinstance(c, str) else c
+    return c.cast("double") * c.cast("double")
 
 
-def gap_statistics(events: DataFrame, keys: list[str], ts: str, kind: str = "timestamp",
-                   gap_digits: int | None = None, distinct_by: list[str] | None = None,
-                   bucket_unit: str | None = None) -> DataFrame:
-    """Per key: number of gaps, mean, sample deviation, max and min gap, in days.
+def linked_buckets(events: DataFrame, keys: list[str], ts: str, bucket: Column, kind: str = "timestamp",
+                   gap_digits: int | None = None, distinct_by: list[str] | None = None) -> DataFrame:
+    """One row per key and time bucket `_b`, an expression over the event time `_t`.
 
-    `kind` is 'timestamp' (fractional days) or 'date' (whole days).  With
-    `gap_digits`, each gap is rounded (ties to even) before the statistics.  With
-    `distinct_by`, events equal in keys, time and those columns count once.
-    `bucket_unit` is the width of a sort partition: an hour for timestamps and a month
-    for dates by default.  Keys with a single event have no row.
+    `_n`, `_s1`, `_s2`, `_mx` and `_mn` are the number, sum, sum of squares, largest and smallest of
+    the gaps inside the bucket, in units; `_a` is the gap to the bucket `_before` it, if any.
     """
     t = F.col("_t")
-    bucket = F.date_trunc(bucket_unit or "hour", t) if kind == "timestamp" else F.trunc(t, bucket_unit or "month")
     ids = list(distinct_by or [])
 
     def gap(prev: Column, cur: Column) -> Column:
         return _gap_units(prev, cur, kind, gap_digits)[0]
-    per_day = _gap_units(F.col("_t"), F.col("_t"), kind, gap_digits)[1]
 
     ev = events.select(*keys, *ids, F.col(ts).alias("_t")).where(t.isNotNull()).withColumn("_b", bucket)
     in_bucket = Window.partitionBy(*keys, "_b").orderBy("_t", *ids)
@@ -74,27 +69,51 @@ def gap_statistics(events: DataFrame, keys: list[str], ts: str, kind: str = "tim
               .where(~F.col("_repeat")).drop("_repeat"))
     x = x.withColumn("_g", gap(F.col("_prev"), t))
     buckets = x.groupBy(*keys, "_b").agg(
-        F.count("_g").alias("_n"), F.sum("_g").alias("_s1"), F.sum(_square("_g")).alias("_s2"),
+        F.count("_g").alias("_n"), F.sum("_g").alias("_s1"), F.sum(square("_g")).alias("_s2"),
         F.max("_g").alias("_mx"), F.min("_g").alias("_mn"),
         F.min("_t").alias("_first"), F.max("_t").alias("_last"))
-
     # At most one row per key and bucket: this window is bounded by the time span.
     over_key = Window.partitionBy(*keys).orderBy("_b")
-    linked = buckets.withColumn("_a", gap(F.lag("_last").over(over_key), F.col("_first")))
-    merged = linked.groupBy(*keys).agg(
-        (F.sum("_n") + F.count("_a")).alias("gaps"),
-        (F.coalesce(F.sum("_s1"), F.lit(0)) + F.coalesce(F.sum("_a"), F.lit(0))).alias("_S1"),
-        (F.coalesce(F.sum("_s2"), F.lit(0.0)) + F.coalesce(F.sum(_square("_a")), F.lit(0.0))).alias("_S2"),
-        F.greatest(F.max("_mx"), F.max("_a")).alias("_max"),
-        F.least(F.min("_mn"), F.min("_a")).alias("_min"))
+    return (buckets.withColumn("_a", gap(F.lag("_last").over(over_key), F.col("_first")))
+            .withColumn("_before", F.lag("_b").over(over_key)))
+
+
+def gap_sums(link: Column) -> list[Column]:
+    """Aggregates that merge bucket rows; `link` is the gap to the previous bucket where it counts."""
+    zero = F.lit(0)
+    return [(F.sum("_n") + F.count(link)).alias("gaps"),
+            (F.coalesce(F.sum("_s1"), zero) + F.coalesce(F.sum(link), zero)).alias("_S1"),
+            (F.coalesce(F.sum("_s2"), F.lit(0.0)) + F.coalesce(F.sum(square(link)), F.lit(0.0))).alias("_S2"),
+            F.greatest(F.max("_mx"), F.max(link)).alias("_max"),
+            F.least(F.min("_mn"), F.min(link)).alias("_min")]
+
+
+def gap_measures(per_day: float) -> list[Column]:
+    """Mean, sample deviation, largest and smallest gap in days, from the sums of `gap_sums`."""
     n = F.col("gaps")
     unit = F.lit(per_day)
     # The sums are exact; their combination loses only double rounding of the result.
     s1, s2 = F.col("_S1").cast("double"), F.col("_S2").cast("double")
     var = F.try_divide(s2 - F.try_divide(s1 * s1, n), n - F.lit(1))
-    return merged.where(n > 0).select(
-        *keys, "gaps",
-        (F.try_divide(s1, n) / unit).alias("gap_mean"),
-        F.when(n > 1, F.sqrt(F.greatest(var, F.lit(0.0))) / unit).alias("gap_std"),
-        (F.col("_max").cast("double") / unit).alias("gap_max"),
-        (F.col("_min").cast("double") / unit).alias("gap_min"))
+    return [(F.try_divide(s1, n) / unit).alias("gap_mean"),
+            F.when(n > 1, F.sqrt(F.greatest(var, F.lit(0.0))) / unit).alias("gap_std"),
+            (F.col("_max").cast("double") / unit).alias("gap_max"),
+            (F.col("_min").cast("double") / unit).alias("gap_min")]
+
+
+def gap_statistics(events: DataFrame, keys: list[str], ts: str, kind: str = "timestamp",
+                   gap_digits: int | None = None, distinct_by: list[str] | None = None,
+                   bucket_unit: str | None = None) -> DataFrame:
+    """Per key: number of gaps, mean, sample deviation, max and min gap, in days.
+
+    `kind` is 'timestamp' (fractional days) or 'date' (whole days).  With
+    `gap_digits`, each gap is rounded (ties to even) before the statistics.  With
+    `distinct_by`, events equal in keys, time and those columns count once.
+    `bucket_unit` is the width of a sort partition: an hour for timestamps and a month
+    for dates by default.  Keys with a single event have no row.
+    """
+    t = F.col("_t")
+    bucket = F.date_trunc(bucket_unit or "hour", t) if kind == "timestamp" else F.trunc(t, bucket_unit or "month")
+    linked = linked_buckets(events, keys, ts, bucket, kind, gap_digits, distinct_by)
+    merged = linked.groupBy(*keys).agg(*gap_sums(F.col("_a")))
+    return merged.where("gaps > 0").select(*keys, "gaps", *gap_measures(_gap_units(t, t, kind, gap_digits)[1]))

@@ -74,7 +74,7 @@ BUYER = IndicatorOptions()
 SELLER = IndicatorOptions(missing_gap=None)
 
 
-def _aggregates(groups: set[str], opts: IndicatorOptions, anchor: dt.datetime | None):
+def aggregates(groups: set[str], opts: IndicatorOptions, anchor: dt.datetime | None):
     st = F.col("order_status")
     t = F.col("order_time")
     pay = F.col("pay_amt")
@@ -124,7 +124,7 @@ def _aggregates(groups: set[str], opts: IndicatorOptions, anchor: dt.datetime |
     return aggs
 
 
-def _finals(groups: set[str]) -> list[Column]:
+def finals(groups: set[str]) -> list[Column]:
     out: list[Column] = []
     zero = F.lit(0.0)
     if "span" in groups:
@@ -176,11 +176,11 @@ def trade_indicators(lines: DataFrame, keys: list[str] | str = "company_id",
     anchor_dt = as_datetime(anchor) if anchor is not None else None
     keyed = lines.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
 
-    aggs = _aggregates(groups, options, anchor_dt)
+    aggs = aggregates(groups, options, anchor_dt)
     result = None
     if aggs:
         agg = keyed.groupBy(*keys).agg(*[c.alias(n) for n, c in aggs.items()])
-        result = agg.select(*keys, *_finals(groups))
+        result = agg.select(*keys, *finals(groups))
     if "gaps" in groups:
         stats = _order_gap_indicators(keyed, keys, options)
         if result is None:

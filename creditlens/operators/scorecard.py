@@ -92,10 +92,15 @@ def running_bounds(bounds: DataFrame, indicators: DataFrame, weights: list[Weigh
 
 def bounds_row(bounds: DataFrame, names: list[str]) -> DataFrame:
     """Pivot the long bounds table into one row with `<name>__min/max/avg` columns."""
+    return bounds_rows(bounds, names, [])
+
+
+def bounds_rows(bounds: DataFrame, names: list[str], key_cols: list[str]) -> DataFrame:
+    """Pivot a long bounds table that has bounds per key into one such row for each key."""
     b = bounds.where(F.col("index_name").isin(names))
-    row = b.groupBy().pivot("index_name", names).agg(
+    row = b.groupBy(*key_cols).pivot("index_name", names).agg(
         F.first("min").alias("min"), F.first("max").alias("max"), F.first("avg").alias("avg"))
-    return row.select(*[F.col(f"{n}_{s}").alias(f"{n}__{s}") for n in names for s in ("min", "max", "avg")])
+    return row.select(*key_cols, *[F.col(f"{n}_{s}").alias(f"{n}__{s}") for n in names for s in ("min", "max", "avg")])
 
 
 # --------------------------------------------------------- normalisation ----
@@ -126,16 +131,17 @@ def normalize(indicators: DataFrame, bounds_one_row: DataFrame, weights: list[We
 
     Null indicators count as 0.  Output: key_cols and one `n_<name>` column per weight.
     """
-    used = [w for w in weights if w.direction in directions]
     # Three bounds per indicator make a wide row; one scalar subquery per column would cost
     # more to plan and run than streaming every row past the single broadcast bounds row.
     j = indicators.crossJoin(F.broadcast(bounds_one_row))
-    cols = []
-    for w in used:
-        x = F.coalesce(to_double(w.name), F.lit(0.0))
-        cols.append(_normalized(x, F.col(f"{w.name}__min"), F.col(f"{w.name}__max"),
-                                F.col(f"{w.name}__avg"), w.direction, digits, equal).alias(f"n_{w.name}"))
-    return j.select(*key_cols, *cols)
+    return j.select(*key_cols, *normalized_columns([w for w in weights if w.direction in directions], digits, equal))
+
+
+def normalized_columns(weights: list[Weight], digits: int | None = 4,
+                       equal: dict[str, float] = EQUAL_BOUNDS) -> list[Column]:
+    """One `n_<name>` column per weight, for rows that hold each indicator beside its bounds."""
+    return [_normalized(F.coalesce(to_double(w.name), F.lit(0.0)), F.col(f"{w.name}__min"), F.col(f"{w.name}__max"),
+                        F.col(f"{w.name}__avg"), w.direction, digits, equal).alias(f"n_{w.name}") for w in weights]
 
 
 def exact_mean(x) -> Column:

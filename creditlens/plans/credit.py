@@ -18,12 +18,16 @@ from creditlens.functions.policy import (
 )
 from creditlens.operators import indicators as ind
 from creditlens.operators import scorecard as sc
-from creditlens.session import materialize
+from creditlens.plans.calibration import Calibration, publish_calibration
+from creditlens.plans.ingest import run_folder
 from creditlens.plans.quality import exact_ratio_sql
+from creditlens.session import materialize
 from creditlens.sources.tables import read_table
 
 # Reporting as-of date of the ledgers (midnight), used when a job is not given one.
 DEFAULT_AS_OF = dt.date(2019, 8, 1)
+# Day of the calibration before that.
+PREVIOUS_AS_OF = dt.date(2019, 7, 1)
 CALIBRATION_YEARS = 2
 
 # Indicators the approval rule reads: monthly purchase and sale amounts.
@@ -63,7 +67,23 @@ def population_weighted_score(lines: DataFrame, weights: list[Weight], as_of,
 def score_population(lines: DataFrame, weights: list[Weight], bands, as_of,
                      clamp: str = "clamp100") -> DataFrame:
     """Whole population scorecard: score, rank, clamp, band grade, ceiling, limit, decision."""
-    scored = population_weighted_score(lines, weights, as_of, extra=(BUY_AMOUNT, SALE_AMOUNT))
+    return decide_scores(population_weighted_score(lines, weights, as_of, extra=(BUY_AMOUNT, SALE_AMOUNT)), bands, clamp)
+
+
+def score_calibrated(stored: Calibration, weights: list[Weight], bands) -> DataFrame:
+    """The population scorecard of a stored calibration: its companies against its bounds."""
+    return decide_scores(score_against(stored.indicators, stored.bounds, weights, (BUY_AMOUNT, SALE_AMOUNT)), bands)
+
+
+def score_against(indicators: DataFrame, bounds: DataFrame, weights: list[Weight], extra: tuple[str, ...] = ()) -> DataFrame:
+    """Score companies against stored bounds, which are neither widened nor clip a value."""
+    carried = ["company_id", *extra]
+    row = sc.bounds_row(bounds, [w.name for w in weights])
+    return sc.weighted_score(sc.normalize(indicators, row, weights, carried), weights, carried)
+
+
+def decide_scores(scored: DataFrame, bands, clamp: str = "clamp100") -> DataFrame:
+    """Rank, clamp, grade and decide scored companies under the fixed approval rule."""
     ranked = sc.score_rank(scored)
     clamped = sc.clamp_score(ranked, clamp)
     grade, ceiling = sc.grade_by_bands(F.col("clamped_score"), bands)
@@ -74,13 +94,13 @@ def score_population(lines: DataFrame, weights: list[Weight], bands, as_of,
                           BUY_AMOUNT, SALE_AMOUNT, "credit_limit", "decision", "reason", "remark")
 
 
-def calibrate_population(lines: DataFrame, as_of, years: int = CALIBRATION_YEARS, names=None):
-    """Indicators of every company over the look-back years, and their bounds snapshot.
+def calibrate_population(lines: DataFrame, as_of, years: int | None = CALIBRATION_YEARS, names=None):
+    """Indicators of every company over the look-back years (None: all lines), and their bounds snapshot.
 
     With `names`, only those indicators (and the measure families behind them) are
     calibrated; by default all 58 numeric indicators are.
     """
-    recent = lookback(lines, as_of, years)
+    recent = lines if years is None else lookback(lines, as_of, years)
     if names is None:
         indicators = ind.company_indicators(recent, recent, as_of)
         names = ind.ALL_NUMERIC_INDICATORS
@@ -90,6 +110,14 @@ def calibrate_population(lines: DataFrame, as_of, years: int = CALIBRATION_YEARS
     return indicators, bounds
 
 
+def store_calibration(lines: DataFrame, folder: str, as_of, years: int | None = CALIBRATION_YEARS,
+                      names=None) -> Calibration:
+    """Calibrate on the lines of the years before `as_of`, that midnight excluded, and publish the result."""
+    past = lines.where(F.col("order_time") < ts_lit(as_of_datetime(as_of)))
+    indicators, _ = calibrate_population(past, as_of, years, names)
+    return publish_calibration(indicators, folder, as_of, names or ind.ALL_NUMERIC_INDICATORS)
+
+
 # -------------------------------------------------------- applications ----
 
 def lookback(lines: DataFrame, as_of, years: int) -> DataFrame:
@@ -120,13 +148,20 @@ def application_indicators(applications: DataFrame, lines: DataFrame, rules: Cre
     `names`, only the measure families behind those indicators are computed (line
     counts are always kept on both sides, as they tell whether a side exists).
     """
+    return _per_application(applications, lookback_indicators(lines, rules, names))
+
+
+def lookback_indicators(lines: DataFrame, rules: CreditRules, names=None) -> DataFrame:
+    """Indicators of every buying company, each side in the look-back that the rules give it."""
     if names is None:
         buy_groups, sell_groups = set(ind.GROUPS), set(ind.GROUPS)
     else:
         buy_groups, sell_groups = ind.groups_for(names)
         buy_groups, sell_groups = buy_groups | {"status"}, sell_groups | {"status"}
-    per_company = ind.two_sided_indicators(lines, rules.as_of, buy_groups, sell_groups,
-                                           since=_side_starts(rules))
+    return ind.two_sided_indicators(lines, rules.as_of, buy_groups, sell_groups, since=_side_starts(rules))
+
+
+def _per_application(applications: DataFrame, per_company: DataFrame) -> DataFrame:
     apps = applications.select("register_no", "company_id")
     return apps.join(per_company, "company_id").select(
         "register_no", "company_id", *[c for c in per_company.columns if c != "company_id"])
@@ -152,20 +187,22 @@ def score_applications(applications: DataFrame, lines: DataFrame, weights: list[
                        rules: CreditRules, stored_bounds: DataFrame | None = None) -> DataFrame:
     """Rule-driven scoring of every scorable application.
 
-    Indicators use each side's look-back; stored bounds (the calibration snapshot,
-    computed here when not given) are widened once by the whole batch; scores are
+    Indicators use each side's look-back; stored bounds (by default those of all companies over
+    the calibration years) are widened once by the whole batch; scores are
     normalised (4 dp), weighted, ranked, clamped to 0-100, graded by the bands and
     decided by the rules.  Applications without purchase or sale lines are not
     scored (see `require_both_sides`).
     """
     keys = ["register_no", "company_id"]
     names = [w.name for w in weights]
-    app_ind = application_indicators(applications, lines, rules,
-                                     names=list(dict.fromkeys(names + [BUY_AMOUNT, SALE_AMOUNT])))
+    # Saved once: the applications and the calibration both read it.
+    per_company = materialize(lookback_indicators(lines, rules, list(dict.fromkeys(names + [BUY_AMOUNT, SALE_AMOUNT]))),
+                              "company-indicators")
     # Scorable: purchase lines (a buyer row exists) and sale lines (a seller row exists).
-    # Saved once: the widened bounds, the scores and the rank all read it.
-    app_ind = materialize(app_ind.where(F.col("sale_order_count").isNotNull()), "application-indicators")
-    if stored_bounds is None:
+    app_ind = _per_application(applications, per_company.where(F.col("sale_order_count").isNotNull()))
+    if stored_bounds is None and rules.buy_years == rules.sale_years == CALIBRATION_YEARS:
+        stored_bounds = sc.indicator_bounds(per_company, names)
+    elif stored_bounds is None:
         _, stored_bounds = calibrate_population(lines, rules.as_of, names=names)
     widened = sc.widen_bounds(stored_bounds, app_ind, weights)
     normalized = sc.normalize(app_ind, sc.bounds_row(widened, names), weights,
@@ -253,15 +290,30 @@ def run_grade_by_bands(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_score_population(spark: SparkSession, root: str) -> DataFrame:
-    """Whole population scorecard with the fixed approval rule."""
+    """Whole population scorecard with the fixed approval rule, from a stored calibration."""
+    weights = load_weights(read_table(spark, root, "score_weights"))
+    bands = load_bands(read_table(spark, root, "grade_bands"))
+    names = list(dict.fromkeys([w.name for w in weights] + [BUY_AMOUNT, SALE_AMOUNT]))
+    return score_calibrated(store_calibration(_lines(spark, root), run_folder(spark, "calibration"), DEFAULT_AS_OF, names=names),
+                            weights, bands)
+
+
+def run_score_with_stored_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """Every company's score against the calibration stored a month earlier, with its grade."""
     weights = load_weights(read_table(spark, root, "score_weights"))
     bands = load_bands(read_table(spark, root, "grade_bands"))
-    return score_population(_lines(spark, root), weights, bands, DEFAULT_AS_OF)
+    lines, names = _lines(spark, root), [w.name for w in weights]
+    stored = store_calibration(lines, run_folder(spark, "calibration"), PREVIOUS_AS_OF, names=names)
+    recent = lookback(lines, DEFAULT_AS_OF, CALIBRATION_YEARS).where(F.col("order_time") < ts_lit(DEFAULT_AS_OF))
+    scored = sc.clamp_score(score_against(population_indicators(recent, names, DEFAULT_AS_OF), stored.bounds, weights))
+    return scored.withColumn("grade", sc.grade_by_bands(F.col("clamped_score"), bands)[0])
 
 
 def run_approve_fixed(spark: SparkSession, root: str) -> DataFrame:
     """Limit, decision, reason and remark per company under the fixed rule."""
-    return run_score_population(spark, root).select(
+    weights = load_weights(read_table(spark, root, "score_weights"))
+    bands = load_bands(read_table(spark, root, "grade_bands"))
+    return score_population(_lines(spark, root), weights, bands, DEFAULT_AS_OF).select(
         "company_id", "grade", "decision", "reason", "credit_limit", "remark")
 
 
@@ -288,9 +340,8 @@ def run_indicator_bounds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_calibrate_population(spark: SparkSession, root: str) -> DataFrame:
-    """Bounds snapshot of indicators over the two years before the as-of date."""
-    _, bounds = calibrate_population(_lines(spark, root), DEFAULT_AS_OF)
-    return bounds
+    """Store the indicators of every company over the two years before the as-of date; their bounds."""
+    return store_calibration(_lines(spark, root), run_folder(spark, "calibration"), DEFAULT_AS_OF).bounds
 
 
 def run_normalize_to_mean(spark: SparkSession, root: str) -> DataFrame:
@@ -401,7 +452,7 @@ def run_refresh_application_decisions(spark: SparkSession, root: str) -> DataFra
 # ------------------------------------------------------- reference SQL ----
 # DuckDB statements of what each job returns, over views named after the tables.
 
-def _side_indicators_sql(key: str, prefix: str) -> str:
+def _side_indicators_sql(key: str, prefix: str, table: str = "trade_lines", anchor: str = "2019-08-01") -> str:
     """The weighted indicators of one side (buyer or seller key), one row per key value."""
     fin = "order_status = '已完成'"
     ratio = exact_ratio_sql
@@ -411,20 +462,20 @@ SELECT {key} AS company_id,
   count(*) FILTER (WHERE order_status = '已取消') AS {prefix}order_cancel_count,
   round_even((epoch_us(max(order_time)) - epoch_us(min(order_time))) / 86400000000.0
              / nullif(count(order_status), 0), 1) AS {prefix}order_avg_date,
-  coalesce(sum(pay_amt) FILTER (WHERE {fin} AND order_time >= TIMESTAMP '2019-08-01' - INTERVAL 90 DAY), 0)::DOUBLE
+  coalesce(sum(pay_amt) FILTER (WHERE {fin} AND order_time >= TIMESTAMP '{anchor}' - INTERVAL 90 DAY), 0)::DOUBLE
     AS {prefix}amt_90_orders,
   coalesce({ratio(f"sum(pay_amt) FILTER (WHERE {fin} AND order_time IS NOT NULL)",
                   f"count(DISTINCT year(order_time) * 100 + month(order_time)) FILTER "
                   f"(WHERE {fin} AND order_time IS NOT NULL)", 2)}, 0) AS {prefix}month_amt_orders
-FROM trade_lines WHERE {key} IS NOT NULL GROUP BY {key}"""
+FROM {table} WHERE {key} IS NOT NULL GROUP BY {key}"""
 
 
-def _side_gaps_sql(key: str, prefix: str) -> str:
+def _side_gaps_sql(key: str, prefix: str, table: str = "trade_lines") -> str:
     return f"""
 SELECT company_id, avg(gap) AS {prefix}avg_tran_day FROM (
   SELECT {key} AS company_id, round_even((epoch_us(order_time) - epoch_us(lag(order_time) OVER
          (PARTITION BY {key} ORDER BY order_time))) / 86400000000.0, 2) AS gap
-  FROM (SELECT DISTINCT {key}, order_id, order_time FROM trade_lines
+  FROM (SELECT DISTINCT {key}, order_id, order_time FROM {table}
         WHERE order_status = '已完成' AND {key} IS NOT NULL AND order_time IS NOT NULL))
 WHERE gap IS NOT NULL GROUP BY company_id"""
 
@@ -466,6 +517,46 @@ graded AS (
                                          ELSE c.clamped_score < p.hi::DOUBLE END)
      ORDER BY priority, grade LIMIT 1) AS grade
   FROM clamped c)"""
+def _values_sql(name: str, table: str, anchor: str) -> str:
+    """Common table expressions <name>_pop and <name>_vals: the buying companies of `table` and their indicators."""
+    return f"""
+{name}_pop AS (SELECT DISTINCT company_id FROM {table} WHERE company_id IS NOT NULL),
+{name}_ind AS (SELECT * FROM {name}_pop
+  LEFT JOIN ({_side_indicators_sql("company_id", "", table, anchor)}) USING (company_id)
+  LEFT JOIN ({_side_indicators_sql("seller_id", "sale_", table, anchor)}) USING (company_id)
+  LEFT JOIN (SELECT company_id, coalesce(avg_tran_day, 0) AS avg_tran_day
+             FROM {name}_pop LEFT JOIN ({_side_gaps_sql("company_id", "", table)}) USING (company_id)) USING (company_id)
+  LEFT JOIN ({_side_gaps_sql("seller_id", "sale_", table)}) USING (company_id)),
+{name}_vals AS (UNPIVOT {name}_ind ON {", ".join(list(_NAMES) + ["sale_" + n for n in _NAMES])} INTO NAME index_name VALUE x)"""
+
+
+SCORE_WITH_STORED_CALIBRATION_SQL = f"""
+WITH before AS (SELECT * FROM trade_lines
+                WHERE order_time > TIMESTAMP '2017-07-01' AND order_time < TIMESTAMP '2019-07-01'),
+recent AS (SELECT * FROM trade_lines WHERE order_time > TIMESTAMP '2017-08-01' AND order_time < TIMESTAMP '2019-08-01'),
+{_values_sql("old", "before", "2019-07-01")},
+{_values_sql("new", "recent", "2019-08-01")},
+bnd AS (SELECT index_name, round_even(min(x), 4) AS mn, round_even(max(x), 4) AS mx,
+               round_even(avg(x::DECIMAL(38,18))::DOUBLE, 4) AS mean FROM old_vals GROUP BY index_name),
+terms AS (
+  SELECT p.company_id, w.index_weight * CASE
+    WHEN b.mx = b.mn THEN CASE WHEN w.index_direction = 'max' THEN 0.0 ELSE 1.0 END
+    ELSE round_even(CASE w.index_direction
+      WHEN 'max' THEN abs((coalesce(v.x, 0) - b.mn) / (b.mx - b.mn))
+      WHEN 'min' THEN abs((b.mx - coalesce(v.x, 0)) / (b.mx - b.mn))
+      ELSE abs((1 - abs(coalesce(v.x, 0) - b.mean)) / (b.mx - b.mn)) END, 4) END AS t
+  FROM new_pop p CROSS JOIN score_weights w JOIN bnd b USING (index_name)
+  LEFT JOIN new_vals v ON v.company_id = p.company_id AND v.index_name = w.index_name),
+scores AS (SELECT company_id, round_even(sum(t), 4) AS score FROM terms GROUP BY company_id),
+clamped AS (SELECT *, least(greatest(score, 0.0), 100.0) AS clamped_score FROM scores),
+bands AS (
+  SELECT grade, priority, regexp_extract(translate(trim(band), '（）［］，', '()[],'),
+         '^\\s*([\\(\\[])\\s*(-?\\d+)\\s*,\\s*(-?\\d+)\\s*([\\)\\]])\\s*$', ['o', 'lo', 'hi', 'c']) AS p FROM grade_bands)
+SELECT company_id, score, clamped_score,
+  (SELECT grade FROM bands
+   WHERE (clamped_score > p.lo::DOUBLE OR p.o = '[' AND clamped_score = p.lo::DOUBLE)
+     AND (clamped_score < p.hi::DOUBLE OR p.c = ']' AND clamped_score = p.hi::DOUBLE) ORDER BY priority, grade LIMIT 1) AS grade
+FROM clamped"""
 WEIGHTED_SCORE_SQL = f"WITH {_POPULATION} SELECT company_id, score FROM scores"
 SCORE_RANK_SQL = (f"WITH {_POPULATION} SELECT company_id, score, dense_rank() OVER (ORDER BY score DESC) AS score_rank "
                   "FROM scores")

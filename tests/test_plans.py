@@ -14,6 +14,7 @@ import re
 import pytest
 
 from creditlens.plans import credit, exposure, loanbook, quality
+from creditlens.sources.tables import read_table
 
 
 def _plan(df) -> str:
@@ -49,8 +50,13 @@ def test_no_row_pairing_joins(spark, data_root, job):
         assert "BroadcastNestedLoopJoin" not in plan
 
 
+def run_calibration(spark, root):
+    """The bounds of a calibration before they are stored; the job returns what it has stored."""
+    return credit.calibrate_population(read_table(spark, root, "trade_lines"), credit.DEFAULT_AS_OF)[1]
+
+
 INDICATOR_JOBS = [quality.run_buyer_indicators, quality.run_seller_indicators, quality.run_company_indicators,
-                  quality.run_order_gap_stats, credit.run_application_indicators, credit.run_calibrate_population,
+                  quality.run_order_gap_stats, credit.run_application_indicators, run_calibration,
                   loanbook.run_loan_gap_stats]
 
 
