@@ -48,6 +48,26 @@ def test_width_guard_drops_whole_files(spark, tmp_path):
     assert [r["file_path"].endswith("wide.csv") for r in res.rejects.collect()] == [True]
 
 
+def test_exports_bind_columns_on_the_way(spark, tmp_path):
+    """Two encodings, columns in any order and missing, a wide file, a foreign file; the lists can be read later."""
+    _write(str(tmp_path / "gb" / "a.csv"), '编号,名称,batch_no\n1," 订单, ""x""\r\n二 ",1\n2,,\n'.encode("gb18030"))
+    _write(str(tmp_path / "gb" / "deep" / "b.csv"), "名称,编号\n名,3\n".encode("gb18030"))
+    _write(str(tmp_path / "gb" / "only-header.csv"), "编号,名称,batch_no\n")
+    _write(str(tmp_path / "gb" / "empty.csv"), "")
+    _write(str(tmp_path / "gb" / "other.csv"), "x,y,z\n7,8,9\n")
+    names = {"编号": "company_id", "名称": "name"}
+    res = fs.scan_exports(spark, str(tmp_path / "gb"), SCHEMA, ",", "GB18030", names)
+    assert _rows(res.rows) == [(1, ' 订单, "x"\r\n二 ', 1), (2, None, None), (3, "名", None)]
+    assert [os.path.basename(r["file_path"]) for r in res.rejects.collect()] == ["other.csv"]
+
+    _write(str(tmp_path / "bom" / "a.txt"), '\ufeff"company_id";name;batch_no\n1;"é;";1\n')
+    _write(str(tmp_path / "bom" / "wide.txt"), "company_id;name;batch_no;note\n1;a;1;x\n2;b;1;y\n")
+    res = fs.scan_exports(spark, str(tmp_path / "bom"), SCHEMA, ";", expected_width=3, name_glob="*.txt")
+    assert _rows(res.rows) == [(1, "é;", 1)]
+    kept = spark.read.parquet(res.write_rejects(str(tmp_path / "rejects"))).collect()
+    assert [(os.path.basename(r["file_path"]), r["reason"]) for r in kept] == [("wide.txt", "4 columns, expected 3")]
+
+
 def test_tree_matches_base_names_and_dates_from_paths(spark, tmp_path):
     _write(str(tmp_path / "x" / "y" / "company_20190705.csv"), "company_id,name,batch_no\n1,a,1\n")
     _write(str(tmp_path / "x" / "company_20190712_b.csv"), "name,company_id,batch_no\nb,2,2\n")
