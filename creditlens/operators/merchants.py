@@ -112,18 +112,19 @@ def orders_by_region(order_rows: DataFrame, companies: DataFrame) -> DataFrame:
 def merchant_run_rate(order_rows: DataFrame, as_of, period_days: int = 365) -> DataFrame:
     """Monthly order count and amount over the last period, scaled by tenure in that period.
 
-    Orders of any status whose earliest time lies in the period up to as_of count; later
-    orders do not.  tenure = whole days from the first of them to as_of, plus one.
+    Orders of any status count from `period_days` before as_of on, later ones included.  tenure =
+    whole days from the first of them to as_of, plus one; a merchant whose first order comes later
+    has a tenure of 0 or less and no rates.
     """
     anchor = as_datetime(as_of)
-    kept = order_rows.where(F.col("order_time").between(ts_lit(anchor - dt.timedelta(days=period_days)), ts_lit(anchor)))
+    kept = order_rows.where(F.col("order_time") >= ts_lit(anchor - dt.timedelta(days=period_days)))
     g = kept.groupBy("company_id").agg(F.min("order_time").alias("_first"), F.count("*").alias("orders"),
                                        F.sum("amount").alias("amount"))
     tenure = (floor_days(F.col("_first"), ts_lit(anchor)) + 1).cast("int")
-    amount = to_double("amount")
+    amount, days = to_double("amount"), F.when(tenure > 0, tenure)
     return g.select("company_id", tenure.alias("tenure"), "orders", amount.alias("amount"),
-                    (F.col("orders") / tenure * 30).alias("monthly_orders"),
-                    (amount / tenure * 30).alias("monthly_amount"))
+                    (F.col("orders") / days * 30).alias("monthly_orders"),
+                    (amount / days * 30).alias("monthly_amount"))
 
 
 def run_rate_distribution(run_rate: DataFrame) -> DataFrame:
@@ -302,13 +303,15 @@ def credit_by_owner_age(whitelist: DataFrame, companies: DataFrame, as_of) -> Da
                     exact_ratio("_limit", "companies", 2).alias("mean_limit"), "share")
 
 
-def order_vs_loan_cadence(order_gaps: DataFrame, loan_gaps: DataFrame, companies: DataFrame) -> DataFrame:
-    """Order-gap and loan-gap statistics side by side per company.
+def order_vs_loan_cadence(order_gaps: DataFrame, loan_gaps: DataFrame, companies: DataFrame,
+                          grants: DataFrame) -> DataFrame:
+    """Order-gap and loan-gap statistics side by side, one row per company and borrower.
 
-    Companies link to borrowers through the owner's id number (the borrower id of
-    the loan file), and carry their certificate number.
+    A company's borrowers are its owner and everyone named in a credit grant of the company.
     """
-    c = companies.select("company_id", "certificate_num", F.col("legal_person_id").alias("id_no"))
+    owners = companies.select("company_id", F.col("legal_person_id").alias("id_no"))
+    borrowers = owners.union(grants.select("company_id", "id_no")).distinct()
+    c = companies.select("company_id", "certificate_num").join(borrowers, "company_id")
     return (c.join(order_gaps, "company_id").join(loan_gaps, "id_no")
              .select("company_id", "certificate_num", "id_no", *[x for x in order_gaps.columns if x != "company_id"],
                      *[x for x in loan_gaps.columns if x != "id_no"]))

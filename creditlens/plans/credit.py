@@ -22,6 +22,7 @@ from creditlens.plans.calibration import Calibration, publish_calibration
 from creditlens.plans.ingest import run_folder
 from creditlens.plans.quality import exact_ratio_sql
 from creditlens.session import materialize
+from creditlens.sources.snapshots import replace_rows, write_snapshot
 from creditlens.sources.tables import read_table
 
 # Reporting as-of date of the ledgers (midnight), used when a job is not given one.
@@ -231,10 +232,10 @@ def approval_records(decisions: DataFrame) -> DataFrame:
     )
 
 
-def replace_by_key(existing: DataFrame, fresh: DataFrame, key: str | list[str]) -> DataFrame:
-    """New snapshot: rows of `existing` whose key is not in `fresh`, plus all of `fresh`."""
-    keys = [key] if isinstance(key, str) else list(key)
-    return existing.join(fresh.select(*keys).distinct(), keys, "left_anti").unionByName(fresh)
+def write_unscorable(sides: DataFrame, out: str) -> str:
+    """Write the applications of `require_both_sides` that cannot be scored to a new folder, for follow-up."""
+    sides.where(~F.col("scorable")).select("register_no", "company_id", "purchase_lines", "sale_lines").write.parquet(out)
+    return out
 
 
 # ----------------------------------------------------------------- jobs ----
@@ -365,11 +366,13 @@ def run_application_indicators(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_require_both_sides(spark: SparkSession, root: str) -> DataFrame:
-    """Purchase and sale lines per application in the look-back, and scorability."""
+    """Purchase and sale lines per application in the look-back, and scorability; lists the unscorable ones."""
     _, _, rules = _policy(spark, root)
     apps = read_table(spark, root, "credit_applications")
-    return require_both_sides(apps, _lines(spark, root), rules).select(
-        "register_no", "company_id", "purchase_lines", "sale_lines", "scorable")
+    sides = materialize(require_both_sides(apps, _lines(spark, root), rules).select(
+        "register_no", "company_id", "purchase_lines", "sale_lines", "scorable"), "application-sides")
+    write_unscorable(sides, run_folder(spark, "unscorable"))
+    return sides
 
 
 def run_filter_lookback(spark: SparkSession, root: str) -> DataFrame:
@@ -440,13 +443,14 @@ def run_refresh_application_decisions(spark: SparkSession, root: str) -> DataFra
     once arrive again and are rescored on all lines.  Other rows are kept as they are.
     """
     weights, bands, rules, apps, lines = _application_inputs(spark, root)
-    cutoff = apps.agg(F.max("apply_time").alias("_cut"))
-    earlier_lines = lines.join(F.broadcast(cutoff), F.col("load_time") < F.col("_cut"), "left_semi")
-    earlier = approval_records(score_applications(apps, earlier_lines, weights, bands, rules))
+    latest = apps.agg(F.max("apply_time")).first()[0]
+    earlier_lines = lines.where(F.col("load_time") < ts_lit(latest)) if latest else lines
+    snapshot = run_folder(spark, "approvals")
+    write_snapshot(approval_records(score_applications(apps, earlier_lines, weights, bands, rules)), snapshot, ["register_no"])
     repeat = apps.groupBy("company_id").agg(F.count("*").alias("_n")).where("_n > 1").select("company_id")
     again = apps.join(repeat, "company_id", "left_semi")
     fresh = approval_records(score_applications(again, lines, weights, bands, rules))
-    return replace_by_key(earlier, fresh, "register_no")
+    return replace_rows(snapshot, fresh, ["register_no"])
 
 
 # ------------------------------------------------------- reference SQL ----

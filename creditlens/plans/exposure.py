@@ -15,6 +15,7 @@ from creditlens.plans import quality
 from creditlens.plans.quality import exact_ratio_sql as _ratio
 from creditlens.operators.indicators import FINISHED, trade_indicators
 from creditlens.operators.reshape import long_form
+from creditlens.operators.spans import distinct_by_span
 from creditlens.session import materialize
 from creditlens.sources.tables import read_table
 
@@ -124,7 +125,12 @@ def run_order_vs_loan_cadence(spark: SparkSession, root: str) -> DataFrame:
     """Order-gap statistics of each company beside the loan-gap statistics of its owner."""
     gaps = trade_indicators(_lines(spark, root), "company_id", AS_OF, ["gaps"])
     loan_gaps = ln.loan_gap_stats(read_table(spark, root, "bank_loans"))
-    return mr.order_vs_loan_cadence(gaps, loan_gaps, _companies(spark, root))
+    return mr.order_vs_loan_cadence(gaps, loan_gaps, _companies(spark, root), read_table(spark, root, "credit_grants"))
+
+
+def run_merchants_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct buyers, sellers and orders in every span of consecutive months."""
+    return distinct_by_span(_lines(spark, root), "order_time", {"buyers": "company_id", "sellers": "seller_id", "orders": "order_id"})
 
 
 def run_credit_programme_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -146,7 +152,9 @@ def run_credit_by_region(spark: SparkSession, root: str) -> DataFrame:
 
 def run_credit_by_company_age(spark: SparkSession, root: str) -> DataFrame:
     """Limit and companies per left-closed band of company age (whole days / 365)."""
-    return mr.credit_by_company_age(_whitelist(spark, root), _companies(spark, root), AS_OF)
+    # Saved first: every test for a band would parse the registration time again.
+    ages = materialize(_companies(spark, root).select("company_id", "register_time"), "registrations")
+    return mr.credit_by_company_age(_whitelist(spark, root), ages, AS_OF)
 
 
 def run_credit_by_owner_age(spark: SparkSession, root: str) -> DataFrame:
@@ -292,6 +300,14 @@ MERCHANT_RUN_RATE_SQL = f"""
 WITH {_ORDERS}, {_RUN_RATE}
 SELECT company_id, tenure, orders, amount, orders / tenure * 30 AS monthly_orders, amount / tenure * 30 AS monthly_amount
 FROM run_rate"""
+MERCHANTS_BY_PERIOD_SQL = """
+WITH months AS (SELECT strftime(m, '%Y-%m') AS month FROM (SELECT unnest(generate_series(
+       date_trunc('month', min(order_time)), date_trunc('month', max(order_time)), INTERVAL 1 MONTH)) AS m FROM trade_lines)),
+lines AS (SELECT DISTINCT strftime(order_time, '%Y-%m') AS month, company_id, seller_id, order_id FROM trade_lines
+          WHERE order_time IS NOT NULL)
+SELECT a.month AS first_month, b.month AS last_month, count(DISTINCT company_id) AS buyers,
+       count(DISTINCT seller_id) AS sellers, count(DISTINCT order_id) AS orders
+FROM months a JOIN months b ON a.month <= b.month LEFT JOIN lines l ON l.month BETWEEN a.month AND b.month GROUP BY ALL"""
 _MONTHLY_EDGES = "list_concat(range(0, 10000, 1000), range(10000, 20000, 2000), range(20000, 105000, 5000), [150000])"
 RUN_RATE_DISTRIBUTION_SQL = f"""
 WITH {_ORDERS}, {_RUN_RATE}, rr AS (SELECT amount / tenure * 30 AS monthly_amount FROM run_rate),
