@@ -108,9 +108,9 @@ def run_source_mix(spark: SparkSession, root: str) -> DataFrame:
 def repeat_to_mix(docs: DataFrame) -> DataFrame:
     """The mix itself: every row of `docs` as often as the mix takes it, columns unchanged.
 
-    Rows are told apart by doc_id; rows that share one are repeated alike.
+    Rows are told apart by doc_id; rows that share one, or have none, are repeated alike.
     """
     copies = (mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
               .withColumnRenamed("doc_id", "_id"))
-    return (docs.join(copies, docs["doc_id"] == F.col("_id"))
+    return (docs.join(copies, docs["doc_id"].eqNullSafe(F.col("_id")))
             .withColumn("_turn", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*docs.columns))

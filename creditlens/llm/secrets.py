@@ -29,6 +29,11 @@ WORDS = ("about|after|ation|build|class|config|content|data|default|email|error|
 #: What is set under a credential's name (groups 1 and 2), or a token with a digit or an issuer's prefix (3).
 CANDIDATE = (rf"((?i:{CREDENTIAL})[\"']?[ \t]*[=:][ \t]*[\"']?|(?i:bearer)[ \t]+(?=[^\s\"'<>0-9]*[0-9]))([^\s\"'<>]{{6,}})"
              r"|(?<![A-Za-z0-9+/_-])((?=[A-Za-z+/_-]*+[0-9]|AKIA|ASIA)[A-Za-z0-9+/_-]{12,}=*)")
+#: A word as it stands in prose, with a mark that may follow it.
+PLAIN_WORD = r"^\p{Lu}?\p{Ll}+[.,;:!?)]*$"
+#: Made-up prose after the name of a credential, for the forest to learn from.
+PROSE = ("required", "optional", "everything", "missing.", "changed,", "expired", "incorrect", "Forgotten", "whatever", "protected",
+         "nothing", "unknown!", "disabled", "necessary", "different", "invalid;")
 MARK = "\x01"
 NEAR = 40
 
@@ -48,35 +53,34 @@ FEATURES = {
 
 
 def find_candidates(docs: DataFrame) -> DataFrame:
-    """Every candidate of `doc_id`, `text`: doc_id, start (characters from 0), value, before, after.
+    """Every candidate of `doc_id`, `text`: doc_id, start (characters from 0), value, before, after, text_key.
 
-    `before` and `after` are up to NEAR characters next to it.  A null text has none.  Rows
-    that share an id and a text are found once each.
+    `before` and `after` are up to NEAR characters next to it; `text_key` is a hash of its text.  A
+    null text has none.  Rows that share an id and a text are found once each.
     """
     marked = F.regexp_replace(F.translate("text", MARK, " "), CANDIDATE, f"$1{MARK}$2$3{MARK}")
-    pieces = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.split(marked, MARK).alias("part"))
-              .where("size(part) > 1"))
+    pieces = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.split(marked, MARK).alias("part"),
+                          F.xxhash64("text").alias("text_key")).where("size(part) > 1"))
     near = F.expr(f"""transform(part, (p, i) -> struct(i as turn, length(p) as size,
         if(i % 2 = 1, p, null) as value, if(i % 2 = 1, right(part[i - 1], {NEAR}), null) as before,
         if(i % 2 = 1, left(part[i + 1], {NEAR}), null) as after))""")
-    text_key = F.xxhash64(F.col("part"))
-    line = Window.partitionBy("doc_id", "row").orderBy("turn")
-    return (pieces.withColumn("row", text_key).select("doc_id", "row", F.inline(near))
+    line = Window.partitionBy("doc_id", "text_key").orderBy("turn")
+    return (pieces.select("doc_id", "text_key", F.inline(near))
             .withColumn("start", (F.sum("size").over(line) - F.col("size")).cast("long"))
-            .where("value <> ''").select("doc_id", "start", "value", "before", "after"))
+            .where("value <> ''").select("doc_id", "start", "value", "before", "after", "text_key"))
 
 
 def label_by_format(found: DataFrame) -> DataFrame:
     """Label the findings whose nature is certain (`is_secret` 1.0 or 0.0); drop the rest.
 
     Keys in an issuer's format and random values set under a credential's name are secret;
-    numbers, and values named as hashes or identifiers or lying in a path, are not.
+    numbers, plain words, and values named as hashes or identifiers or lying in a path, are not.
     """
     has = {name: F.expr(rule) for name, rule in FEATURES.items()}
     random = (has["f_digits"] > 0.1) & (F.length("value") >= 12) & ~F.col("value").rlike("^[0-9-]+$")
     return found.withColumn("is_secret", F.when(
         (has["f_issued"] == 1) | (random & (has["f_named"] == 1) & (has["f_harmless"] == 0)), 1.0).when(
-        F.col("value").rlike("^[0-9-]+$") | (has["f_harmless"] == 1) | (has["f_path"] > 0), 0.0)).where("is_secret is not null")
+        F.col("value").rlike(f"^[0-9-]+$|{PLAIN_WORD}") | (has["f_harmless"] == 1) | (has["f_path"] > 0), 0.0)).where("is_secret is not null")
 
 
 def worked_examples(spark: SparkSession, each: int = 40) -> DataFrame:
@@ -89,6 +93,8 @@ def worked_examples(spark: SparkSession, each: int = 40) -> DataFrame:
              ("substr(base64(sha2(id, 256)), 1, 32)", "api_key: ", 1.0),
              ("sha1(id)", "fixed in commit ", 0.0), ("md5(id)", "checksum ", 0.0),
              ("uuid_text", "uuid ", 0.0), ("lpad(id, 16, '4539')", "paid by card ", 0.0),
+             (f"element_at(array{PROSE}, cast(crc32(id) % {len(PROSE)} + 1 as int))", "password: ", 0.0),
+             (f"element_at(array{PROSE}, cast(crc32(id) % {len(PROSE)} + 1 as int))", "the token = ", 0.0),
              ("lpad(id, 14, '20240')", "it was ", 0.0), ("concat('data/test_file_', id, '_version')", "see ", 0.0)]
     ids = spark.range(each).select(F.sha2(F.col("id").cast("string"), 256).substr(1, 8).alias("id")).withColumn(
         "uuid_text", F.expr("concat_ws('-', id, substr(md5(id), 1, 4), substr(md5(id), 5, 4), substr(md5(id), 9, 12))"))
@@ -133,14 +139,18 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None, sample: int
 
 
 def redact_secrets(docs: DataFrame, mask: str = "[removed]") -> DataFrame:
-    """Replace every secret found in `text` by `mask`; keep all rows and columns.
+    """Replace every secret found in `text` by `mask`, where it was found; keep all rows and columns.
 
-    `n_chars`, where present, follows the new text.
+    The same characters elsewhere in the text stay.  `n_chars`, where present, follows the new text.
     """
-    secrets = (scan_secrets(docs).groupBy(F.col("doc_id").alias("_id"))
-               .agg(F.sort_array(F.collect_set("value"), asc=False).alias("_secrets")))
-    clean = F.aggregate("_secrets", F.col("text"), lambda text, secret: F.replace(text, secret, F.lit(mask)))
-    out = docs.join(secrets, docs["doc_id"] == F.col("_id"), "left").withColumn(
+    secrets = (scan_secrets(docs).groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_text"))
+               .agg(F.sort_array(F.collect_set(F.struct("start", F.length("value").alias("size"))), asc=False).alias("_secrets")))
+    # From the last to the first, so that the places of the others hold.
+    clean = F.aggregate("_secrets", F.col("text"), lambda text, secret: F.concat(
+        F.substring(text, F.lit(1), secret["start"].cast("int")), F.lit(mask),
+        F.substring(text, (secret["start"] + secret["size"] + 1).cast("int"), F.length(text))))
+    mine = docs["doc_id"].cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_text"))
+    out = docs.join(secrets, mine, "left").withColumn(
         "text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(clean))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(F.col("_secrets").isNull(), F.col("n_chars"))
