@@ -23,9 +23,12 @@ def identify_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    first = jaccard.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the document with the smallest id of each group of near-duplicates.
+
+    Rows without an id cannot be told apart and stay; rows that share an id stay or go together.
+    """
+    later = jaccard.near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
+    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
