@@ -149,13 +149,13 @@ def exact_mean(x) -> Column:
     return F.avg(x.cast("decimal(38,18)")).cast("double")
 
 
-def batch_bounds(indicators: DataFrame, names: list[str]) -> DataFrame:
-    """One row of min, max and mean over the batch itself, nulls counted as 0."""
+def batch_bounds(indicators: DataFrame, names: list[str], by: list[str] | None = None) -> DataFrame:
+    """Min, max and mean over the batch itself, nulls counted as 0: one row, or one per value of `by`."""
     aggs = []
     for n in names:
         x = F.coalesce(to_double(n), F.lit(0.0))
         aggs += [F.min(x).alias(f"{n}__min"), F.max(x).alias(f"{n}__max"), exact_mean(x).alias(f"{n}__avg")]
-    return indicators.agg(*aggs)
+    return indicators.groupBy(*(by or [])).agg(*aggs)
 
 
 def weighted_score(normalized: DataFrame, weights: list[Weight], key_cols: list[str],
