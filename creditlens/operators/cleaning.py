@@ -58,11 +58,6 @@ def drop_test_accounts(df: DataFrame, name_col: str = "company_name") -> DataFra
     return df.where(~has_test_marker(name_col))
 
 
-def distinct_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Distinct rows, or distinct tuples of the given columns."""
-    return (df.select(*columns) if columns else df).distinct()
-
-
 def union_batches(*dfs: DataFrame) -> DataFrame:
     """Bag union by column name; columns missing from a batch are null."""
     out = dfs[0]

@@ -22,7 +22,7 @@ from creditlens.functions.identity import age_in_years, birth_date_from_id
 from creditlens.functions.literals import as_datetime, ts_lit
 from creditlens.functions.numeric import exact_ratio, round_even, safe_divide, to_double
 from creditlens.operators.tabulate import (
-    TOTAL_LABEL, binned_distribution, summary_with_total, with_scalars, with_shares)
+    TOTAL_LABEL, binned_distribution, summary_with_total, top_k, with_scalars, with_shares)
 
 
 def order_lines(lines: DataFrame, *columns: str) -> DataFrame:
@@ -70,7 +70,7 @@ def merchant_ranking(order_rows: DataFrame, k: int = 20, by: str = "amount") ->
         "company_id", to_double("amount").alias("amount"), "orders",
         exact_ratio("amount", "orders", 2).alias("mean_order"), safe_divide("amount", "_all").alias("share"))
     # A top-k report: Spark keeps k rows per task and merges them, never sorting everything.
-    top = per.orderBy(F.col(by).desc_nulls_last(), F.col("company_id")).limit(k)
+    top = top_k(per, [F.col(by).desc_nulls_last(), F.col("company_id")], k)
     w = Window.orderBy(F.col(by).desc_nulls_last(), F.col("company_id"))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "company_id", "amount", "orders",
                       "mean_order", "share")

@@ -200,13 +200,6 @@ def quantiles_from_counts(counts: DataFrame, key: str, probs: list[float],
                              .alias(f"q{i}") for i in range(len(probs))])
 
 
-def exact_quantiles(df: DataFrame, col: str, probs: list[float]) -> DataFrame:
-    """Exact quantiles of one column as one row with columns q0, q1, ... (nulls if no values)."""
-    q = grouped_exact_quantiles(df.select(F.lit(0).alias("_k"), col), "_k", col, probs)
-    one = df.sparkSession.range(1).select(F.lit(0).alias("_k"))
-    return one.join(q, "_k", "left").drop("_k")
-
-
 def describe_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     """count, mean, sample std, min, p25, p50, p75 (interpolated) and max per column.
 

@@ -271,15 +271,10 @@ def run_grade_fixed(spark: SparkSession, root: str) -> DataFrame:
 def run_clamp_score(spark: SparkSession, root: str) -> DataFrame:
     """The three out-of-range score policies side by side."""
     scored = run_weighted_score(spark, root)
-    s = F.col("score")
-    bad = (s < 0) | (s > 100)
-    return scored.select(
-        "company_id", "score",
-        F.least(F.greatest(s, F.lit(0.0)), F.lit(100.0)).alias("clamped_100"),
-        F.least(F.greatest(s, F.lit(0.0)), F.lit(90.0)).alias("clamped_90"),
-        F.when(bad, F.lit(0.0001)).otherwise(s).alias("marked_score"),
-        F.when(bad, F.lit("N")).otherwise(sc.grade_fixed(s)).alias("marked_grade"),
-    )
+    for policy, column in (("clamp100", "clamped_100"), ("clamp90", "clamped_90"), ("mark_n", "marked_score")):
+        scored = sc.clamp_score(scored, policy).withColumnRenamed("clamped_score", column)
+    grade = F.coalesce("exception_grade", sc.grade_fixed(F.col("score")))
+    return scored.withColumn("marked_grade", grade).drop("exception_grade")
 
 
 def run_grade_by_bands(spark: SparkSession, root: str) -> DataFrame:

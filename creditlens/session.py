@@ -48,14 +48,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return path
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Register the configured checkpoint folder with the SparkContext and return it."""
-    path = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
-    return path
-
-
 def materialize(df: DataFrame, name: str = "saved") -> DataFrame:
     """Write `df` once as Parquet under the shared checkpoint folder and read it back.
 

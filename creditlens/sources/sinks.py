@@ -22,7 +22,7 @@ def sink_reports(reports: dict[str, DataFrame], out_dir: str, formats=("csv", "p
                   .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
                   .csv(path))
             elif fmt == "json":
-                w.json(path)
+                sink_json(df, path)
             else:
                 w.parquet(path)
         written[name] = base
@@ -30,5 +30,5 @@ def sink_reports(reports: dict[str, DataFrame], out_dir: str, formats=("csv", "p
 
 
 def sink_json(df: DataFrame, path: str) -> None:
-    """Serialise rows, nested fields included, as JSON lines."""
-    df.write.mode("overwrite").json(path)
+    """Serialise rows as JSON lines, nested fields and nulls included."""
+    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
