@@ -19,8 +19,11 @@ PART = re.compile(rf"[{BLANK}]*[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[.,]?(?:[{BLANK}]|\Z))
 #: Other characters that some libraries count as white space; texts with them are encoded whole.
 RARE_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
-#: A plain word: Latin letters after at most one space.
-PLAIN = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+#: A space beside other white space, which then belongs to one part.
+TOUCHING = re.compile(r"[\t\n\r\x0b\x0c](?: |(?<= .))", re.DOTALL)
+
+#: A plain word: Latin letters.
+PLAIN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 #: Byte-level vocabularies write a byte as the character of that code if it is printable in
 #: Latin-1, else as the next free character from 256 on.
@@ -34,38 +37,51 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class WordEncoder(dict):
-    """Little-endian 32-bit ids of texts; remembers the ids of at most 2 * `room` words."""
+    """Little-endian 32-bit ids of texts; remembers the ids of at most 2 * `room` words.
+
+    Its keys are what stands between two spaces; the ids include those of the space before.
+    """
 
     def __init__(self, path: str, room: int = 600_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
         # Names of added tokens, which stand for one id wherever they occur; texts with them are encoded whole.
         self.added = re.compile("|".join(added) or r"(?!)", re.IGNORECASE)
         self.room, self.older = room, {}
+        self.unspaced = lru_cache(maxsize=room // 10)(self.ids)
+        self.id_bytes = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         normalizer = self.tokenizer.normalizer
         self.lowers = normalizer is not None and normalizer.normalize_str("A") == "a"
-        self.keeps_space = len(self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0]) > 1
+        self.space = chr(BYTE_NAMES[32]) if len(self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0]) > 1 else ""
 
     def ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def word_ids(self, word: str) -> bytes:
-        """Ids of a plain word, asked from the vocabulary's merge rules directly."""
-        word = word if self.keeps_space else word.lstrip()
+        """Ids of a plain word after a space, asked from the vocabulary's merge rules directly."""
         word = word.lower() if self.lowers else word
-        named = word.encode().decode("latin-1").translate(BYTE_NAMES)
-        return b"".join([token.id.to_bytes(4, "little") for token in self.tokenizer.model.tokenize(named)])
-
-    def __missing__(self, part: str) -> bytes:
-        found = self.older.get(part)
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(BYTE_NAMES)
+        return b"".join([self.id_bytes[token.id] for token in self.model.tokenize(self.space + word)])
+
+    def part_ids(self, part: str) -> bytes:
+        """Ids of one match of PART."""
+        if part[0] == " " and PLAIN.fullmatch(part, 1):
+            return self[part[1:]]
+        return self.unspaced(part) if len(part) < 64 else self.ids(part)
+
+    def __missing__(self, word: str) -> bytes:
+        found = self.older.get(word)
         if found is None:
-            found = self.word_ids(part) if PLAIN.fullmatch(part) else self.ids(part)
-        if len(part) < 64:
+            plain = word.isalpha() if word.isascii() else PLAIN.fullmatch(word)
+            found = self.word_ids(word) if plain else b"".join(map(self.part_ids, PART.findall(" " + word)))
+        if len(word) < 64:
             if len(self) >= self.room:
                 self.older = dict(self)
                 self.clear()
-            self[part] = found
+            self[word] = found
         return found
 
     def encode(self, text: str | None) -> bytes:
@@ -74,7 +90,10 @@ class WordEncoder(dict):
             return b""
         if RARE_SPACE.search(text) or self.added.search(text):
             return self.ids(text)
-        return b"".join(map(self.__getitem__, PART.findall(text)))
+        if "  " in text or TOUCHING.search(text):
+            return b"".join(map(self.part_ids, PART.findall(text)))
+        first, *words = text.split(" ")
+        return b"".join(map(self.part_ids, PART.findall(first))) + b"".join(map(self.__getitem__, words))
 
 
 @lru_cache(maxsize=2)
