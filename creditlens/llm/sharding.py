@@ -60,14 +60,26 @@ def hilbert_index(cells: list[Column], bits: int) -> Column:
     return F.aggregate(F.array(*map(F.lit, range(bits - 1, -1, -1))), start, descend)["place"]
 
 
-def as_number(column: str, kind: str) -> Column:
-    """A value to cut into ranges: numbers as they are, texts by their first six bytes."""
-    if kind == "string":
-        return F.conv(F.rpad(F.hex(F.substring(F.encode(column, "utf-8"), 1, 6)), 12, "0"), 16, 10).cast("double")
-    return F.col(column).cast("double")
+def text_cuts(rows: DataFrame, column: str, cells: int) -> list[str]:
+    """Values that cut a text column into cells of about equal row counts, by order of the whole text.
 
-
-def cell_of(value: Column, cuts: list[float]) -> Column:
+    Distinct values are counted and added up range by range, so no task sees all of them.
+    """
+    counts = materialize(rows.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value"))
+                         .agg(F.count("*").alias("held")).repartitionByRange("value")
+                         .select("value", "held", F.spark_partition_id().alias("range")), "text-counts")
+    # One row per range, of which there are at most `spark.sql.shuffle.partitions`.
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (counts.groupBy("range").agg(F.sum("held").alias("in_range"))
+              .withColumns({"before": F.coalesce(F.sum("in_range").over(earlier), F.lit(0)),
+                            "total": F.sum("in_range").over(Window.partitionBy())}))
+    upto = F.sum("held").over(Window.partitionBy("range").orderBy("value")) + F.col("before")
+    return [r["value"] for r in counts.join(F.broadcast(ranges), "range").withColumn("upto", upto)
+            .where(f"upto * {cells} div total > (upto - held) * {cells} div total and upto < total")
+            .select("value").collect()]
+
+
+def cell_of(value: Column, cuts: list[float] | list[str]) -> Column:
     """How many of the distinct cuts lie below the value; 0 for null."""
     return reduce(lambda x, y: x + y, [F.coalesce((value > c).cast("int"), F.lit(0)) for c in sorted(set(cuts))], F.lit(0))
 
@@ -78,13 +90,15 @@ def shard_rows(rows: DataFrame, dimensions: list[str], shards: int, key: str, bi
     Shards are runs of the Hilbert curve over `dimensions` and hold equally many rows, give
     or take one.  Rows of one cell are ordered by a hash of `key`, then by `key`.  A null
     lies in the lowest cell of its dimension; repeated rows take a slot each.  `rows` is
-    read twice, so save it first if it is costly.
+    read once more per text dimension and twice besides, so save it first if it is costly.
     """
     kinds = dict(rows.dtypes)
     marks = [i / (1 << bits) for i in range(1, 1 << bits)]
-    cuts = rows.agg(*[F.percentile_approx(as_number(d, kinds[d]), marks, 10_000).alias(f"c{i}")
-                      for i, d in enumerate(dimensions)]).first()
-    cells = [cell_of(as_number(d, kinds[d]), cut or []) for d, cut in zip(dimensions, cuts, strict=True)]
+    numbers = [d for d in dimensions if kinds[d] != "string"]
+    found = rows.agg(F.count("*"), *[F.percentile_approx(F.col(d).cast("double"), marks, 10_000) for d in numbers]).first()
+    cuts = dict(zip(numbers, found[1:], strict=True))
+    cells = [cell_of(F.col(d), text_cuts(rows, d, 1 << bits)) if kinds[d] == "string"
+             else cell_of(F.col(d).cast("double"), cuts[d] or []) for d in dimensions]
     names = [f"_cell{i}" for i in range(len(dimensions))]
     sliced = rows.withColumns(dict(zip(names, cells, strict=True))).withColumn(
         "_slice", F.pmod(F.xxhash64(key), F.lit(SLICES)).cast("int"))
