@@ -38,6 +38,23 @@ def filling_values(worth: np.ndarray) -> np.ndarray:
     return best
 
 
+def least_sequences(demand: np.ndarray) -> int:
+    """Lower bound of the program: no packing of these pieces needs fewer sequences.
+
+    If no filling of a sequence is worth more than 1, the worth of all pieces together is such a
+    bound.  A worth is the length itself, but pieces that leave less than `small` count as a whole
+    sequence and pieces below `small` as nothing.
+    """
+    capacity = len(demand) - 1
+    length = np.arange(capacity + 1)
+    least = 0
+    for small in (0, capacity // 8, capacity // 4, capacity // 2):
+        worth = np.where(length > capacity - small, capacity, np.where(length < small, 0, length)).astype(float)
+        best = filling_values(worth)[capacity]
+        least = max(least, int(np.ceil((worth * demand).sum() / best - 1e-6)))
+    return least
+
+
 def solve_configurations(demand: np.ndarray) -> list[tuple[list[int], int]]:
     """Configurations and how many sequences get each; together they hold every piece.
 
@@ -135,7 +152,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add `sequence_id` and `offset` to pieces with columns doc_id, piece and length.
 
     Lengths lie between 1 and `capacity`.  Pieces of equal length are interchangeable and are
-    ranked by id; repeated rows get places of their own.
+    ranked by id; repeated rows get places of their own.  `least_sequences`, the same in every row,
+    says how many sequences any packing of the pieces needs.
     """
     spark = pieces.sparkSession
     sliced = pieces.withColumn("slice", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(SLICES)).cast("int"))
@@ -166,14 +184,15 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
                 names=[*names, "sequence_id", "offset"])
 
     schema = ", ".join(f"{name} {kind}" for name, kind in ranked.drop("rank").dtypes)
-    return ranked.mapInArrow(placed, schema + ", sequence_id long, offset long")
+    return (ranked.mapInArrow(placed, schema + ", sequence_id long, offset long")
+            .withColumn("least_sequences", F.lit(least_sequences(demand)).cast("long")))
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = 4096) -> DataFrame:
     """Tokenise documents (`doc_id`, `text`) and pack them into sequences of `capacity` ids.
 
-    Returns doc_id, piece, start, length, ids_crc32, sequence_id and offset per piece; the
-    pieces of a sequence follow each other without gaps.  Other columns are ignored.
+    Returns doc_id, piece, start, length, ids_crc32, sequence_id, offset and the lower bound
+    least_sequences per piece; the pieces of a sequence follow each other without gaps.  Other columns are ignored.
     """
     pieces = materialize(cut_pieces(docs, tokenizer, end_id, capacity), "pieces")
     return pack(pieces, capacity)
