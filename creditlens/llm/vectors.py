@@ -1,15 +1,12 @@
-"""Near-duplicate embeddings by a subspace pigeonhole join.
+"""Near-duplicate embeddings by a comparison of all vectors in tiles.
 
-Two unit vectors with a cosine of at least t lie within a squared distance of 2 - 2t.
-After a rotation their coordinates are split into blocks; in at least one block the squared
-distance is at most that block's share of the budget.  So each block is joined on its own
-within its share: vectors are sorted into slabs along the block's first coordinate, and only
-slabs within reach of each other meet.  Pairs inside a block's budget are candidates, and
-their cosine is computed exactly in double precision.  A pair counts in the block in which
-it is closest, hence once.
+The vectors are dealt into chunks, and each pair of chunks meets in one task.  A product of single
+precision settles almost every pair; the few near the limit are computed in double precision.
+A vector is sent once per chunk, and a chunk is as large as a task can hold, so what is
+shuffled stays a small multiple of the table while the comparisons grow with its square.
 
 Equal vectors are joined as one.  Pairs never leave the task that finds them: a task returns
-how many links each vector has and which group it belongs to.
+how many links each vector has and a vector of its group.
 """
 
 from __future__ import annotations
@@ -18,65 +15,82 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from creditlens.llm.components import connected_components
 from creditlens.session import materialize
 from creditlens.sources.tables import read_table
 
-#: Vectors of a slab that are compared at once.
-CHUNK = 2048
+#: Components of the vectors of a chunk; a task holds two chunks.
+CHUNK_VALUES = 1 << 22
+#: Chunks that even a small table is dealt into, so that several tasks share the work.
+LEAST_CHUNKS = 8
+#: Rows and columns of a product computed at once.
+STRIP = 1024
 SLACK = 1e-4
 
 
-def rotation(size: int, seed: int = 5) -> np.ndarray:
-    """A random rotation, which spreads differences evenly over the blocks."""
-    q, r = np.linalg.qr(np.random.default_rng(seed).normal(size=(size, size)))
-    return q * np.sign(np.diag(r))
-
-
-def link_tile(ids: np.ndarray, weights: np.ndarray, vectors: np.ndarray, left: np.ndarray, right: np.ndarray,
-              block: int, blocks: int, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Links between the rows `left` and `right` of `vectors`, found in one block.
-
-    Returns for each row the number of vectors it links with, copies counted, and the
-    smallest id of its group.  Equal row numbers and repeated pairs count once.
-    """
-    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    turned = unit @ rotation(unit.shape[1])
-    edges = np.linspace(0, unit.shape[1], blocks + 1).astype(int)
-    part = turned[:, edges[block]:edges[block + 1]].astype(np.float32)
-    budget = (2 - 2 * least) * (edges[block + 1] - edges[block]) / unit.shape[1]
-    shares = np.diff(edges) / unit.shape[1]
-    norms = (part ** 2).sum(axis=1)
-    pairs = []
-    for low in range(0, len(left), 512):
-        rows = left[low:low + 512]
-        near = norms[rows, None] + norms[right][None, :] - 2 * (part[rows] @ part[right].T) <= budget + SLACK
-        a, b = np.nonzero(near)
-        a, b = rows[a], right[b]
-        a, b = a[a != b], b[a != b]
-        for i in range(0, len(a), 1 << 16):
-            x, y = a[i:i + (1 << 16)], b[i:i + (1 << 16)]
-            cosine = np.einsum("ij,ij->i", vectors[x], vectors[y]) / (
-                np.linalg.norm(vectors[x], axis=1) * np.linalg.norm(vectors[y], axis=1))
-            x, y = x[cosine >= least], y[cosine >= least]
-            apart = np.add.reduceat((turned[x] - turned[y]) ** 2, edges[:-1], axis=1) / shares
-            mine = apart.argmin(axis=1) == block
-            pairs.append(np.stack([x[mine], y[mine]]))
-    links = np.concatenate(pairs, axis=1) if pairs else np.zeros((2, 0), np.int64)
-    links = np.unique(np.sort(links, axis=0), axis=1)
-    count = (np.bincount(links[0], weights[links[1]], len(ids)) + np.bincount(links[1], weights[links[0]], len(ids)))
-    root = ids.copy()
+def merge_groups(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Join the groups of a[i] and b[i]; `root` names each row's group by one of its rows."""
     while True:
-        lower = root.copy()
-        np.minimum.at(lower, links[0], root[links[1]])
-        np.minimum.at(lower, links[1], root[links[0]])
-        if (lower == root).all():
-            return count.astype(np.int64), root
-        root = lower
-
-
-def similar_vectors(table: DataFrame, least: float = 0.9, blocks: int = 4, vec_id: str = "vec_id",
+        a, b = root[a], root[b]
+        apart = a != b
+        if not apart.any():
+            return root
+        a, b = a[apart], b[apart]
+        root = root.copy()
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root = root[root]
+
+
+def link_tile(copies: np.ndarray, vectors: np.ndarray, left: np.ndarray, right: np.ndarray,
+              least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links between the rows `left` and `right` of `vectors`, which are the same rows or have none in common.
+
+    Returns for each row the number of vectors it links with, copies counted, and a row of its group.
+    """
+    # Scaled by powers of two, which changes no cosine, so that squares neither overflow nor vanish.
+    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1))[1][:, None])
+    norms = np.linalg.norm(vectors, axis=1)
+    unit = (vectors / norms[:, None]).astype(np.float32)
+    one, two = unit[left], unit[right]
+    slack = SLACK + vectors.shape[1] * float(np.finfo(np.float32).eps)
+    within = np.array_equal(left, right)
+    count, root = np.zeros(len(vectors), np.int64), np.arange(len(vectors))
+    for low in range(0, len(left), STRIP):
+        for start in range(low if within else 0, len(right), STRIP):
+            cosine = (one[low:low + STRIP] @ two[start:start + STRIP].T).ravel()
+            near = np.flatnonzero(cosine >= least - slack)
+            x, y = np.divmod(near, len(two[start:start + STRIP]))
+            a, b = left[low + x], right[start + y]
+            sure = cosine[near] >= least + slack
+            for i in range(0, len(near), 1 << 16):
+                unsure = i + np.flatnonzero(~sure[i:i + (1 << 16)])
+                c, d = a[unsure], b[unsure]
+                sure[unsure] = np.einsum("ij,ij->i", vectors[c], vectors[d]) / (norms[c] * norms[d]) >= least
+            if within:
+                sure &= a < b
+            a, b = a[sure], b[sure]
+            if len(a):
+                np.add.at(count, a, copies[b])
+                np.add.at(count, b, copies[a])
+                root = merge_groups(root, a, b)
+    return count, root
+
+
+def tiles(classes: DataFrame) -> DataFrame:
+    """Deal vectors into chunks, and send each chunk to the tiles (one, two) in which it meets another or itself."""
+    held = classes.groupBy("size").agg(
+        F.greatest(F.lit(LEAST_CHUNKS), F.ceil(F.count("*") * F.col("size") / CHUNK_VALUES)).cast("int").alias("chunks"))
+    chunk, other = F.col("chunk"), F.col("other")
+    return (classes.join(F.broadcast(held), "size")
+            .withColumn("chunk", F.pmod(F.xxhash64("vector"), F.col("chunks")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+            .select("id", "copies", "size", "vector", "chunk", F.least(chunk, other).alias("one"), F.greatest(chunk, other).alias("two")))
+
+
+def similar_vectors(table: DataFrame, least: float = 0.9, vec_id: str = "vec_id",
                     embedding: str = "embedding") -> DataFrame:
     """Link vectors whose cosine is at least `least`.
 
@@ -85,59 +99,22 @@ def similar_vectors(table: DataFrame, least: float = 0.9, blocks: int = 4, vec_i
     Vectors that are null, empty, zero, or hold null or non-finite components link with
     nothing, nor do vectors of different lengths.  Other columns are ignored.
     """
-    rows = table.select(F.col(vec_id).cast("long").alias("vec_id"),
-                        F.col(embedding).cast("array<double>").alias("vector"))
+    kind = table.select(embedding).schema[0].dataType
+    kept = "array<float>" if isinstance(kind, ArrayType) and isinstance(kind.elementType, FloatType) else "array<double>"
+    rows = table.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(embedding).cast(kept).alias("vector"))
     sound = ("size(vector) > 0 and forall(vector, x -> x is not null and abs(x) < double('Infinity')) "
              "and exists(vector, x -> x <> 0)")
     classes = materialize(rows.where(sound).groupBy("vector").agg(
         F.min("vec_id").alias("id"), F.count("*").alias("copies")).withColumn("size", F.size("vector")), "vectors")
-    sizes = [r["size"] for r in classes.select("size").distinct().collect()]
-    spark = table.sparkSession
-    if not sizes:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
-                           F.lit(True).alias("kept"))
-
-    # Slabs along the first coordinate of each block are as wide as the block's reach.
-    axes = []
-    for size in sizes:
-        turn, edges = rotation(size), np.linspace(0, size, min(blocks, size) + 1).astype(int)
-        for block in range(min(blocks, size)):
-            reach = float(np.sqrt((2 - 2 * least) * (edges[block + 1] - edges[block]) / size)) + SLACK
-            axes.append((size, block, min(blocks, size), reach, turn[:, edges[block]].tolist()))
-    axis = spark.createDataFrame(axes, "size int, block int, blocks int, reach double, direction array<double>")
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
-    along = F.aggregate(F.zip_with("vector", "direction", lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x) / norm
-    slabs = (classes.join(F.broadcast(axis), "size")
-             .withColumn("slab", F.floor(along / F.col("reach")).cast("int")))
-    slabs = materialize(slabs.select("id", "copies", "size", "block", "blocks", "slab", "vector"), "slabs")
-    held = (slabs.groupBy("size", "block", "slab").agg(F.ceil(F.count("*") / F.lit(CHUNK)).cast("int").alias("chunks")))
-    after = held.select("size", "block", (F.col("slab") - 1).alias("slab"), F.col("chunks").alias("chunks_after"))
-    before = held.select("size", "block", (F.col("slab") + 1).alias("slab"), F.col("chunks").alias("chunks_before"))
-    # A tile compares one chunk of a slab with a chunk of the same slab or of the next one.
-    tiles = F.expr("""concat(
-        transform(sequence(0, chunks - 1), c -> struct(slab as home, least(chunk, c) as one, greatest(chunk, c) as two, false as next)),
-        if(chunks_after is null, array(), transform(sequence(0, chunks_after - 1), c -> struct(slab as home, chunk as one, c as two, true as next))),
-        if(chunks_before is null, array(), transform(sequence(0, chunks_before - 1), c -> struct(slab - 1 as home, c as one, chunk as two, true as next))))""")
-    keys = ["size", "block", "slab"]
-    placed = (slabs.join(F.broadcast(held), keys).join(F.broadcast(after), keys, "left")
-              .join(F.broadcast(before), keys, "left")
-              .withColumn("chunk", F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int"))
-              .select("id", "copies", "size", "block", "blocks", "slab", "chunk", "vector", F.explode(tiles).alias("tile"))
-              .select("id", "copies", "size", "block", "blocks", "slab", "chunk", "vector", "tile.*"))
-
     def linked(tile: pa.Table) -> pa.Table:
-        ids, copies = tile.column("id").to_numpy(), tile.column("copies").to_numpy()
-        home, one, two, further = (tile.column(c)[0].as_py() for c in ("home", "one", "two", "next"))
-        slab, chunk = tile.column("slab").to_numpy(), tile.column("chunk").to_numpy()
-        vectors = tile.column("vector").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-        left = np.flatnonzero((slab == home) & (chunk == one))
-        right = np.flatnonzero((slab == home + further) & (chunk == two))
-        count, root = link_tile(ids, copies, vectors, left, right, tile.column("block")[0].as_py(),
-                                tile.column("blocks")[0].as_py(), least)
-        some = count > 0
-        return pa.table({"id": ids[some], "links": count[some], "root": root[some]})
-
-    found = materialize(placed.groupBy("size", "block", "home", "one", "two", "next")
+        ids, chunk = tile.column("id").combine_chunks(), tile.column("chunk").to_numpy()
+        vectors = tile.column("vector").combine_chunks().flatten().to_numpy().reshape(len(ids), -1).astype(np.float64)
+        one, two = tile.column("one")[0].as_py(), tile.column("two")[0].as_py()
+        count, root = link_tile(tile.column("copies").to_numpy(), vectors, np.flatnonzero(chunk == one), np.flatnonzero(chunk == two), least)
+        some = np.flatnonzero(count)
+        return pa.table({"id": ids.take(pa.array(some)), "links": count[some], "root": ids.take(pa.array(root[some]))})
+
+    found = materialize(tiles(classes).groupBy("size", "one", "two")
                         .applyInArrow(linked, "id long, links long, root long"), "vector-links")
     totals = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = connected_components(found, "id", "root").select(F.col("node").alias("id"), "component")
