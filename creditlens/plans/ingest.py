@@ -89,11 +89,14 @@ def write_trade_lines(raw: DataFrame, out_dir: str, extract_date: dt.date) -> In
     stand; only those partitions and the extract's own are read in full and written again, in
     one job that replaces them together at its end.  A partition that loses its last line is
     emptied afterwards.  If a run dies in between, loading the extract again mends the table.
+
+    Lines are shuffled once, into ranges of order numbers: all versions of a line meet in a task,
+    which also writes them, as one file per month.
     """
     spark = raw.sparkSession
     table = f"{out_dir.rstrip('/')}/trade_lines"
     month = F.coalesce(F.date_format("order_time", "yyyy-MM"), F.lit(UNDATED))
-    lines = (raw.select(*TRADE_LINE_COLUMNS).distinct()
+    lines = (raw.select(*TRADE_LINE_COLUMNS)
              .withColumn(EXTRACT_DATE, F.lit(extract_date)).withColumn(MONTH_PARTITION, month))
     schema = StructType([StructField(f.name, f.dataType) for f in lines.schema])
     before = _stored(spark, table, schema)
@@ -107,9 +110,9 @@ def write_trade_lines(raw: DataFrame, out_dir: str, extract_date: dt.date) -> In
         touched = {*months, *(r[0] for r in held.collect())}
         lines = lines.unionByName(before.where(F.col(MONTH_PARTITION).isin(*touched)))
     written = Observation()
-    (latest_versions(lines.drop(MONTH_PARTITION)).withColumn(MONTH_PARTITION, month)
+    ranges = lines.drop(MONTH_PARTITION).repartitionByRange(*LINE_KEY)
+    (latest_versions(ranges).withColumn(MONTH_PARTITION, month)
      .observe(written, F.collect_set(MONTH_PARTITION).alias("months"))
-     .repartitionByRange(MONTH_PARTITION, "order_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH_PARTITION).parquet(table))
     nothing = spark.createDataFrame([], StructType([f for f in schema if f.name != MONTH_PARTITION]))
     for emptied in sorted(touched - set(written.get["months"])):

@@ -117,3 +117,34 @@ def test_order_reports_read_only_their_columns(spark, data_root, report):
     lines = read_table(spark, os.path.join(data_root, "sf0.001"), "trade_lines")
     plan = report(lines)._jdf.queryExecution().optimizedPlan().toString()
     assert "product_name" not in plan.split("Relation")[0] and "buyer_name" not in plan.split("Relation")[0]
+
+
+@pytest.fixture
+def many_tasks(spark):
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.set(name, before)
+
+
+def writers(spark, table):
+    """The tasks that wrote the lines of each order, by the number in their files' names."""
+    part = F.regexp_extract(F.input_file_name(), "part-([0-9]+)-", 1)
+    lines = spark.read.parquet(table).select("order_id", part.alias("part"))
+    return [r["tasks"] for r in lines.groupBy("order_id").agg(F.count_distinct("part").alias("tasks")).collect()]
+
+
+def spread_lines(spark, data_root):
+    """Each line three times under line numbers of its own, in three months."""
+    lines = read_table(spark, os.path.join(data_root, "sf0.001"), "trade_lines").where("order_time is not null").limit(300)
+    copies = lines.withColumn("_n", F.explode(F.sequence(F.lit(1), F.lit(3))))
+    return (copies.withColumn("line_no", (F.col("line_no") * 3 + F.col("_n")).cast("int"))
+            .withColumn("order_time", F.expr("cast(add_months(order_time, _n) as timestamp_ntz)")).drop("_n").persist())
+
+
+def test_the_task_that_compares_versions_writes_them(spark, data_root, tmp_path, many_tasks):
+    """An order with lines in several months is not moved a second time to be filed by month."""
+    paths = ingest.write_trade_lines(spread_lines(spark, data_root), str(tmp_path), dt.date(2019, 7, 31))
+    tasks = writers(spark, paths.table)
+    assert sum(tasks) < 1.1 * len(tasks)
