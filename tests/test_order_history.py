@@ -148,3 +148,12 @@ def test_the_task_that_compares_versions_writes_them(spark, data_root, tmp_path,
     paths = ingest.write_trade_lines(spread_lines(spark, data_root), str(tmp_path), dt.date(2019, 7, 31))
     tasks = writers(spark, paths.table)
     assert sum(tasks) < 1.1 * len(tasks)
+
+
+def test_a_later_extract_is_moved_once_too(spark, data_root, tmp_path, many_tasks):
+    lines = spread_lines(spark, data_root)
+    for day in (dt.date(2019, 6, 30), dt.date(2019, 7, 31)):
+        paths = ingest.write_trade_lines(lines, str(tmp_path), day)
+    tasks = writers(spark, paths.table)
+    assert sum(tasks) < 1.1 * len(tasks)
+    assert ingest.read_clean_lines(spark, paths.table).count() == lines.select("order_id", "line_no").distinct().count()
