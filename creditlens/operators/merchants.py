@@ -54,12 +54,25 @@ def merchant_month_matrix(lines: DataFrame) -> DataFrame:
     """Merchant x month: ordered, discount, paid amounts and orders, with all margins (cube)."""
     rows = order_lines(lines, "company_id", "order_time", "unit_price", "order_num", "discount_amt", "pay_amt").where(
         F.col("company_id").isNotNull() & F.col("order_time").isNotNull())
-    rows = rows.withColumn("month", month_key("order_time"))
-    return rows.cube("company_id", "month").agg(
-        to_double(F.sum(F.col("unit_price") * F.col("order_num"))).alias("ordered"),
-        to_double(F.sum("discount_amt")).alias("discount"),
-        to_double(F.sum("pay_amt")).alias("paid"),
-        F.count_distinct("order_id").alias("orders"))
+    # An order is marked on one line for each merchant, month and pair of them that it occurs in, so that
+    # distinct orders become sums over cells, and no set of order numbers is held in memory.
+    rows = rows.select("order_id", "company_id", month_key("order_time").alias("month"), "discount_amt", "pay_amt",
+                       (F.col("unit_price") * F.col("order_num")).alias("ordered")).repartition("order_id")
+    order = Window.partitionBy("order_id")
+    by_merchant, by_month = order.orderBy("company_id", "month"), order.orderBy("month")
+    same_merchant = F.lag("company_id").over(by_merchant).eqNullSafe(F.col("company_id"))
+    marks = {"in_all": F.row_number().over(by_merchant) == 1, "in_merchant": ~same_merchant,
+             "in_cell": ~(same_merchant & F.lag("month").over(by_merchant).eqNullSafe(F.col("month"))),
+             "in_month": ~F.lag("month").over(by_month).eqNullSafe(F.col("month"))}
+    amounts = {"ordered": "ordered", "discount": "discount_amt", "paid": "pay_amt"}
+    cells = rows.withColumns(marks).groupBy("company_id", "month").agg(
+        *[F.sum(c).alias(name) for name, c in amounts.items()],
+        *[F.count(F.when(F.col(mark), F.col("order_id"))).alias(mark) for mark in marks])
+    all_merchants, all_months = F.grouping("company_id") == 1, F.grouping("month") == 1
+    return cells.cube("company_id", "month").agg(
+        *[to_double(F.sum(c)).alias(c) for c in amounts],
+        F.when(all_merchants & all_months, F.sum("in_all")).when(all_merchants, F.sum("in_month"))
+        .when(all_months, F.sum("in_merchant")).otherwise(F.sum("in_cell")).alias("orders"))
 
 
 def merchant_ranking(order_rows: DataFrame, k: int = 20, by: str = "amount") -> DataFrame:

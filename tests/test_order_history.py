@@ -157,3 +157,18 @@ def test_a_later_extract_is_moved_once_too(spark, data_root, tmp_path, many_task
     tasks = writers(spark, paths.table)
     assert sum(tasks) < 1.1 * len(tasks)
     assert ingest.read_clean_lines(spark, paths.table).count() == lines.select("order_id", "line_no").distinct().count()
+
+
+def test_merchant_months_count_each_order_once_per_margin(spark):
+    """An order of two merchants and two months counts once in every total; lines without a number count in none."""
+    june, july = dt.datetime(2019, 6, 1), dt.datetime(2019, 7, 1)
+    rows = [(1, 1, 7, june), (1, 2, 7, july), (1, 3, 8, june), (1, 3, 8, june), (2, 1, 7, june), (None, 1, 7, june), (3, 1, None, june)]
+    lines = spark.createDataFrame([(*r, Decimal(2), 3.0, Decimal(1), Decimal(5)) for r in rows],
+                                  "order_id long, line_no int, company_id long, order_time timestamp_ntz, unit_price decimal(18,2), "
+                                  "order_num double, discount_amt decimal(18,2), pay_amt decimal(18,2)")
+    matrix = merchants.merchant_month_matrix(lines)
+    got = {(r["company_id"], r["month"]): (r["orders"], r["paid"], r["ordered"]) for r in matrix.collect()}
+    assert got == {(7, "2019-06"): (2, 15, 18), (7, "2019-07"): (1, 5, 6), (8, "2019-06"): (1, 5, 6), (7, None): (2, 20, 24),
+                   (8, None): (1, 5, 6), (None, "2019-06"): (2, 20, 24), (None, "2019-07"): (1, 5, 6), (None, None): (2, 25, 30)}
+    # The cube is taken of sums, not of sets of order numbers.
+    assert "distinct" not in matrix._jdf.queryExecution().analyzed().toString()
