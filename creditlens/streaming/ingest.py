@@ -4,8 +4,8 @@ The source is a folder that receives order-line Parquet files as the warehouse
 loads them.  Each micro-batch is de-duplicated, split into lines with and without an
 order time, and appended to the clean line table (partitioned by order month) or the
 quarantine table.  A line is appended only if its key is not yet in the table:
-the anti-join reads only the month partitions the batch touches, so its cost follows
-the batch, not the table.  That makes every batch idempotent: when a batch is
+the keys of the month partitions that the batch touches are shuffled along with its lines, so
+the lines themselves move once, to the task that writes them.  That makes every batch idempotent: when a batch is
 replayed after a failure (its files were written but the stream's commit was not),
 the rows it already wrote are found and skipped.  No watermark is used, so a line
 loaded however late still lands, and no de-duplication state grows in the stream.
@@ -16,7 +16,7 @@ folder resumes after the last committed batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -37,26 +37,27 @@ def _existing(spark: SparkSession, path: str) -> DataFrame | None:
 def append_new_lines(batch: DataFrame, table: str, quarantine: str) -> None:
     """Append the batch's lines that the clean table (or quarantine) does not hold yet."""
     spark = batch.sparkSession
-    rows = batch.select(*TRADE_LINE_COLUMNS).distinct().persist()
-    try:
-        clean = rows.where(F.col("order_time").isNotNull()).withColumn(
-            MONTH_PARTITION, F.date_format("order_time", "yyyy-MM"))
-        held = _existing(spark, table)
-        if held is not None:
-            months = clean.select(MONTH_PARTITION).distinct()
-            held_keys = held.join(F.broadcast(months), MONTH_PARTITION, "left_semi").select(MONTH_PARTITION, *KEY)
-            clean = clean.join(held_keys, [MONTH_PARTITION, *KEY], "left_anti")
-        # Contiguous (month, order) ranges per task: a few files per month, not one per task and month.
-        (clean.repartitionByRange(MONTH_PARTITION, "order_id")
-              .write.mode("append").partitionBy(MONTH_PARTITION).parquet(table))
+    rows = batch.select(*TRADE_LINE_COLUMNS)
+    clean = rows.where(F.col("order_time").isNotNull()).withColumn(
+        MONTH_PARTITION, F.date_format("order_time", "yyyy-MM")).withColumn("_held", F.lit(False))
+    held = _existing(spark, table)
+    if held is not None:
+        months = clean.select(MONTH_PARTITION).distinct()
+        held_keys = held.join(F.broadcast(months), MONTH_PARTITION, "left_semi").select(MONTH_PARTITION, *KEY).dropna(subset=KEY)
+        clean = clean.unionByName(held_keys.withColumn("_held", F.lit(True)), allowMissingColumns=True)
+    # Contiguous (month, order) ranges per task: a few files per month, not one per task and month.
+    line = [MONTH_PARTITION, *KEY]
+    others = [c for c in clean.columns if c not in (*line, "_held")]
+    copies = Window.partitionBy(*line, *others).orderBy("_held")
+    clean = (clean.repartitionByRange(MONTH_PARTITION, "order_id").withColumn("_copy", F.row_number().over(copies))
+             .withColumn("_held", F.max("_held").over(Window.partitionBy(*line))).where("_copy = 1 and not _held"))
+    clean.drop("_held", "_copy").write.mode("append").partitionBy(MONTH_PARTITION).parquet(table)
 
-        undated = rows.where(F.col("order_time").isNull())
-        held_q = _existing(spark, quarantine)
-        if held_q is not None:
-            undated = undated.join(held_q.select(*KEY), list(KEY), "left_anti")
-        undated.write.mode("append").parquet(quarantine)
-    finally:
-        rows.unpersist()
+    undated = rows.where(F.col("order_time").isNull()).distinct()
+    held_q = _existing(spark, quarantine)
+    if held_q is not None:
+        undated = undated.join(held_q.select(*KEY), list(KEY), "left_anti")
+    undated.write.mode("append").parquet(quarantine)
 
 
 def start_trade_ingest(spark: SparkSession, source_dir: str, schema, table: str, quarantine: str,

@@ -66,3 +66,17 @@ def test_replayed_batch_writes_nothing_twice(spark, tmp_path):
     append_new_lines(batch, table, quarantine)
     assert _counter(spark.read.parquet(table).select(*TRADE_LINE_COLUMNS)) == first
     assert spark.read.parquet(quarantine).count() == 1
+
+
+def test_a_batch_moves_its_lines_once(spark, tmp_path, monkeypatch):
+    """No copy of a batch is kept on the disks, and lines that are stored, repeated or without a number are told apart."""
+    def keep(*_):
+        raise AssertionError("a batch was kept")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", keep)
+    table, quarantine = str(tmp_path / "clean"), str(tmp_path / "quarantine")
+    unnumbered = (None, *_line(1, "2019-01-09")[1:])
+    for wave in ([_line(1, "2019-01-05"), unnumbered], [_line(1, "2019-01-05", pay=3), _line(2, "2019-01-05"), _line(2, "2019-01-05"), (None, *_line(1, "2019-01-08")[1:])]):
+        append_new_lines(spark.createDataFrame(wave, SCHEMA), table, quarantine)
+    got = sorted((r[0] or 0, int(r[1]), r[2].day) for r in spark.read.parquet(table).select("order_id", "pay_amt", "order_time").collect())
+    assert got == [(0, 10, 8), (0, 10, 9), (1, 10, 5), (2, 10, 5)]
