@@ -87,26 +87,41 @@ def indicators_as_of(daily: DataFrame, requests: DataFrame, key: str, buy_years:
     Purchases count from `buy_years` and sales from `sale_years` calendar years before as_of, that
     midnight excluded, up to before as_of.  Returns the columns of `requests`, purchase_lines and
     sale_lines (0 without any), the buyer-side indicators and the seller side's (prefixed
-    sale_); a side without lines has nulls.  `key` is unique, and a null company has no lines.
+    sale_); a side without lines has nulls.  `key` identifies a request;
+    requests of one company and day share a window, and a null company has no lines.
+    """
+    asked = requests.select("company_id", "as_of").distinct()
+    found = window_indicators(daily, asked, buy_years, sale_years).withColumnsRenamed({"company_id": "_company", "as_of": "_as_of"})
+    out = requests.join(found, (F.col("company_id") == F.col("_company")) & (F.col("as_of") == F.col("_as_of")), "left")
+    counts = ["purchase_lines", "sale_lines"]
+    return out.select(*[requests[c] for c in requests.columns], *[F.coalesce(c, F.lit(0)).alias(c) for c in counts],
+                      *[found[c] for c in found.columns if c not in (*counts, "_company", "_as_of")])
+
+
+def window_indicators(daily: DataFrame, asked: DataFrame, buy_years: int, sale_years: int) -> DataFrame:
+    """The indicators of `indicators_as_of` for each company and day (company_id, as_of) of `asked` that has lines.
+
+    All half-days of a company meet in one task, which puts all of its windows together; only the finished
+    indicators that a caller selects are computed.
     """
     as_of = F.col("_as_of")
     years = F.when(F.col("role") == 0, buy_years).otherwise(sale_years)
     start = F.unix_date(F.add_months(as_of, -12 * years)) * 2
-    asked = requests.select(F.col(key).alias("_key"), F.col("company_id").alias("company"), F.col("as_of").alias("_as_of"))
+    asked = asked.select(F.col("company_id").alias("company"), F.col("as_of").alias("_as_of"))
+    window = ["company", "_as_of"]
     inside = (F.col("place") > start) & (F.col("place") < F.unix_date(as_of) * 2)
-    sums = (daily.join(asked, "company").where(inside).withColumn("_start", start).groupBy("_key", "role")
+    sums = (daily.join(asked.hint("merge"), "company").where(inside).withColumn("_start", start).groupBy(*window, "role")
             .agg(*[column.alias(name) for name, column in _window_sums(F.col("_start"), as_of).items()]))
     measures = sums.select("*", *gap_measures(float(10 ** GAP_DIGITS))).select(
-        "_key", "role", "lines", *ind.finals(set(ind.GROUPS) - {"gaps"}),
+        *window, "role", "lines", *ind.finals(set(ind.GROUPS) - {"gaps"}),
         *[F.when(F.col("gaps") > 0, F.coalesce(F.col(c), F.lit(0.0))).alias(name) for c, name in GAP_COLUMNS.items()])
     columns = ["lines", *ind.INDICATOR_COLUMNS]
-    sides = measures.groupBy("_key").agg(*[
-        F.max(F.when(F.col("role") == role, F.struct(*columns))).alias(side) for role, side in ((0, "_buy"), (1, "_sell"))])
-    out = requests.join(sides, requests[key] == sides["_key"], "left")
+    sides = measures.groupBy(*window).agg(*[
+        F.max(F.when(F.col("role") == role, F.col(c))).alias(side + c) for role, side in ((0, "_buy_"), (1, "_sell_")) for c in columns])
     # A buyer without gaps has 0 days between orders; a seller without gaps has none.
-    return out.select(
-        *[requests[c] for c in requests.columns],
-        F.coalesce("_buy.lines", F.lit(0)).alias("purchase_lines"), F.coalesce("_sell.lines", F.lit(0)).alias("sale_lines"),
-        *[(F.when(F.col("_buy").isNotNull(), F.coalesce(F.col(f"_buy.{c}"), F.lit(0.0))) if c in GAP_COLUMNS.values()
-           else F.col(f"_buy.{c}")).alias(c) for c in ind.INDICATOR_COLUMNS],
-        *[F.col(f"_sell.{c}").alias(f"sale_{c}") for c in ind.INDICATOR_COLUMNS])
+    return sides.select(
+        F.col("company").alias("company_id"), as_of.alias("as_of"),
+        F.coalesce("_buy_lines", F.lit(0)).alias("purchase_lines"), F.coalesce("_sell_lines", F.lit(0)).alias("sale_lines"),
+        *[(F.when(F.col("_buy_lines").isNotNull(), F.coalesce(F.col(f"_buy_{c}"), F.lit(0.0))) if c in GAP_COLUMNS.values()
+           else F.col(f"_buy_{c}")).alias(c) for c in ind.INDICATOR_COLUMNS],
+        *[F.col(f"_sell_{c}").alias(f"sale_{c}") for c in ind.INDICATOR_COLUMNS])

@@ -17,7 +17,7 @@ from creditlens.functions.literals import date_lit
 from creditlens.functions.numeric import safe_divide, to_double
 from creditlens.functions.policy import Band, Weight, load_bands, load_weights
 from creditlens.operators import scorecard as sc
-from creditlens.operators.asof import daily_activity, indicators_as_of
+from creditlens.operators.asof import daily_activity, window_indicators
 from creditlens.plans.credit import CALIBRATION_YEARS, DEFAULT_AS_OF
 from creditlens.session import materialize
 from creditlens.sources.tables import read_table
@@ -34,9 +34,8 @@ def score_runs(daily: DataFrame, days: list[dt.date], weights: list[Weight], ban
     """
     names = [w.name for w in weights]
     companies = daily.where("role = 0").select(F.col("company").alias("company_id")).distinct()
-    requests = (companies.withColumn("as_of", F.explode(F.array(*[date_lit(d) for d in days])))
-                .withColumn("run", F.concat_ws(" ", "company_id", "as_of")))
-    known = materialize(indicators_as_of(daily, requests, "run", years, years).where("purchase_lines > 0")
+    requests = companies.withColumn("as_of", F.explode(F.array(*[date_lit(d) for d in days])))
+    known = materialize(window_indicators(daily, requests, years, years).where("purchase_lines > 0")
                         .select("as_of", "company_id", *names), "run-indicators")
     # One row of bounds per day.
     rows = known.join(F.broadcast(sc.batch_bounds(known, names, ["as_of"])), "as_of")

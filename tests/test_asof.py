@@ -58,3 +58,12 @@ def test_midnight_belongs_to_the_day_it_begins(spark):
     request = spark.createDataFrame([("x", 7, dt.date(2019, 5, 10))], "register_no string, company_id long, as_of date")
     row = asof.indicators_as_of(asof.daily_activity(lines), request, "register_no", 2, 2).first()
     assert (row["purchase_lines"], row["sale_lines"], row["order_finish_count"], row["avg_tran_day"]) == (2, 0, 2, 730.0)
+
+
+def test_windows_of_a_company_are_put_together_in_one_task(spark, tables):
+    """Half-days move once, by company; the windows built from them are not shuffled again."""
+    daily = asof.daily_activity(tables[0])
+    asked = spark.createDataFrame([(1, dt.date(2019, 3, 7)), (2, dt.date(2019, 3, 7))], "company_id long, as_of date")
+    plan = asof.window_indicators(daily, asked, 2, 2)._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert moved and all("hashpartitioning(company" in line and "_as_of" not in line.split("),")[0] for line in moved), plan
