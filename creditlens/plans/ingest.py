@@ -3,8 +3,8 @@
 Order lines are de-duplicated (identical rows kept once) and written partitioned by
 order month, so that reports reading a date range prune whole folders.  Lines
 without an order time cannot be placed in a month; they form a partition of their own, the
-quarantine, instead of being dropped.  A further extract is merged into the partitions it
-touches: those that its lines belong to, and those where earlier versions of them stand.  A
+quarantine, instead of being dropped.  New lines of a further extract are added to their
+partitions; only where it has other versions of stored lines are partitions merged.  A
 newer version replaces the older one wherever that is, so a line that changes month, gets its
 date late or loses it stands in one place only.  Loading an extract twice, or several in
 another order, gives the same table.
@@ -81,17 +81,24 @@ def latest_versions(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*LINE_KEY, unkeyed.alias("_row")).agg(newest).select(*LINE_KEY, "newest.*")
 
 
+def _months_shared(lines: DataFrame, others: DataFrame) -> set[str]:
+    """The months of those lines that `others` has too."""
+    shared = lines.select(MONTH_PARTITION, *LINE_KEY).join(others.select(*LINE_KEY), list(LINE_KEY), "left_semi")
+    return {r[0] for r in shared.select(MONTH_PARTITION).distinct().collect()}
+
+
 def write_trade_lines(raw: DataFrame, out_dir: str, extract_date: dt.date) -> IngestPaths:
     """Merge an extract into the line table, partitioned by order month, with undated lines apart.
 
     Where extracts share a line, all its values come from the latest-dated one, whatever the
     order in which they are loaded.  The key columns of the history tell where earlier versions
-    stand; only those partitions and the extract's own are read in full and written again, in
-    one job that replaces them together at its end.  A partition that loses its last line is
-    emptied afterwards.  If a run dies in between, loading the extract again mends the table.
+    stand.  Months without any, old or new, only get the extract's lines added; the others are
+    read in full and written again, in one job that replaces them together at its end.  A
+    partition that loses its last line is emptied afterwards.  If a run dies in between, loading
+    the extract again mends the table.
 
-    Lines are shuffled once, into ranges of order numbers: all versions of a line meet in a task,
-    which also writes them, as one file per month.
+    The lines written again are shuffled once, into ranges of order numbers: all versions of a line
+    meet in a task, which also writes them, as one file per month.
     """
     spark = raw.sparkSession
     table = f"{out_dir.rstrip('/')}/trade_lines"
@@ -103,11 +110,18 @@ def write_trade_lines(raw: DataFrame, out_dir: str, extract_date: dt.date) -> In
     touched = {UNDATED}
     if before is not None:
         lines = materialize(lines, "extract")
+        unkeyed = F.when(F.col("order_id").isNull() | F.col("line_no").isNull(), F.col(MONTH_PARTITION))
         # Files hold ranges of order numbers, so this range spares most of the history.
-        low, high, months = lines.agg(F.min("order_id"), F.max("order_id"), F.collect_set(MONTH_PARTITION)).first()
-        held = (before.where(F.col("order_id").between(low, high)).select(MONTH_PARTITION, *LINE_KEY)
-                .join(lines.select(*LINE_KEY), list(LINE_KEY), "left_semi").select(MONTH_PARTITION).distinct())
-        touched = {*months, *(r[0] for r in held.collect())}
+        low, high, months, unsure = lines.agg(F.min("order_id"), F.max("order_id"), F.collect_set(MONTH_PARTITION),
+                                              F.collect_set(unkeyed)).first()
+        standing = before.where(F.col("order_id").between(low, high)).select(MONTH_PARTITION, *LINE_KEY)
+        touched |= {*unsure, *_months_shared(standing, lines)}
+        if not touched.issuperset(months):
+            lines = materialize(latest_versions(lines.repartitionByRange(*LINE_KEY)), "extract-lines")
+            touched |= _months_shared(lines.where(~F.col(MONTH_PARTITION).isin(*touched)), standing)
+            again = F.col(MONTH_PARTITION).isin(*touched)
+            lines.where(~again).write.mode("append").partitionBy(MONTH_PARTITION).parquet(table)
+            lines = lines.where(again)
         lines = lines.unionByName(before.where(F.col(MONTH_PARTITION).isin(*touched)))
     written = Observation()
     ranges = lines.drop(MONTH_PARTITION).repartitionByRange(*LINE_KEY)

@@ -172,3 +172,26 @@ def test_merchant_months_count_each_order_once_per_margin(spark):
                    (8, None): (1, 5, 6), (None, "2019-06"): (2, 20, 24), (None, "2019-07"): (1, 5, 6), (None, None): (2, 25, 30)}
     # The cube is taken of sums, not of sets of order numbers.
     assert "distinct" not in matrix._jdf.queryExecution().analyzed().toString()
+
+
+def test_new_lines_are_added_without_writing_the_history_again(spark, data_root, tmp_path):
+    """Only May, where lines have earlier versions, is written again; a line given twice is kept once."""
+    plain = read_table(spark, os.path.join(data_root, "sf0.001"), "trade_lines").where("order_time is not null").limit(400)
+    month = F.when(F.col("order_id") % 2 == 0, "2019-05-02").otherwise("2019-06-02").cast("timestamp_ntz")
+    lines = plain.dropDuplicates(["order_id", "line_no"]).withColumn("order_time", month).persist()
+    late = lines.withColumn("order_id", -F.col("order_id"))
+    moved = late.where("order_id % 2 = 0").withColumn("order_time", F.expr("timestamp_ntz'2019-04-02'"))
+    changed = lines.where("order_id % 2 = 0").withColumn("order_status", F.lit("new"))
+
+    def files(month):
+        return set(spark.read.parquet(paths.table).where(F.col("order_month") == month).select(F.input_file_name()).distinct()
+                   .toPandas().iloc[:, 0])
+
+    paths = ingest.write_trade_lines(lines, str(tmp_path), dt.date(2019, 6, 30))
+    may, june = files("2019-05"), files("2019-06")
+    paths = ingest.write_trade_lines(late.unionByName(moved).unionByName(changed), str(tmp_path), dt.date(2019, 7, 31))
+    assert june < files("2019-06") and not may & files("2019-05")
+    got = ingest.read_clean_lines(spark, paths.table)
+    assert got.count() == got.select("order_id", "line_no").distinct().count() == 2 * lines.count()
+    want = lines.where("order_id % 2 != 0").unionByName(changed)
+    assert got.where("order_id > 0").exceptAll(want).isEmpty()
