@@ -4,8 +4,8 @@ The source is a folder that receives order-line Parquet files as the warehouse
 loads them.  Each micro-batch is de-duplicated, split into lines with and without an
 order time, and appended to the clean line table (partitioned by order month) or the
 quarantine table.  A line is appended only if its key is not yet in the table:
-the keys of the month partitions that the batch touches are shuffled along with its lines, so
-the lines themselves move once, to the task that writes them.  That makes every batch idempotent: when a batch is
+its keys are compared with those of the month partitions that it touches, and the lines
+themselves move once, to the task that writes them.  That makes every batch idempotent: when a batch is
 replayed after a failure (its files were written but the stream's commit was not),
 the rows it already wrote are found and skipped.  No watermark is used, so a line
 loaded however late still lands, and no de-duplication state grows in the stream.
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from creditlens.plans.ingest import MONTH_PARTITION, TRADE_LINE_COLUMNS
+from creditlens.session import materialize
 
 KEY = ("order_id", "line_no")
 
@@ -34,24 +35,33 @@ def _existing(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def without_held(lines: DataFrame, held: DataFrame) -> DataFrame:
+    """The lines whose keys the clean table `held` does not have in their months.
+
+    Only keys are compared.  Those found in both are saved first: they are few, unless a batch is
+    replayed, so that the lines themselves are not moved to be told apart.
+    """
+    line = [MONTH_PARTITION, *KEY]
+    months = F.broadcast(lines.select(MONTH_PARTITION).distinct())
+    keys = held.join(months, MONTH_PARTITION, "left_semi").select(*line)
+    return lines.join(materialize(keys.join(lines.select(*line), line, "left_semi"), "held-lines"), line, "left_anti")
+
+
 def append_new_lines(batch: DataFrame, table: str, quarantine: str) -> None:
     """Append the batch's lines that the clean table (or quarantine) does not hold yet."""
     spark = batch.sparkSession
     rows = batch.select(*TRADE_LINE_COLUMNS)
     clean = rows.where(F.col("order_time").isNotNull()).withColumn(
-        MONTH_PARTITION, F.date_format("order_time", "yyyy-MM")).withColumn("_held", F.lit(False))
+        MONTH_PARTITION, F.date_format("order_time", "yyyy-MM"))
     held = _existing(spark, table)
     if held is not None:
-        months = clean.select(MONTH_PARTITION).distinct()
-        held_keys = held.join(F.broadcast(months), MONTH_PARTITION, "left_semi").select(MONTH_PARTITION, *KEY).dropna(subset=KEY)
-        clean = clean.unionByName(held_keys.withColumn("_held", F.lit(True)), allowMissingColumns=True)
+        clean = without_held(clean, held)
     # Contiguous (month, order) ranges per task: a few files per month, not one per task and month.
     line = [MONTH_PARTITION, *KEY]
-    others = [c for c in clean.columns if c not in (*line, "_held")]
-    copies = Window.partitionBy(*line, *others).orderBy("_held")
+    copies = Window.partitionBy(*line, *[c for c in clean.columns if c not in line]).orderBy("order_id")
     clean = (clean.repartitionByRange(MONTH_PARTITION, "order_id").withColumn("_copy", F.row_number().over(copies))
-             .withColumn("_held", F.max("_held").over(Window.partitionBy(*line))).where("_copy = 1 and not _held"))
-    clean.drop("_held", "_copy").write.mode("append").partitionBy(MONTH_PARTITION).parquet(table)
+             .where("_copy = 1"))
+    clean.drop("_copy").write.mode("append").partitionBy(MONTH_PARTITION).parquet(table)
 
     undated = rows.where(F.col("order_time").isNull()).distinct()
     held_q = _existing(spark, quarantine)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from creditlens.plans.ingest import TRADE_LINE_COLUMNS
 from creditlens.streaming.daily import daily_finished, start_daily_finished
-from creditlens.streaming.ingest import append_new_lines, start_trade_ingest
+from creditlens.streaming.ingest import append_new_lines, start_trade_ingest, without_held
 
 SCHEMA = ("order_id long, line_no int, company_id long, buyer_name string, seller_id long, product_id long, "
           "product_name string, category string, unit_price decimal(18,2), order_num double, send_num double, "
@@ -80,3 +80,14 @@ def test_a_batch_moves_its_lines_once(spark, tmp_path, monkeypatch):
         append_new_lines(spark.createDataFrame(wave, SCHEMA), table, quarantine)
     got = sorted((r[0] or 0, int(r[1]), r[2].day) for r in spark.read.parquet(table).select("order_id", "pay_amt", "order_time").collect())
     assert got == [(0, 10, 8), (0, 10, 9), (1, 10, 5), (2, 10, 5)]
+
+
+def test_lines_are_told_apart_without_reading_the_table_again(spark, tmp_path):
+    """What is moved and written comes from the batch and a short list of known lines, not from the table."""
+    table = str(tmp_path / "clean")
+    lines = spark.createDataFrame([_line(n, f"2019-0{n}-05") for n in range(1, 7)], SCHEMA).withColumn(
+        "order_month", F.date_format("order_time", "yyyy-MM"))
+    lines.where("order_id < 4").write.partitionBy("order_month").parquet(table)
+    new = without_held(lines, spark.read.parquet(table))
+    assert not [f for f in new.inputFiles() if table in f]
+    assert sorted(r["order_id"] for r in new.collect()) == [4, 5, 6]
