@@ -17,10 +17,8 @@ BLANK = r" \t\n\r\x0b\x0c"
 PART = re.compile(rf"[{BLANK}]*[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[.,]?(?:[{BLANK}]|\Z))|[{BLANK}]*[^{BLANK}]+|[{BLANK}]+")
 
 #: Other characters that some libraries count as white space; texts with them are encoded whole.
-RARE_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
-
-#: A space beside other white space, which then belongs to one part.
-TOUCHING = re.compile(r"[\t\n\r\x0b\x0c](?: |(?<= .))", re.DOTALL)
+RARE_SPACE = ("\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+              "\u2028\u2029\u202f\u205f\u3000")
 
 #: A plain word: Latin letters.
 PLAIN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+")
@@ -36,6 +34,16 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def has_any(text: str, characters: str | set[str]) -> bool:
+    """Whether one of the characters occurs; much faster than a pattern, which looks at every place."""
+    return any(map(text.__contains__, characters))
+
+
+def has_wide_space(text: str) -> bool:
+    """Whether a space stands beside other white space, which then belongs to one part."""
+    return "  " in text or any(c in text and (f"{c} " in text or f" {c}" in text) for c in "\t\n\r\x0b\x0c")
+
+
 class WordEncoder(dict):
     """Little-endian 32-bit ids of texts; remembers the ids of at most 2 * `room` words.
 
@@ -46,9 +54,11 @@ class WordEncoder(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
-        added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        names = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         # Names of added tokens, which stand for one id wherever they occur; texts with them are encoded whole.
-        self.added = re.compile("|".join(added) or r"(?!)", re.IGNORECASE)
+        self.added = re.compile("|".join(map(re.escape, names)) or r"(?!)", re.IGNORECASE)
+        # A character without case from each name; a text with none of them names no added token.
+        self.marks = {next((c for c in name if c.lower() == c.upper()), "") for name in names}
         self.room, self.older = room, {}
         self.unspaced = lru_cache(maxsize=room // 10)(self.ids)
         self.id_bytes = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
@@ -88,9 +98,9 @@ class WordEncoder(dict):
         """All ids of a text; none for null."""
         if not text:
             return b""
-        if RARE_SPACE.search(text) or self.added.search(text):
+        if has_any(text, RARE_SPACE) or has_any(text, self.marks) and self.added.search(text):
             return self.ids(text)
-        if "  " in text or TOUCHING.search(text):
+        if has_wide_space(text):
             return b"".join(map(self.part_ids, PART.findall(text)))
         first, *words = text.split(" ")
         return b"".join(map(self.part_ids, PART.findall(first))) + b"".join(map(self.__getitem__, words))
