@@ -107,10 +107,12 @@ def worked_examples(spark: SparkSession, each: int = 40) -> DataFrame:
 def train_forest(labelled: DataFrame, trees: int = 20, depth: int = 5, seed: int = 7) -> PipelineModel:
     """Fit the forest on labelled findings: value, before, after, is_secret."""
     rows = labelled.select(*[F.expr(rule).cast("double").alias(name) for name, rule in FEATURES.items()], "is_secret")
-    return Pipeline(stages=[
+    forest = Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
         RandomForestClassifier(labelCol="is_secret", numTrees=trees, maxDepth=depth, seed=seed),
     ]).fit(rows)
+    # A copy has no training summary, which holds the session and cannot be sent to tasks once that has observed metrics.
+    return forest.copy()
 
 
 def judge(found: DataFrame, forest: PipelineModel) -> DataFrame:
