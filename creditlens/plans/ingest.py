@@ -109,14 +109,16 @@ def write_trade_lines(raw: DataFrame, out_dir: str, extract_date: dt.date) -> In
     before = _stored(spark, table, schema)
     touched = {UNDATED}
     if before is not None:
-        lines = materialize(lines, "extract")
         unkeyed = F.when(F.col("order_id").isNull() | F.col("line_no").isNull(), F.col(MONTH_PARTITION))
+        seen = Observation()
+        lines = materialize(lines.observe(
+            seen, F.min("order_id").alias("low"), F.max("order_id").alias("high"),
+            F.collect_set(MONTH_PARTITION).alias("months"), F.collect_set(unkeyed).alias("unsure")), "extract")
+        extract = seen.get
         # Files hold ranges of order numbers, so this range spares most of the history.
-        low, high, months, unsure = lines.agg(F.min("order_id"), F.max("order_id"), F.collect_set(MONTH_PARTITION),
-                                              F.collect_set(unkeyed)).first()
-        standing = before.where(F.col("order_id").between(low, high)).select(MONTH_PARTITION, *LINE_KEY)
-        touched |= {*unsure, *_months_shared(standing, lines)}
-        if not touched.issuperset(months):
+        standing = before.where(F.col("order_id").between(extract["low"], extract["high"])).select(MONTH_PARTITION, *LINE_KEY)
+        touched |= {*extract["unsure"], *_months_shared(standing, lines)}
+        if not touched.issuperset(extract["months"]):
             lines = materialize(latest_versions(lines.repartitionByRange(*LINE_KEY)), "extract-lines")
             touched |= _months_shared(lines.where(~F.col(MONTH_PARTITION).isin(*touched)), standing)
             again = F.col(MONTH_PARTITION).isin(*touched)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from creditlens.operators import annotations, linking, loans, merchants, profiles
 from creditlens.plans import ingest
+from creditlens.session import materialize
 from creditlens.sources.tables import read_table
 
 DAY = dt.datetime(2019, 5, 10, 9)
@@ -66,6 +67,26 @@ def test_lines_without_a_number_are_kept_apart(spark, data_root, tmp_path):
     assert spark.read.parquet(paths.table).count() == 50
 
 
+def test_an_extract_is_looked_over_while_it_is_saved(spark, data_root, tmp_path, monkeypatch):
+    """Its months and order numbers need no scan of their own; extracts without lines or order numbers are loaded too."""
+    plans = []
+
+    def saved(df, name="saved"):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return materialize(df, name)
+
+    monkeypatch.setattr(ingest, "materialize", saved)
+    lines = read_table(spark, os.path.join(data_root, "sf0.001"), "trade_lines").distinct().limit(50).persist()
+    nameless = lines.withColumn("order_id", F.lit(None).cast("long"))
+    nothing = spark.createDataFrame([], lines.schema)
+    for extract in (lines, nothing, lines.where("order_id < -1"), nameless, nameless):
+        paths = ingest.write_trade_lines(extract, str(tmp_path), dt.date(2019, 8, 1))
+    stored = spark.read.parquet(paths.table).select(*lines.columns)
+    want = lines.unionByName(nameless.distinct())
+    assert stored.count() == want.count() and stored.exceptAll(want).isEmpty()
+    assert len(plans) == 4 and all("CollectMetrics" in plan for plan in plans)
+
+
 def test_an_order_is_formed_from_all_its_lines(spark):
     rows = [(1, 1, 7, DAY, 10, "a"), (1, 2, None, DAY, 5, "a"), (1, 2, None, DAY, 5, "a"), (2, 1, 8, DAY, 1, "a")]
     grants = spark.createDataFrame([(7, "p"), (8, "q")], "company_id long, id_no string")
