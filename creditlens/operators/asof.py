population_scores_by_grade_and_month: months of a window are counted without sets

Symptom: Scoring all companies at every month end spills to disk when a task has little memory.
Evidence: Active months were counted with collect_set. Spark keeps such sets for 128 groups only, then sorts every half-day row once per window it falls in. With 1.2 GB of heap and 3 shuffle partitions, on 1.8 million lines, that stage spilled 631 of the run's 909 MB on disk.
Fix: A half-day row already knows the active one before it, so a month is counted at its first row in the window, as a plain sum. Weeks and categories keep their sets, since a week of the year can be in two parts.
Effect: at 1 GB of input CPU 1610 -> 1388 s, shuffle 2.71 -> 2.71 GB, spill 6.11 -> 0.00 GB, read 1.12 -> 1.13 GB, longest task 68 -> 40 s, peak JVM execution memory of a task 604 -> 755 MB; at 6 GB of input CPU 7462 -> 5216 s, shuffle 16.53 -> 16.53 GB, spill 42.77 -> 8.58 GB, read 6.79 -> 6.81 GB, longest task 76 -> 48 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 1422 -> 1336 s, shuffle 2.66 -> 2.66 GB, spill 6.01 -> 0.00 GB, read 1.09 -> 1.10 GB, longest task 50 -> 34 s, peak JVM execution memory of a task 604 -> 755 MB.

@@ -64,20 +64,27 @@ def daily_activity(lines: DataFrame) -> DataFrame:
 
 def _window_sums(start: Column, as_of: Column) -> dict[str, Column]:
     """Every measure of a window from its half-day rows, named as if counted from the lines."""
-    day = F.date_from_unix_date(F.floor(F.col("place") / 2).cast("int"))
+    def day(place: str) -> Column:
+        return F.date_from_unix_date(F.floor(F.col(place) / 2).cast("int"))
+
     worked = F.col("order_finish_count") > 0
+    linked = F.col("link_place") > start
+    # A month is counted at its first half-day with finished lines: the one before, which each row knows, is in another
+    # month or outside.  Weeks need a set, as the last days of December may count to the first week of their own year.
+    same_month = linked & (month_bucket(day("link_place")) == month_bucket(day("place")))
     out = {name: F.sum(name) for name in ind.aggregates(ADDITIVE, ind.BUYER, None)}
     out |= {"first_tran_time": F.min("first_tran_time"), "last_tran_time": F.max("last_tran_time"), "lines": F.sum("lines"),
             "prod_type_count": F.size(F.array_distinct(F.flatten(F.collect_list("categories")))).cast("long")}
-    for name, bucket in (("week", week_bucket), ("month", month_bucket)):
-        out |= {f"_{name}_buckets": F.size(F.collect_set(F.when(worked, bucket(day)))).cast("long"),
-                f"_{name}_lines": F.sum("paid_lines"), f"_{name}_amt": F.sum("_finish_amt")}
+    buckets = {"week": F.size(F.collect_set(F.when(worked, week_bucket(day("place"))))).cast("long"),
+               "month": F.count_if(worked & ~F.coalesce(same_month, F.lit(False)))}
+    for name, count in buckets.items():
+        out |= {f"_{name}_buckets": count, f"_{name}_lines": F.sum("paid_lines"), f"_{name}_amt": F.sum("_finish_amt")}
     for n in ind.TRAILING_DAYS:
         recent = F.col("place") >= (F.unix_date(as_of) - n) * 2
         out |= {f"num_{n}_orders": F.sum(F.when(recent, F.col("order_finish_count")).otherwise(0)),
                 f"_amt_{n}": F.sum(F.when(recent, F.col("_finish_amt")))}
     # The gap to an earlier half-day counts only if that lies in the window too.
-    link = F.when(F.col("link_place") > start, F.col("link"))
+    link = F.when(linked, F.col("link"))
     return out | {name: column for name, column in zip(("gaps", "_S1", "_S2", "_max", "_min"), gap_sums(link), strict=True)}
 
 

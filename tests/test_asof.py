@@ -67,3 +67,22 @@ def test_windows_of_a_company_are_put_together_in_one_task(spark, tables):
     plan = asof.window_indicators(daily, asked, 2, 2)._jdf.queryExecution().executedPlan().toString()
     moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert moved and all("hashpartitioning(company" in line and "_as_of" not in line.split("),")[0] for line in moved), plan
+
+
+def test_months_are_counted_without_sets(spark):
+    """Months count once each, whichever half-days they begin with; a window may begin inside one."""
+    times = ["2017-05-09 10:00", "2017-05-10 00:00", "2017-05-10 12:00", "2017-05-31 12:00", "2017-06-01 00:00", "2017-06-01 08:00", "2018-05-02 08:00",
+             "2019-05-01 09:00", "2019-05-01 09:00", None]
+    rows = [(i, 1, c, None, t, status, 1, 1.0, 1.0, 1.0, 1, 0, "a") for c, status in ((7, ind.FINISHED), (8, ind.CANCELLED), (None, ind.FINISHED))
+            for i, t in enumerate(times)]
+    lines = spark.createDataFrame(
+        rows, "order_id long, line_no int, company_id long, seller_id long, order_time string, order_status string, pay_amt int, "
+        "order_num double, send_num double, receive_num double, unit_price int, discount_amt int, category string")
+    daily = asof.daily_activity(lines.withColumn("order_time", F.col("order_time").cast("timestamp_ntz")))
+    asked = spark.createDataFrame([(c, d) for c in (7, 8, None) for d in (dt.date(2019, 5, 10), dt.date(2017, 6, 1))], "company_id long, as_of date")
+    found = asof.window_indicators(daily, asked, 2, 2).select("company_id", "as_of", "month_amt_orders")
+    # 7 lines in 4 months, 4 lines in 1.
+    assert {(r[0], str(r[1])): r[2] for r in found.collect()} == {
+        (7, "2019-05-10"): 1.75, (7, "2017-06-01"): 4.0, (8, "2019-05-10"): 0.0, (8, "2017-06-01"): 0.0}
+    # Sets would be kept as objects, for which all rows of all windows are sorted once there are many groups.
+    assert "ObjectHashAggregate" not in found._jdf.queryExecution().executedPlan().toString()
